@@ -72,11 +72,17 @@ def count_deltas(transitions: DataFrame, old: str, new: str, key: str) -> DataFr
     )
 
 
-def apply_count_deltas(parents: DataFrame, counts: DataFrame, deltas: DataFrame, key: str, counter: str) -> DataFrame:
-    """Every parent row with ``counter`` = starting count + net delta (0 if none)."""
+def apply_count_deltas(parents: DataFrame, counts: DataFrame, deltas: DataFrame | None, key: str, counter: str) -> DataFrame:
+    """Every parent row with ``counter`` = starting count + net delta (0 if none).
+
+    Counts or deltas for keys that name no parent are dropped.
+    """
     base = counts.select(key, F.col(counter).alias("_base"))
-    out = parents.join(base, key, "left").join(deltas, key, "left")
-    value = F.coalesce(F.col("_base"), F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0))
+    out = parents.join(base, key, "left")
+    value = F.coalesce(F.col("_base"), F.lit(0))
+    if deltas is not None:
+        out = out.join(deltas, key, "left")
+        value = value + F.coalesce(F.col("_delta"), F.lit(0))
     return out.select(*parents.columns, value.cast("bigint").alias(counter))
 
 

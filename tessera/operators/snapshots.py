@@ -39,6 +39,64 @@ def current_sales(ventas: DataFrame) -> DataFrame:
     return latest.withColumn("dni", person_key("dni"))
 
 
+def base_state(base: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Extract rows in change-state form (no deciding change yet)."""
+    return base.select(
+        F.col(key),
+        F.lit(True).alias("in_base"),
+        F.lit(False).alias("inserted"),
+        F.struct(
+            F.lit(0).alias("has_change"), F.lit(None).cast("bigint").alias("change_id"),
+            F.lit("B").alias("op"), *[F.col(f).alias(f) for f in fields],
+        ).alias("state"),
+        F.struct(*[F.col(f).alias(f) for f in fields]).alias("base"),
+    )
+
+
+def change_state(changes: DataFrame, key: str, fields: list[str], change_id: str = "change_id",
+                 op: str = "op", image: str = "after", base_type=None) -> DataFrame:
+    """Change-feed rows in change-state form: each change is a candidate state."""
+    return changes.select(
+        F.col(key),
+        F.lit(False).alias("in_base"),
+        (F.col(op) == "I").alias("inserted"),
+        F.struct(
+            F.lit(1).alias("has_change"), F.col(change_id).alias("change_id"),
+            F.col(op).alias("op"), *[F.col(image)[f].alias(f) for f in fields],
+        ).alias("state"),
+        F.lit(None).cast(base_type).alias("base"),
+    )
+
+
+def merge_states(states: DataFrame, key: str) -> DataFrame:
+    """Reduce change-state rows to one per key.
+
+    The merge is associative and commutative: the deciding state is the
+    maximum (highest change id, any change over the extract), and the flags
+    are ORs.  Merging a merged state with more changes equals merging all the
+    changes at once, which is what incremental upkeep relies on.
+    """
+    return states.groupBy(key).agg(
+        F.bool_or("in_base").alias("in_base"),
+        F.bool_or("inserted").alias("inserted"),
+        F.max("state").alias("state"),
+        F.max("base").alias("base"),
+    )
+
+
+def resolve_states(merged: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Final rows of merged states: known keys only, with ``live`` and the fields."""
+    known = merged.where(F.col("in_base") | F.col("inserted"))
+    return known.select(
+        F.col(key),
+        (F.col("state.op") != "D").alias("live"),
+        F.col("in_base"),
+        *[F.col("state")[f].alias(f) for f in fields],
+        *[F.col("base")[f].alias(f"base_{f}") for f in fields],
+        F.col("state.change_id").alias("last_change_id"),
+    )
+
+
 def apply_change_feed(
     base: DataFrame,
     changes: DataFrame,
@@ -56,47 +114,11 @@ def apply_change_feed(
     neither in ``base`` nor inserted by some ``I`` change are ignored.
     Repeated change rows collapse; arrival order does not matter.
 
-    Returns every key that was ever known, with columns ``key``, ``live``,
-    ``in_base``, the ``fields`` of the final state, ``base_<field>`` for each
-    field and ``last_change_id`` (null when unchanged).  Base and changes are
-    unioned and reduced in one aggregation, so there is no join.
+    Returns every known key with ``live``, ``in_base``, the ``fields`` of the
+    final state, ``base_<field>`` for each field and ``last_change_id`` (null
+    when unchanged).  Base and changes are unioned and reduced in one
+    aggregation, so there is no join.
     """
-    base_rows = base.select(
-        F.col(key),
-        F.lit(True).alias("_in_base"),
-        F.lit(False).alias("_inserted"),
-        F.struct(
-            F.lit(0).alias("has_change"), F.lit(None).cast("bigint").alias("change_id"),
-            F.lit("B").alias("op"), *[F.col(f).alias(f) for f in fields],
-        ).alias("_state"),
-        F.struct(*[F.col(f).alias(f) for f in fields]).alias("_base"),
-    )
-    change_rows = changes.select(
-        F.col(key),
-        F.lit(False).alias("_in_base"),
-        (F.col(op) == "I").alias("_inserted"),
-        F.struct(
-            F.lit(1).alias("has_change"), F.col(change_id).alias("change_id"),
-            F.col(op).alias("op"), *[F.col(image)[f].alias(f) for f in fields],
-        ).alias("_state"),
-        F.lit(None).cast(base_rows.schema["_base"].dataType).alias("_base"),
-    )
-    merged = (
-        base_rows.unionByName(change_rows)
-        .groupBy(key)
-        .agg(
-            F.bool_or("_in_base").alias("in_base"),
-            F.bool_or("_inserted").alias("inserted"),
-            F.max("_state").alias("_s"),
-            F.max("_base").alias("_b"),
-        )
-        .where(F.col("in_base") | F.col("inserted"))
-    )
-    return merged.select(
-        F.col(key),
-        (F.col("_s.op") != "D").alias("live"),
-        F.col("in_base"),
-        *[F.col("_s")[f].alias(f) for f in fields],
-        *[F.col("_b")[f].alias(f"base_{f}") for f in fields],
-        F.col("_s.change_id").alias("last_change_id"),
-    )
+    b = base_state(base, key, fields)
+    c = change_state(changes, key, fields, change_id, op, image, b.schema["base"].dataType)
+    return resolve_states(merge_states(b.unionByName(c), key), key, fields)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.numbers import exact_above_mean
 from tessera.functions.text import city_key
 from tessera.operators.aggregates import rows_at_extreme
 from tessera.operators.quantifiers import having_all, having_none, having_only, peers_of
@@ -299,6 +300,23 @@ SELECT min(m) AS lowest_mean, max(m) AS highest_mean FROM m
 """
 
 
+def sales_above_mean_price(spark: SparkSession, base: str) -> DataFrame:
+    """Current sales priced strictly above the mean price of all current sales.
+
+    The mean is a one-row scalar subquery (count and sum of the non-null
+    prices); the test ``importe * count > sum`` is exact.
+    """
+    cur = sales(spark, base)
+    stats = cur.agg(F.struct(F.count("importe").alias("n"), F.sum("importe").alias("s"))).scalar()
+    return cur.where(exact_above_mean(F.col("importe"), stats["n"], stats["s"])).select("venta_id", "importe")
+
+
+SALES_ABOVE_MEAN_PRICE_SQL = f"""{W}
+SELECT venta_id, importe FROM cur
+WHERE importe * (SELECT count(importe) FROM cur) > (SELECT sum(importe) FROM cur)
+"""
+
+
 def cheapest_sales(spark: SparkSession, base: str) -> DataFrame:
     """Every current sale at the minimum price, all ties."""
     return rows_at_extreme(sales(spark, base), "importe", "min").select("venta_id", "importe")

@@ -35,6 +35,7 @@ CASES = [
     (sales.buyers_by_purchase_count, sales.BUYERS_BY_PURCHASE_COUNT_SQL, ["dni", "num_sales"]),
     (sales.dealers_with_outlier_sale, sales.DEALERS_WITH_OUTLIER_SALE_SQL, ["cifc", "max_importe", "mean_importe"]),
     (sales.dealer_mean_price_range, sales.DEALER_MEAN_PRICE_RANGE_SQL, ["lowest_mean", "highest_mean"]),
+    (sales.sales_above_mean_price, sales.SALES_ABOVE_MEAN_PRICE_SQL, ["venta_id", "importe"]),
     (sales.cheapest_sales, sales.CHEAPEST_SALES_SQL, ["venta_id", "importe"]),
     (sales.dearest_sales, sales.DEAREST_SALES_SQL, ["position", "venta_id", "importe"]),
     (sales.latest_sales_page, sales.LATEST_SALES_PAGE_SQL, ["position", "venta_id", "fecha"]),
