@@ -36,7 +36,7 @@ def current_sales(ventas: DataFrame) -> DataFrame:
     rows, so merging a snapshot with the feed again gives the same snapshot.
     """
     latest = latest_per_key(ventas, "venta_id", "registrado")
-    return latest.withColumn("dni", person_key("dni"))
+    return latest.withColumn("dni", person_key("dni")) if "dni" in ventas.columns else latest
 
 
 def base_state(base: DataFrame, key: str, fields: list[str]) -> DataFrame:

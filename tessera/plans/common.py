@@ -12,9 +12,19 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def sales(spark: SparkSession, base: str) -> DataFrame:
-    """Current sales: one row per ``venta_id`` (latest ``registrado``), dni normalised."""
-    return current_sales(read_table(spark, base, "ventas"))
+def sales(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Current sales: one row per ``venta_id`` (latest ``registrado``), dni normalised.
+
+    With ``columns``, only those (plus ``venta_id`` and ``registrado``) are
+    carried through the reduction: Spark cannot prune fields inside the
+    ``max(struct(...))`` aggregate, so naming the needed columns here keeps
+    the scan, the shuffle and the sort narrow.
+    """
+    ventas = read_table(spark, base, "ventas")
+    if columns:
+        keep = ["venta_id", "registrado"] + [c for c in columns if c not in ("venta_id", "registrado")]
+        ventas = ventas.select(*[c for c in ventas.columns if c in keep])
+    return current_sales(ventas)
 
 
 # Current sales in SQL, as a WITH-clause entry named ``cur``.

@@ -47,7 +47,7 @@ CURRENT_SALES_SNAPSHOT_SQL = f"{W} SELECT * FROM cur"
 def sales_with_buyer(spark: SparkSession, base: str) -> DataFrame:
     """Each current sale with its buyer's name; sales of unknown buyers drop out."""
     buyers = table(spark, base, "clientes").select("dni", "nombre", "apellido")
-    return sales(spark, base).join(buyers, "dni").select("venta_id", "dni", "nombre", "apellido")
+    return sales(spark, base, "dni").join(buyers, "dni").select("venta_id", "dni", "nombre", "apellido")
 
 
 SALES_WITH_BUYER_SQL = f"{W} SELECT venta_id, cur.dni, nombre, apellido FROM cur JOIN clientes c ON c.dni = cur.dni"
@@ -60,7 +60,7 @@ def sale_details(spark: SparkSession, base: str) -> DataFrame:
     composite key), then to the smaller dimensions.  Spark's adaptive planner
     picks broadcast or shuffle per join from measured sizes.
     """
-    cur = sales(spark, base).select("venta_id", "cifc", "dni", "codcoche")
+    cur = sales(spark, base, "cifc", "dni", "codcoche").select("venta_id", "cifc", "dni", "codcoche")
     stock = table(spark, base, "distribucion").select("cifc", "codcoche", "cantidad")
     dealers = table(spark, base, "concesionarios").select("cifc", "nombrec")
     buyers = table(spark, base, "clientes").select("dni", "apellido")
@@ -89,7 +89,7 @@ JOIN distribucion s ON s.cifc = cur.cifc AND s.codcoche = cur.codcoche
 def sales_with_stock_row(spark: SparkSession, base: str) -> DataFrame:
     """Each current sale matched to the stock row of its dealer and model."""
     stock = table(spark, base, "distribucion").select("cifc", "codcoche", "cantidad")
-    return sales(spark, base).join(stock, ["cifc", "codcoche"]).select("venta_id", "cifc", "codcoche", "cantidad")
+    return sales(spark, base, "cifc", "codcoche").join(stock, ["cifc", "codcoche"]).select("venta_id", "cifc", "codcoche", "cantidad")
 
 
 SALES_WITH_STOCK_ROW_SQL = f"""{W}
@@ -105,7 +105,7 @@ def same_city_sales(spark: SparkSession, base: str) -> DataFrame:
     equality is part of the second join's key, so Spark joins on
     ``(dni, city)`` rather than filtering afterwards.
     """
-    cur = sales(spark, base).select("venta_id", "cifc", "dni")
+    cur = sales(spark, base, "cifc", "dni").select("venta_id", "cifc", "dni")
     dealers = table(spark, base, "concesionarios").select("cifc", city_key("ciudadc").alias("city"))
     buyers = table(spark, base, "clientes").select(F.col("dni").alias("_dni"), city_key("ciudad").alias("_city"))
     with_dealer = cur.join(dealers.where(F.col("city").isNotNull()), "cifc")
@@ -131,7 +131,7 @@ def models_sold_in_city(spark: SparkSession, base: str, city: str | None = None)
     dealers = table(spark, base, "concesionarios")
     target = F.lit(city).cast("string") if city is not None else dealers.agg(F.min(city_key("ciudadc"))).scalar()
     local = dealers.where(city_key("ciudadc") == city_key(target)).select("cifc")
-    sold = sales(spark, base).join(local, "cifc", "left_semi").select("codcoche")
+    sold = sales(spark, base, "cifc", "codcoche").join(local, "cifc", "left_semi").select("codcoche")
     cars = table(spark, base, "coches")
     return cars.join(sold, "codcoche", "left_semi").select("codcoche", "nombrech", "modelo")
 
@@ -146,7 +146,7 @@ SELECT codcoche, nombrech, modelo FROM coches WHERE codcoche IN (
 
 def buyers_with_sale_above(spark: SparkSession, base: str, price: int = 40000) -> DataFrame:
     """Buyers with at least one current sale priced strictly above ``price``."""
-    dear = sales(spark, base).where(F.col("importe") > price).select("dni")
+    dear = sales(spark, base, "dni", "importe").where(F.col("importe") > price).select("dni")
     return table(spark, base, "clientes").join(dear, "dni", "left_semi").select("dni", "nombre", "apellido")
 
 
@@ -158,7 +158,7 @@ WHERE EXISTS (SELECT 1 FROM cur WHERE cur.dni = b.dni AND cur.importe > 40000)
 
 def dealers_without_sales(spark: SparkSession, base: str) -> DataFrame:
     """Dealers with no current sale at all (``NOT EXISTS`` as an anti-join)."""
-    sold = sales(spark, base).select("cifc")
+    sold = sales(spark, base, "cifc").select("cifc")
     return table(spark, base, "concesionarios").join(sold, "cifc", "left_anti").select("cifc", "nombrec")
 
 
@@ -173,7 +173,7 @@ def buyers_of_both_colours(spark: SparkSession, base: str, first: str = "rojo",
     Colours compare trimmed and lower-cased; one grouped aggregation of two
     flags replaces two ``IN`` subqueries.
     """
-    cur = sales(spark, base)
+    cur = sales(spark, base, "dni", "color")
     colour = city_key("color")
     return having_all(cur, "dni", [colour == first, colour == second])
 
@@ -191,7 +191,7 @@ def buyers_only_at_dealer(spark: SparkSession, base: str, dealer: str | None = N
     ``dealer`` defaults to the dealer with the most current sales (lowest id
     among ties).
     """
-    cur = sales(spark, base)
+    cur = sales(spark, base, "dni", "cifc")
     if dealer is None:
         target = cur.groupBy("cifc").agg(F.count(F.lit(1)).alias("n")).agg(
             F.min(F.struct((-F.col("n")).alias("k"), F.col("cifc").alias("cifc")))["cifc"]).scalar()
@@ -210,7 +210,7 @@ SELECT dni FROM cur WHERE cifc <> (SELECT cifc FROM top)
 
 def buyers_never_in_colour(spark: SparkSession, base: str, colour: str = "rojo") -> DataFrame:
     """Every buyer of the buyer table with no current sale in ``colour``."""
-    cur = sales(spark, base)
+    cur = sales(spark, base, "dni", "color")
     buyers = table(spark, base, "clientes").select("dni", "nombre", "apellido")
     return having_none(buyers, cur, "dni", city_key("color") == colour)
 
@@ -226,7 +226,7 @@ def peers_of_buyer(spark: SparkSession, base: str, seed: str | None = None, incl
 
     ``seed`` defaults to the lowest buyer id among current sales.
     """
-    cur = sales(spark, base)
+    cur = sales(spark, base, "dni", "codcoche")
     target = F.lit(seed) if seed is not None else cur.agg(F.min("dni")).scalar()
     return peers_of(cur, "dni", "codcoche", target, include_seed)
 
@@ -241,7 +241,7 @@ WHERE codcoche IN (SELECT codcoche FROM cur WHERE dni = (SELECT dni FROM s) AND
 
 def sales_by_dealer_year(spark: SparkSession, base: str) -> DataFrame:
     """Number and value of current sales per dealer and sale year (null year kept)."""
-    cur = sales(spark, base)
+    cur = sales(spark, base, "cifc", "fecha", "importe")
     return cur.groupBy("cifc", F.year("fecha").alias("sale_year")).agg(
         F.count(F.lit(1)).alias("num_sales"), F.sum("importe").cast("decimal(22,2)").alias("total_importe")
     )
@@ -256,7 +256,7 @@ FROM cur GROUP BY cifc, year(fecha)
 
 def buyers_by_purchase_count(spark: SparkSession, base: str, low: int = 10, high: int = 18) -> DataFrame:
     """Buyers whose number of current purchases lies in ``[low, high]``."""
-    return _purchases(sales(spark, base)).where(F.col("num_sales").between(low, high))
+    return _purchases(sales(spark, base, "dni")).where(F.col("num_sales").between(low, high))
 
 
 BUYERS_BY_PURCHASE_COUNT_SQL = f"{W} SELECT dni, count(*) AS num_sales FROM cur GROUP BY dni HAVING count(*) BETWEEN 10 AND 18"
@@ -267,7 +267,7 @@ def dealers_with_outlier_sale(spark: SparkSession, base: str, factor: int = 2) -
 
     Exact: ``max * count >= factor * sum`` over the non-null prices.
     """
-    cur = sales(spark, base)
+    cur = sales(spark, base, "cifc", "importe")
     per = cur.groupBy("cifc").agg(
         F.max("importe").alias("max_importe"), F.sum("importe").alias("_s"), F.count("importe").alias("_n")
     )
@@ -288,7 +288,7 @@ def dealer_mean_price_range(spark: SparkSession, base: str) -> DataFrame:
 
     The nested ``MIN(AVG(x))`` of SQL as two aggregation steps.
     """
-    cur = sales(spark, base)
+    cur = sales(spark, base, "cifc", "importe")
     means = cur.groupBy("cifc").agg((F.sum("importe").cast("double") / F.count("importe")).alias("m"))
     means = means.where(F.col("m").isNotNull())
     return means.agg(F.min("m").alias("lowest_mean"), F.max("m").alias("highest_mean"))
@@ -306,7 +306,7 @@ def sales_above_mean_price(spark: SparkSession, base: str) -> DataFrame:
     The mean is a one-row scalar subquery (count and sum of the non-null
     prices); the test ``importe * count > sum`` is exact.
     """
-    cur = sales(spark, base)
+    cur = sales(spark, base, "importe")
     stats = cur.agg(F.struct(F.count("importe").alias("n"), F.sum("importe").alias("s"))).scalar()
     return cur.where(exact_above_mean(F.col("importe"), stats["n"], stats["s"])).select("venta_id", "importe")
 
@@ -319,7 +319,7 @@ WHERE importe * (SELECT count(importe) FROM cur) > (SELECT sum(importe) FROM cur
 
 def cheapest_sales(spark: SparkSession, base: str) -> DataFrame:
     """Every current sale at the minimum price, all ties."""
-    return rows_at_extreme(sales(spark, base), "importe", "min").select("venta_id", "importe")
+    return rows_at_extreme(sales(spark, base, "importe"), "importe", "min").select("venta_id", "importe")
 
 
 CHEAPEST_SALES_SQL = f"{W} SELECT venta_id, importe FROM cur WHERE importe = (SELECT min(importe) FROM cur)"
@@ -327,7 +327,7 @@ CHEAPEST_SALES_SQL = f"{W} SELECT venta_id, importe FROM cur WHERE importe = (SE
 
 def dearest_sales(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` most expensive current sales (price descending, then id), numbered."""
-    cur = sales(spark, base).where(F.col("importe").isNotNull())
+    cur = sales(spark, base, "importe").where(F.col("importe").isNotNull())
     return top_k(cur, [F.col("importe").desc(), F.col("venta_id").asc()], k).select("position", "venta_id", "importe")
 
 
@@ -340,7 +340,7 @@ FROM cur WHERE importe IS NOT NULL ORDER BY importe DESC, venta_id LIMIT 10
 def latest_sales_page(spark: SparkSession, base: str, skip: int = 10, k: int = 10) -> DataFrame:
     """Rows ``skip+1 .. skip+k`` of the current sales, newest first (null dates last)."""
     order = [F.col("fecha").desc_nulls_last(), F.col("venta_id").asc()]
-    return offset_fetch(sales(spark, base), order, skip, k).select("position", "venta_id", "fecha")
+    return offset_fetch(sales(spark, base, "fecha"), order, skip, k).select("position", "venta_id", "fecha")
 
 
 LATEST_SALES_PAGE_SQL = f"""{W}
@@ -352,7 +352,7 @@ SELECT * FROM (
 
 def buyers_ranked_skip_take(spark: SparkSession, base: str, skip: int = 1, take: int = 3) -> DataFrame:
     """Buyers by purchases: skip ``skip``, take ``take``, plus ties with the last taken."""
-    return skip_take_with_ties(_purchases(sales(spark, base)), "num_sales", "dni", skip, take)
+    return skip_take_with_ties(_purchases(sales(spark, base, "dni")), "num_sales", "dni", skip, take)
 
 
 BUYERS_RANKED_SKIP_TAKE_SQL = f"""{W},
@@ -369,7 +369,7 @@ def busiest_buyers_named(spark: SparkSession, base: str, k: int = 2) -> DataFram
     The top ``k`` is taken first (a bounded top-k), then joined to the buyer
     names; a taken buyer missing from the buyer table drops out.
     """
-    top = top_k(_purchases(sales(spark, base)), [F.col("num_sales").desc(), F.col("dni").asc()], k, position=None)
+    top = top_k(_purchases(sales(spark, base, "dni")), [F.col("num_sales").desc(), F.col("dni").asc()], k, position=None)
     named = top.join(table(spark, base, "clientes").select("dni", "nombre", "apellido"), "dni")
     ranked = top_k(named, [F.col("num_sales").desc(), F.col("dni").asc()], k)
     return ranked.select("position", "dni", "nombre", "apellido", "num_sales")
@@ -393,7 +393,7 @@ def _years(cur: DataFrame, first: int, second: int) -> DataFrame:
 
 def buyers_in_both_years(spark: SparkSession, base: str, first: int = 2023, second: int = 2024) -> DataFrame:
     """Buyers with current sales in both years (``INTERSECT`` as one aggregation)."""
-    return _years(sales(spark, base), first, second).where("_a AND _b").select("dni")
+    return _years(sales(spark, base, "dni", "fecha"), first, second).where("_a AND _b").select("dni")
 
 
 BUYERS_IN_BOTH_YEARS_SQL = f"""{W}
@@ -403,7 +403,7 @@ SELECT dni FROM cur WHERE year(fecha) = 2023 INTERSECT SELECT dni FROM cur WHERE
 
 def buyers_lost_next_year(spark: SparkSession, base: str, first: int = 2023, second: int = 2024) -> DataFrame:
     """Buyers with current sales in ``first`` and none in ``second`` (``EXCEPT``)."""
-    return _years(sales(spark, base), first, second).where("_a AND NOT _b").select("dni")
+    return _years(sales(spark, base, "dni", "fecha"), first, second).where("_a AND NOT _b").select("dni")
 
 
 BUYERS_LOST_NEXT_YEAR_SQL = f"""{W}
@@ -415,7 +415,7 @@ def sales_in_window(spark: SparkSession, base: str, start: str = "2024-01-01 00:
     """Current sales that happened between two timestamps (no zone), inclusive."""
     lo = F.to_timestamp_ntz(F.lit(start))
     hi = F.to_timestamp_ntz(F.lit(end))
-    return sales(spark, base).where(F.col("fecha").between(lo, hi)).select("venta_id", "fecha")
+    return sales(spark, base, "fecha").where(F.col("fecha").between(lo, hi)).select("venta_id", "fecha")
 
 
 SALES_IN_WINDOW_SQL = f"""{W}
@@ -429,7 +429,7 @@ def busiest_buyers_sales(spark: SparkSession, base: str, k: int = 2, view: str =
     The ranked buyers are registered as a temporary view and joined back to
     the current sales from the view, as a reusable named query would be.
     """
-    cur = sales(spark, base)
+    cur = sales(spark, base, "dni", "cifc", "codcoche")
     rank_at_most(_purchases(cur), "num_sales", k, rank=None).select("dni").createOrReplaceTempView(view)
     return cur.join(spark.table(view), "dni").select("venta_id", "dni", "cifc", "codcoche")
 
@@ -443,7 +443,7 @@ SELECT venta_id, cur.dni, cifc, codcoche FROM cur JOIN v ON v.dni = cur.dni
 
 def dealer_sales_counts(spark: SparkSession, base: str) -> DataFrame:
     """A per-dealer sales count used as a table and joined to the dealer names."""
-    counts = sales(spark, base).groupBy("cifc").agg(F.count(F.lit(1)).alias("num_sales")).alias("a")
+    counts = sales(spark, base, "cifc").groupBy("cifc").agg(F.count(F.lit(1)).alias("num_sales")).alias("a")
     return counts.join(table(spark, base, "concesionarios"), "cifc").select("cifc", "nombrec", "num_sales")
 
 
@@ -489,7 +489,7 @@ def buyers_below_lowest_dealer_mean(spark: SparkSession, base: str, year: int =
     count; each buyer's mean is then compared by cross-multiplying.  One
     aggregation per buyer also carries the two colour flags.
     """
-    cur = sales(spark, base)
+    cur = sales(spark, base, "cifc", "dni", "fecha", "importe", "color")
     in_year = cur.where((F.year("fecha") == year) & F.col("importe").isNotNull())
     dealer = in_year.groupBy("cifc").agg(F.sum("importe").alias("s"), F.count(F.lit(1)).alias("n"))
     quotient = F.col("s").cast("decimal(38,18)") / F.col("n").cast("decimal(20,0)")
@@ -524,7 +524,7 @@ WHERE b.n > 0 AND b.a AND b.w
 
 def buyer_sale_in_year(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
     """Each buyer's single sale of ``year``: status ``ok``, ``none`` or ``many``."""
-    cur = sales(spark, base).where(F.year("fecha") == year)
+    cur = sales(spark, base, "dni", "fecha").where(F.year("fecha") == year)
     buyers = table(spark, base, "clientes").select("dni")
     return lookup_one(buyers, "dni", cur, "dni", "venta_id")
 
@@ -546,7 +546,7 @@ def dealer_sales_report(spark: SparkSession, base: str, out: str | None = None)
     model id descending (an empty list when none).  The report is also
     written flat, each header line followed by its detail lines.
     """
-    cur = sales(spark, base)
+    cur = sales(spark, base, "cifc", "importe")
     figures = cur.groupBy("cifc").agg(
         F.count(F.lit(1)).alias("num_sales"), F.sum("importe").cast("decimal(22,2)").alias("total_importe")
     )

@@ -63,7 +63,7 @@ def restock_sold_pairs(spark: SparkSession, base: str, year: int = 2024) -> Data
     snapshot is written to a new folder and read back.
     """
     stock = table(spark, base, "distribucion")
-    sold = sales(spark, base).where(F.year("fecha") == year)
+    sold = sales(spark, base, "cifc", "codcoche", "fecha").where(F.year("fecha") == year)
     nxt = update_matching(stock, ["cifc", "codcoche"], sold, {"cantidad": F.col("cantidad") + 10})
     return write_snapshot(nxt.select("cifc", "codcoche", "cantidad"), "distribucion")
 

@@ -1,10 +1,11 @@
 """Staged loads: check every table of a set, then publish them together.
 
 A load marks each row of each table with the first rule it breaks
-(``reject_reason``; null when clean).  One job then counts clean and
-rejected rows of *all* tables; only after that gate passes are the clean
-rows written to ``published/<table>`` and the rejected rows, with their
-reason, to ``quarantine/<table>``, all under one new folder.  The summary,
+(``reject_reason``; null when clean) and stages the marked tables under one
+new folder.  One job then counts clean and rejected rows of *all* tables;
+only after that gate passes are the clean rows written to
+``published/<table>`` and the rejected rows, with their reason, to
+``quarantine/<table>``.  The summary,
 counted back from the written folders, is written last and marks the set as
 complete.  A folder being read is never overwritten.
 """
@@ -44,32 +45,33 @@ def _gate_counts(marked: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
 def publish_checked(spark: SparkSession, marked: dict[str, DataFrame], label: str, fail_on_reject: bool = False) -> tuple[str, DataFrame]:
     """Check all ``marked`` tables, then publish clean rows and quarantine the rest.
 
-    Returns the run folder and the summary (``table_name, rows_in,
-    rows_published, rows_quarantined``) read back from what was written.
-    With ``fail_on_reject`` a single rejected row stops the load before
-    anything is written.
+    Each marked table is computed once and staged under the run folder, which
+    also cuts its lineage; the gate then counts the staged tables (one small
+    job), and publishing splits the staged rows.  Returns the run folder and
+    the summary (``table_name, rows_in, rows_published, rows_quarantined``)
+    counted from what was written.  With ``fail_on_reject`` a single rejected
+    row stops the load before anything is published.
     """
-    gate = _gate_counts(marked)
+    out = fresh_dir(spark, label)
+    for t, df in marked.items():
+        df.write.mode("errorifexists").parquet(f"{out}/staged/{t}")
+    staged = {t: spark.read.parquet(f"{out}/staged/{t}") for t in marked}
+    gate = _gate_counts(staged)
     if fail_on_reject and any(n != ok for n, ok in gate.values()):
         bad = {t: n - ok for t, (n, ok) in gate.items() if n != ok}
         raise ValueError(f"load rejected rows: {bad}")
-    out = fresh_dir(spark, label)
-    for t, df in marked.items():
+    for t, df in staged.items():
         df.where(F.col(REASON).isNull()).drop(REASON).write.mode("errorifexists").parquet(f"{out}/published/{t}")
         df.where(F.col(REASON).isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine/{t}")
-    counted = []
-    for t in marked:
-        published = spark.read.parquet(f"{out}/published/{t}").agg(F.count(F.lit(1))).scalar()
-        quarantined = spark.read.parquet(f"{out}/quarantine/{t}").agg(F.count(F.lit(1))).scalar()
-        counted.append(spark.range(1).select(
-            F.lit(t).alias("table_name"),
-            (published + quarantined).alias("rows_in"),
-            published.alias("rows_published"),
-            quarantined.alias("rows_quarantined"),
-        ))
-    summary = reduce(DataFrame.unionByName, counted)
-    summary.write.mode("errorifexists").parquet(f"{out}/summary")
-    written = spark.read.parquet(f"{out}/summary")
-    return out, written.select(
-        "table_name", *[F.col(c).cast("bigint").alias(c) for c in ("rows_in", "rows_published", "rows_quarantined")]
+    written = [
+        spark.read.parquet(f"{out}/{kind}/{t}").select(
+            F.lit(t).alias("table_name"), F.lit(kind == "published").alias("_published"))
+        for t in marked for kind in ("published", "quarantine")
+    ]
+    summary = reduce(DataFrame.unionByName, written).groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count(F.when(F.col("_published"), 1)).alias("rows_published"),
+        F.count(F.when(~F.col("_published"), 1)).alias("rows_quarantined"),
     )
+    summary.write.mode("errorifexists").parquet(f"{out}/summary")
+    return out, spark.read.parquet(f"{out}/summary")
