@@ -125,3 +125,12 @@ DEALERS_BY_CITY_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY ciudadc ASC NULLS LAST, cifc DESC) AS BIGINT) AS position, cifc, ciudadc
 FROM concesionarios
 """
+
+
+def makes_and_cities_count(spark: SparkSession, base: str) -> DataFrame:
+    """One row: number of makes and number of distinct head-office cities (as stored)."""
+    makes = table(spark, base, "marcas")
+    return makes.agg(F.count(F.lit(1)).alias("num_makes"), F.count_distinct("ciudadm").alias("num_cities"))
+
+
+MAKES_AND_CITIES_COUNT_SQL = "SELECT count(*) AS num_makes, count(DISTINCT ciudadm) AS num_cities FROM marcas"

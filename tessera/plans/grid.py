@@ -157,3 +157,30 @@ q AS (
 )
 SELECT t AS table_name, n AS rows_in, n - bad AS rows_published, bad AS rows_quarantined FROM q
 """
+
+
+def stations_heading_two_way_networks(spark: SparkSession, base: str) -> DataFrame:
+    """Stations heading at least one network that both sends and receives energy."""
+    roles = network_roles(spark, base).where(F.col("role") == "both")
+    nets = table(spark, base, "red_distribucion").select("numred", "enombre")
+    return nets.join(roles, "numred", "left_semi").select("enombre").distinct()
+
+
+STATIONS_HEADING_TWO_WAY_NETWORKS_SQL = """
+SELECT DISTINCT enombre FROM red_distribucion
+WHERE numred IN (SELECT numred_envia FROM envia_energia) AND numred IN (SELECT numred_recibe FROM envia_energia)
+"""
+
+
+def isolated_networks_per_station(spark: SparkSession, base: str) -> DataFrame:
+    """Per station, the number of networks it heads that neither send nor receive."""
+    roles = network_roles(spark, base).where(F.col("role") == "neither")
+    nets = table(spark, base, "red_distribucion").select("numred", "enombre")
+    return nets.join(roles, "numred", "left_semi").groupBy("enombre").agg(F.count(F.lit(1)).alias("num_isolated"))
+
+
+ISOLATED_NETWORKS_PER_STATION_SQL = """
+SELECT enombre, count(*) AS num_isolated FROM red_distribucion
+WHERE numred NOT IN (SELECT numred_envia FROM envia_energia) AND numred NOT IN (SELECT numred_recibe FROM envia_energia)
+GROUP BY enombre
+"""

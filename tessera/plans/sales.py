@@ -581,3 +581,43 @@ SELECT CAST(row_number() OVER (ORDER BY h.nombrec DESC NULLS LAST, h.num_sales D
        h.cifc, h.nombrec, h.num_sales, h.total_importe, coalesce(a.details, []) AS details
 FROM h LEFT JOIN a ON a.cifc = h.cifc
 """
+
+
+def corrected_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Sales delivered in more than one distinct version, with first and current price.
+
+    Repeated identical deliveries are one version; a later correction is a
+    new version.  One aggregation per sale keeps the earliest and the latest
+    version (``min``/``max`` of a struct led by ``registrado``), so a sale
+    with many deliveries costs one row per task after partial aggregation.
+    """
+    feed = table(spark, base, "ventas").select("venta_id", "registrado", "importe")
+    per = feed.groupBy("venta_id").agg(
+        F.count_distinct("registrado").alias("num_versions"),
+        F.min(F.struct("registrado", "importe")).alias("_first"),
+        F.max(F.struct("registrado", "importe")).alias("_last"),
+    )
+    return per.where(F.col("num_versions") > 1).select(
+        "venta_id", "num_versions", F.col("_first.importe").alias("first_importe"),
+        F.col("_last.importe").alias("current_importe"),
+    )
+
+
+CORRECTED_SALES_SQL = """
+SELECT venta_id, count(DISTINCT registrado) AS num_versions,
+       (list(importe ORDER BY registrado))[1] AS first_importe, (list(importe ORDER BY registrado DESC))[1] AS current_importe
+FROM ventas GROUP BY venta_id HAVING count(DISTINCT registrado) > 1
+"""
+
+
+def late_recorded_sales(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    """Current sales recorded ``days`` or more after they happened, with the delay in days."""
+    cur = sales(spark, base, "fecha")
+    delay = F.datediff(F.to_date("registrado"), F.to_date("fecha"))
+    return cur.where(delay >= days).select("venta_id", "fecha", "registrado", delay.alias("delay_days"))
+
+
+LATE_RECORDED_SALES_SQL = f"""{W}
+SELECT venta_id, fecha, registrado, CAST(date_diff('day', CAST(fecha AS DATE), CAST(registrado AS DATE)) AS INTEGER) AS delay_days
+FROM cur WHERE date_diff('day', CAST(fecha AS DATE), CAST(registrado AS DATE)) >= 30
+"""

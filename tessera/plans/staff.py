@@ -350,3 +350,20 @@ TEXT_VERSUS_NUMBER_SQL = """
 SELECT job_id, CAST(min_salary AS VARCHAR) AS min_text, CAST(min_salary AS VARCHAR) > '30000' AS text_greater,
        min_salary > 30000 AS number_greater FROM jobs
 """
+
+
+def small_departments(spark: SparkSession, base: str, below: int = 3) -> DataFrame:
+    """Departments with fewer than ``below`` employees, empty departments included."""
+    counts = table(spark, base, "employees").where(F.col("department_id").isNotNull()).groupBy("department_id").agg(
+        F.count(F.lit(1)).alias("num_employees"))
+    dept = table(spark, base, "departments").select("department_id", "department_name")
+    out = dept.join(counts, "department_id", "left").select(
+        "department_id", "department_name", F.coalesce("num_employees", F.lit(0)).cast("bigint").alias("num_employees"))
+    return out.where(F.col("num_employees") < below)
+
+
+SMALL_DEPARTMENTS_SQL = """
+SELECT d.department_id, d.department_name, count(e.employee_id) AS num_employees
+FROM departments d LEFT JOIN employees e ON e.department_id = d.department_id
+GROUP BY d.department_id, d.department_name HAVING count(e.employee_id) < 3
+"""

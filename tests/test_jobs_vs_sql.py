@@ -110,6 +110,12 @@ CASES = [
     (grid.networks_by_station_number, grid.NETWORKS_BY_STATION_NUMBER_SQL, ["position", "numred"]),
     (grid.networks_above_station_number, grid.NETWORKS_ABOVE_STATION_NUMBER_SQL, ["numred", "enombre", "station_number"]),
     (grid.load_grid_tables, grid.LOAD_GRID_TABLES_SQL, ["table_name", "rows_in", "rows_published", "rows_quarantined"]),
+    (catalogue.makes_and_cities_count, catalogue.MAKES_AND_CITIES_COUNT_SQL, ["num_makes", "num_cities"]),
+    (sales.corrected_sales, sales.CORRECTED_SALES_SQL, ["venta_id", "num_versions", "first_importe", "current_importe"]),
+    (sales.late_recorded_sales, sales.LATE_RECORDED_SALES_SQL, ["venta_id", "fecha", "registrado", "delay_days"]),
+    (staff.small_departments, staff.SMALL_DEPARTMENTS_SQL, ["department_id", "department_name", "num_employees"]),
+    (grid.stations_heading_two_way_networks, grid.STATIONS_HEADING_TWO_WAY_NETWORKS_SQL, ["enombre"]),
+    (grid.isolated_networks_per_station, grid.ISOLATED_NETWORKS_PER_STATION_SQL, ["enombre", "num_isolated"]),
 ]
 
 # Results that may legitimately be empty on a given copy of the tables.
