@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,18 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new folder name under the shared root, unique to this call."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(actions, max_parallel: int = 8) -> list:
+    """Run independent Spark actions (callables) as concurrent jobs.
+
+    Spark schedules the jobs' tasks side by side, so several small writes do
+    not leave executors idle while each job starts and finishes.  Results are
+    returned in the order of ``actions``; the first failure is raised.
+    """
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

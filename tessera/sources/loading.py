@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import fresh_dir
+from tessera.session import fresh_dir, run_concurrently
 
 REASON = "reject_reason"
 
@@ -46,23 +46,27 @@ def publish_checked(spark: SparkSession, marked: dict[str, DataFrame], label: st
     """Check all ``marked`` tables, then publish clean rows and quarantine the rest.
 
     Each marked table is computed once and staged under the run folder, which
-    also cuts its lineage; the gate then counts the staged tables (one small
+    also cuts its lineage (the tables are staged as concurrent jobs); the gate then counts the staged tables (one small
     job), and publishing splits the staged rows.  Returns the run folder and
     the summary (``table_name, rows_in, rows_published, rows_quarantined``)
     counted from what was written.  With ``fail_on_reject`` a single rejected
     row stops the load before anything is published.
     """
     out = fresh_dir(spark, label)
-    for t, df in marked.items():
-        df.write.mode("errorifexists").parquet(f"{out}/staged/{t}")
+    run_concurrently(
+        lambda t=t, df=df: df.write.mode("errorifexists").parquet(f"{out}/staged/{t}") for t, df in marked.items()
+    )
     staged = {t: spark.read.parquet(f"{out}/staged/{t}") for t in marked}
     gate = _gate_counts(staged)
     if fail_on_reject and any(n != ok for n, ok in gate.values()):
         bad = {t: n - ok for t, (n, ok) in gate.items() if n != ok}
         raise ValueError(f"load rejected rows: {bad}")
+    writes = []
     for t, df in staged.items():
-        df.where(F.col(REASON).isNull()).drop(REASON).write.mode("errorifexists").parquet(f"{out}/published/{t}")
-        df.where(F.col(REASON).isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine/{t}")
+        clean, rejected = df.where(F.col(REASON).isNull()).drop(REASON), df.where(F.col(REASON).isNotNull())
+        writes.append(lambda t=t, d=clean: d.write.mode("errorifexists").parquet(f"{out}/published/{t}"))
+        writes.append(lambda t=t, d=rejected: d.write.mode("errorifexists").parquet(f"{out}/quarantine/{t}"))
+    run_concurrently(writes)
     written = [
         spark.read.parquet(f"{out}/{kind}/{t}").select(
             F.lit(t).alias("table_name"), F.lit(kind == "published").alias("_published"))
