@@ -1,9 +1,14 @@
 """Structured Streaming versions of the snapshot and counter jobs."""
 
 from tessera.streaming.snapshots import (
-    latest_snapshot,
+    latest_counters,
+    latest_sales_snapshot,
     maintain_department_counters,
     maintain_sales_snapshot,
 )
+from tessera.streaming.versioned import VersionedTable
 
-__all__ = ["latest_snapshot", "maintain_department_counters", "maintain_sales_snapshot"]
+__all__ = [
+    "VersionedTable", "latest_counters", "latest_sales_snapshot", "maintain_department_counters",
+    "maintain_sales_snapshot",
+]

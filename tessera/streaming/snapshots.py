@@ -1,62 +1,34 @@
-"""Structured Streaming upkeep of snapshots, one versioned snapshot per micro-batch.
+"""Structured Streaming upkeep of the current-sales snapshot and department counters.
 
-A file stream feeds ``foreachBatch``.  Batch ``n`` reads the snapshot written
-by batch ``n - 1``, merges the batch into it with the same associative merge
-the batch jobs use, and writes snapshot ``n`` to ``<out>/batch_id=<n>``:
+A file stream feeds ``foreachBatch``.  Batch ``n`` merges its rows into the
+table as of batch ``n - 1`` with the same associative merge the batch jobs
+use, and records the result under batch id ``n`` (see
+:class:`tessera.streaming.versioned.VersionedTable`):
 
 * Spark's checkpoint records which files each batch read, so a restarted
   query neither skips nor re-reads input;
 * a replayed batch (after a failure between writing and committing) reads
-  the same snapshot ``n - 1`` and the same files, and overwrites snapshot
-  ``n`` with the identical result, so replays are harmless although merging
-  itself is not idempotent for counters;
+  the same table as of ``n - 1`` and the same files and rewrites batch
+  ``n``'s folder with the identical result, so replays are harmless even for
+  counters, whose deltas are not idempotent;
 * the merges commute, so rows arriving late or out of order need no
   watermark.
 
-Each batch rewrites the whole snapshot; keeping a table this way costs one
-pass over the snapshot per batch.
+``compact_every`` trades read cost for write cost: 1 writes a full snapshot
+per batch; K > 1 writes a full snapshot every K batches and only the
+batch's own reduced rows in between.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tessera.operators.rules import apply_count_deltas, count_children, count_deltas
 from tessera.operators.snapshots import base_state, change_state, current_sales, merge_states, resolve_states
 from tessera.sources.readers import stream_table
 from tessera.sources.specs import SPECS
-
-
-def snapshot_path(out: str, batch_id: int) -> str:
-    return f"{out}/batch_id={batch_id}"
-
-
-def read_snapshot(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    """Snapshot written by ``batch_id``, or None before the first batch."""
-    if batch_id < 0:
-        return None
-    try:
-        return spark.read.parquet(snapshot_path(out, batch_id))
-    except AnalysisException as e:
-        raise RuntimeError(f"snapshot of batch {batch_id} is missing under {out}") from e
-
-
-def last_batch_id(spark: SparkSession, out: str) -> int | None:
-    """Highest batch id with a written snapshot (partition discovery over ``out``)."""
-    try:
-        ids = spark.read.parquet(out).select("batch_id").distinct().agg(F.max("batch_id")).first()
-    except AnalysisException:
-        return None
-    return None if ids is None else ids[0]
-
-
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    n = last_batch_id(spark, out)
-    if n is None:
-        raise RuntimeError(f"no snapshot under {out}")
-    return spark.read.parquet(snapshot_path(out, n))
+from tessera.streaming.versioned import VersionedTable
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool):
@@ -68,21 +40,23 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool):
 # Current sales ---------------------------------------------------------------
 
 
-def sales_batch_handler(out: str):
+def sales_table(out: str, compact_every: int = 1) -> VersionedTable:
+    """The current-sales snapshot kept under ``out``."""
+    return VersionedTable(out, current_sales, compact_every)
+
+
+def sales_batch_handler(out: str, compact_every: int = 1):
     """``foreachBatch`` handler: snapshot ``n`` = merge(snapshot ``n-1``, batch)."""
+    table = sales_table(out, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = read_snapshot(spark, out, batch_id - 1)
-        rows = batch.select(*SPECS["ventas"].columns)
-        merged = current_sales(rows if prev is None else prev.select(*rows.columns).unionByName(rows))
-        merged.write.mode("overwrite").parquet(snapshot_path(out, batch_id))
+        table.write(batch.sparkSession, batch_id, batch.select(*SPECS["ventas"].columns))
 
     return handle
 
 
 def maintain_sales_snapshot(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            max_files_per_trigger: int = 1, available_now: bool = True):
+                            max_files_per_trigger: int = 1, available_now: bool = True, compact_every: int = 1):
     """Start the stream that keeps the current-sales snapshot of ``source`` in ``out``.
 
     ``source`` is a folder that receives Parquet files of the sales feed.
@@ -90,7 +64,11 @@ def maintain_sales_snapshot(spark: SparkSession, source: str, out: str, checkpoi
     itself once the files present at start are processed.
     """
     stream = stream_table(spark, source, "ventas", max_files_per_trigger)
-    return _run(stream, sales_batch_handler(out), checkpoint, available_now)
+    return _run(stream, sales_batch_handler(out, compact_every), checkpoint, available_now)
+
+
+def latest_sales_snapshot(spark: SparkSession, out: str, compact_every: int = 1) -> DataFrame:
+    return sales_table(out, compact_every).latest(spark)
 
 
 # Department counters from the employee change feed ------------------------------
@@ -104,50 +82,68 @@ def _effective_department(states: DataFrame) -> DataFrame:
     return resolved.select("employee_id", F.when(F.col("live"), F.col("department_id")).alias("dept"))
 
 
-def counter_batch_handler(employees: DataFrame, departments: DataFrame, out: str):
+def _keyed(df: DataFrame) -> DataFrame:
+    return merge_states(df, "employee_id")
+
+
+def state_table(employees: DataFrame, out: str, compact_every: int = 1) -> VersionedTable:
+    """Employee states under ``<out>/state``, seeded with the extract."""
+    return VersionedTable(f"{out}/state", _keyed, compact_every, seed=base_state(employees, "employee_id", FIELDS))
+
+
+def counters_path(out: str, batch_id: int) -> str:
+    return f"{out}/counters/batch_id={batch_id}"
+
+
+def counter_batch_handler(employees: DataFrame, departments: DataFrame, out: str, compact_every: int = 1):
     """``foreachBatch`` handler keeping employee states and department counters.
 
-    State ``n`` = merge(state ``n-1``, batch changes); the counters move by the
-    net department changes of the employees the batch touched, starting from
-    a recount of the extract.
+    The batch's changes are merged into the employee states; the counters
+    move by the net department changes of the employees the batch touched,
+    starting from a recount of the extract.  Only the touched employees'
+    states are reduced (a semi-join before the merge), and the counter
+    snapshot is one row per department.
     """
-    base = base_state(employees, "employee_id", FIELDS)
-    base_type = base.schema["base"].dataType
+    states = state_table(employees, out, compact_every)
+    base_type = base_state(employees, "employee_id", FIELDS).schema["base"].dataType
     dept = departments.select("department_id", "department_name")
+    start = apply_count_deltas(dept, count_children(employees, "department_id", "num_employees"), None,
+                               "department_id", "num_employees")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_state = read_snapshot(spark, f"{out}/state", batch_id - 1)
-        prev_counts = read_snapshot(spark, f"{out}/counters", batch_id - 1)
-        if prev_state is None:
-            prev_state = merge_states(base, "employee_id")
-            prev_counts = apply_count_deltas(dept, count_children(employees, "department_id", "num_employees"),
-                                             None, "department_id", "num_employees")
         changes = change_state(batch, "employee_id", FIELDS, base_type=base_type)
-        state = merge_states(prev_state.select(*changes.columns).unionByName(changes), "employee_id")
-        state.write.mode("overwrite").parquet(snapshot_path(f"{out}/state", batch_id))
-        state = spark.read.parquet(snapshot_path(f"{out}/state", batch_id))
-        touched = batch.select("employee_id").distinct()
-        old = _effective_department(prev_state.join(touched, "employee_id", "left_semi"))
-        new = _effective_department(state.join(touched, "employee_id", "left_semi"))
-        moves = touched.join(old.withColumnRenamed("dept", "old"), "employee_id", "left").join(
-            new.withColumnRenamed("dept", "new"), "employee_id", "left")
-        deltas = count_deltas(moves, "old", "new", "department_id")
-        counters = apply_count_deltas(dept, prev_counts.select("department_id", "num_employees"), deltas,
-                                      "department_id", "num_employees")
-        counters.write.mode("overwrite").parquet(snapshot_path(f"{out}/counters", batch_id))
+        touched = changes.select("employee_id").distinct()
+        old = states.read(spark, batch_id - 1, restrict=lambda df: df.join(touched, "employee_id", "left_semi"))
+        new = _keyed(changes if old is None else old.select(*changes.columns).unionByName(changes))
+        moves = touched.join(_effective_department(old).withColumnRenamed("dept", "old"), "employee_id", "left") \
+            if old is not None else touched.withColumn("old", F.lit(None).cast("bigint"))
+        moves = moves.join(_effective_department(new).withColumnRenamed("dept", "new"), "employee_id", "left")
+        prev_counts = start if batch_id == 0 else spark.read.parquet(counters_path(out, batch_id - 1))
+        counts = apply_count_deltas(dept, prev_counts, count_deltas(moves, "old", "new", "department_id"),
+                                    "department_id", "num_employees")
+        counts.write.mode("overwrite").parquet(counters_path(out, batch_id))
+        states.write(spark, batch_id, changes)
 
     return handle
 
 
 def maintain_department_counters(spark: SparkSession, employees: DataFrame, departments: DataFrame,
                                  source: str, out: str, checkpoint: str,
-                                 max_files_per_trigger: int = 1, available_now: bool = True):
+                                 max_files_per_trigger: int = 1, available_now: bool = True, compact_every: int = 1):
     """Start the stream that keeps department employee counters from the change feed.
 
     ``source`` receives Parquet files of the change feed (nested before and
-    after images, declared schema).  Counter snapshots go to
-    ``<out>/counters/batch_id=<n>``, employee states to ``<out>/state/...``.
+    after images, declared schema).  Counter snapshots are written per batch
+    id under ``<out>/counters``, employee states under ``<out>/state``.
     """
     stream = stream_table(spark, source, "employee_changes", max_files_per_trigger)
-    return _run(stream, counter_batch_handler(employees, departments, out), checkpoint, available_now)
+    return _run(stream, counter_batch_handler(employees, departments, out, compact_every), checkpoint, available_now)
+
+
+def latest_counters(spark: SparkSession, out: str) -> DataFrame:
+    """The counter snapshot of the highest batch id written under ``out``."""
+    n = spark.read.parquet(f"{out}/counters").agg(F.max("batch_id")).first()[0]
+    if n is None:
+        raise RuntimeError(f"no counters under {out}")
+    return spark.read.parquet(counters_path(out, n))

@@ -1,0 +1,102 @@
+"""A table kept per micro-batch as periodic full copies plus per-batch deltas.
+
+Stream handlers address the table by batch id.  With ``compact_every = 1``
+every batch writes a full copy (``full/batch_id=<n>``).  With
+``compact_every = K`` only every K-th batch writes a full copy; the others
+write just their own rows, reduced, as a delta (``delta/batch_id=<n>``), so
+a batch costs work in proportion to its size instead of the table's.  The
+table as of batch ``n`` is the last full copy at or before ``n`` (or the
+seed) plus the deltas after it, merged with the table's ``reduce``, which
+must be associative and commutative (for example "latest version per key").
+
+Writes go to the batch's own folder with ``overwrite``: a batch replayed
+after a failure reads the same inputs and rewrites the identical folder.
+``compact_every`` must stay fixed for the life of a table folder.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce as fold
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class VersionedTable:
+    def __init__(self, root: str, reduce: Callable[[DataFrame], DataFrame], compact_every: int = 1,
+                 seed: DataFrame | None = None):
+        if compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
+        self.root = root.rstrip("/")
+        self.reduce = reduce
+        self.compact_every = compact_every
+        self.seed = seed
+
+    def full_path(self, batch_id: int) -> str:
+        return f"{self.root}/full/batch_id={batch_id}"
+
+    def delta_path(self, batch_id: int) -> str:
+        return f"{self.root}/delta/batch_id={batch_id}"
+
+    def is_full(self, batch_id: int) -> bool:
+        return (batch_id + 1) % self.compact_every == 0
+
+    def last_full(self, batch_id: int) -> int:
+        """Id of the last full copy at or before ``batch_id`` (-1: only the seed)."""
+        return batch_id - ((batch_id + 1) % self.compact_every)
+
+    def parts(self, spark: SparkSession, batch_id: int) -> tuple[list[DataFrame], bool]:
+        """Unreduced pieces of the table as of ``batch_id`` and whether they need a merge."""
+        if batch_id < 0:
+            return ([self.seed] if self.seed is not None else []), False
+        f = self.last_full(batch_id)
+        pieces = [spark.read.parquet(self.full_path(f))] if f >= 0 else ([self.seed] if self.seed is not None else [])
+        deltas = [self.delta_path(i) for i in range(f + 1, batch_id + 1)]
+        if deltas:
+            pieces.append(spark.read.parquet(*deltas))
+        return pieces, bool(deltas)
+
+    def read(self, spark: SparkSession, batch_id: int, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+        """The table as of ``batch_id`` (None before the first batch without a seed).
+
+        ``restrict`` (for example a semi-join to a batch's keys) is applied to
+        the pieces before they are merged, so only the rows it keeps are
+        shuffled.
+        """
+        pieces, needs_merge = self.parts(spark, batch_id)
+        if not pieces:
+            return None
+        cols = pieces[0].columns
+        df = fold(DataFrame.unionByName, [p.select(*cols) for p in pieces])
+        if restrict is not None:
+            df = restrict(df)
+            needs_merge = True
+        return self.reduce(df) if needs_merge else df
+
+    def write(self, spark: SparkSession, batch_id: int, rows: DataFrame) -> None:
+        """Record batch ``batch_id``'s rows: a full copy or a delta."""
+        if self.is_full(batch_id):
+            prev = self.read(spark, batch_id - 1)
+            merged = self.reduce(rows if prev is None else prev.select(*rows.columns).unionByName(rows))
+            merged.write.mode("overwrite").parquet(self.full_path(batch_id))
+        else:
+            self.reduce(rows).write.mode("overwrite").parquet(self.delta_path(batch_id))
+
+    def last_batch_id(self, spark: SparkSession) -> int | None:
+        ids = []
+        for kind in ("full", "delta"):
+            try:
+                row = spark.read.parquet(f"{self.root}/{kind}").agg(F.max("batch_id")).first()
+            except AnalysisException:
+                continue
+            if row is not None and row[0] is not None:
+                ids.append(row[0])
+        return max(ids) if ids else None
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        n = self.last_batch_id(spark)
+        if n is None:
+            raise RuntimeError(f"nothing written under {self.root}")
+        return self.read(spark, n)
