@@ -21,6 +21,7 @@ def feed(spark, rows):
 
 
 def sale(vid, minutes, dni=" 1a", price="10.00", colour="rojo"):
+    """A made-up sale record delivered ``minutes`` after T0."""
     from decimal import Decimal
     return (vid, "B1", dni, 7, colour, T0, Decimal(price), T0 + dt.timedelta(minutes=minutes))
 
@@ -50,6 +51,7 @@ def _image(job, salary, dept):
 
 
 def test_change_feed_matches_replay(spark):
+    # Made-up extract and change feed: unknown ids, repeats and shuffled arrival.
     rnd = random.Random(3)
     base = [(e, f"J{e % 3}", f"{1000 + e}.00", 10 + e % 4) for e in range(1, 21)]
     changes, cid = [], 100
