@@ -117,22 +117,28 @@ def validate(frames: dict[str, DataFrame], specs: dict[str, TableSpec], tables:
 
     Constraints: ``pk_<table>`` (rows whose key has a null or repeats),
     ``fk_<table>_<columns>`` (rows whose set key has no parent) and
-    ``ck_<table>_<check>`` (rows where the rule is false).  All row rules of a
-    table are counted in one scan.  One row per constraint, zeros included.
+    ``ck_<table>_<check>`` (rows where the rule is false).  Foreign keys are
+    attached as flags (left joins to the parents' distinct keys, broadcast by
+    the adaptive planner when small), so all foreign-key and check rules of a
+    table are counted in one aggregation over one scan; the key rule is one
+    grouped count.  One row per constraint, zeros included.
     """
     parts = []
     for t in tables:
         spec, df = specs[t], frames[t]
         pk = pk_violations(df, list(spec.key), "_n").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
         parts.append(pk.select(F.lit(f"pk_{t}").alias("constraint_name"), F.lit(t).alias("table_name"), "violations"))
+        flagged, counts = df, []
         for fk in spec.foreign_keys:
-            bad = fk_violations(df, list(fk.columns), frames[fk.parent], list(fk.parent_columns))
-            parts.append(bad.agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(f"fk_{t}_{fk.name}").alias("constraint_name"), F.lit(t).alias("table_name"), "violations"))
-        if spec.checks:
-            counts = df.agg(*[F.count(F.when(~F.expr(c.predicate), 1)).alias(c.name) for c in spec.checks])
-            stack = ", ".join(f"'ck_{t}_{c.name}', `{c.name}`" for c in spec.checks)
-            parts.append(counts.selectExpr(f"stack({len(spec.checks)}, {stack}) AS (constraint_name, violations)")
+            flag = f"_fk_{fk.name}"
+            flagged = fk_flag(flagged, list(fk.columns), frames[fk.parent], list(fk.parent_columns), flag)
+            counts.append((f"fk_{t}_{fk.name}", F.count(F.when(F.col(flag), 1))))
+        for c in spec.checks:
+            counts.append((f"ck_{t}_{c.name}", F.count(F.when(~F.expr(c.predicate), 1))))
+        if counts:
+            row = flagged.agg(*[expr.alias(f"_c{i}") for i, (_, expr) in enumerate(counts)])
+            stack = ", ".join(f"'{name}', `_c{i}`" for i, (name, _) in enumerate(counts))
+            parts.append(row.selectExpr(f"stack({len(counts)}, {stack}) AS (constraint_name, violations)")
                          .select("constraint_name", F.lit(t).alias("table_name"), "violations"))
     out = reduce(DataFrame.unionByName, parts)
     return out.select("constraint_name", "table_name", F.col("violations").cast("bigint"))
