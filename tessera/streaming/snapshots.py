@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.rules import apply_count_deltas, count_children, count_deltas
 from tessera.operators.snapshots import base_state, change_state, current_sales, merge_states, resolve_states
+from tessera.session import run_concurrently
 from tessera.sources.readers import stream_table
 from tessera.sources.specs import SPECS
 from tessera.streaming.versioned import VersionedTable
@@ -122,8 +123,11 @@ def counter_batch_handler(employees: DataFrame, departments: DataFrame, out: str
         prev_counts = start if batch_id == 0 else spark.read.parquet(counters_path(out, batch_id - 1))
         counts = apply_count_deltas(dept, prev_counts, count_deltas(moves, "old", "new", "department_id"),
                                     "department_id", "num_employees")
-        counts.write.mode("overwrite").parquet(counters_path(out, batch_id))
-        states.write(spark, batch_id, changes)
+        # Both outputs depend only on batch n - 1 and this batch: write them side by side.
+        run_concurrently([
+            lambda: counts.write.mode("overwrite").parquet(counters_path(out, batch_id)),
+            lambda: states.write(spark, batch_id, changes),
+        ])
 
     return handle
 
