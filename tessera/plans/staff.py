@@ -121,11 +121,13 @@ FROM employees e JOIN employees m ON m.employee_id = e.manager_id WHERE e.salary
 def jobs_by_building(spark: SparkSession, base: str) -> DataFrame:
     """Every job paired with every building that houses a department.
 
-    A cartesian product by definition; the distinct buildings side is
-    broadcast after its size is checked.
+    A cartesian product by definition.  The job catalogue is the naturally
+    small side and is broadcast after its size is checked; the distinct
+    buildings stay distributed, so the product is built where they lie.
     """
     buildings = table(spark, base, "departments").select("building").where(F.col("building").isNotNull()).distinct()
-    return table(spark, base, "jobs").select("job_id").crossJoin(broadcast_if_small(buildings))
+    jobs = broadcast_if_small(table(spark, base, "jobs").select("job_id"))
+    return jobs.crossJoin(buildings).select("job_id", "building")
 
 
 JOBS_BY_BUILDING_SQL = "SELECT j.job_id, b.building FROM jobs j, (SELECT DISTINCT building FROM departments WHERE building IS NOT NULL) b"
