@@ -11,6 +11,7 @@ import pytest
 
 from tessera.plans import catalogue, grid, integrity, sales, staff, staff_changes, stock
 from tests.compare import assert_same
+from tests.conftest import data_dir, duck_for
 
 CASES = [
     (stock.dealers_above_average_stock, stock.DEALERS_ABOVE_AVERAGE_STOCK_SQL, ["cifc", "nombrec", "total_stock"]),
@@ -126,3 +127,10 @@ MAY_BE_EMPTY = {"negative_stock", "dealers_without_sales", "buyers_below_lowest_
 def test_job_matches_sql(spark, base, duck, job, sql, columns):
     df = job(spark, base)
     assert_same(df, duck, sql, columns, nonempty=job.__name__ not in MAY_BE_EMPTY)
+
+
+@pytest.mark.parametrize("job,sql,columns", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, job, sql, columns):
+    """The same comparison on the copy of the tables with nulls, repeated rows and repeated keys."""
+    folder = data_dir("odd")
+    assert_same(job(spark, folder), duck_for(folder), sql, columns, nonempty=False)

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +37,19 @@ def test_current_sales_latest_version_and_idempotent(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, snap.collect()))
 
 
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 6)), max_size=40), st.integers(0, 40))
+def test_latest_per_key_merges_in_any_split(spark, rows, cut):
+    """merge(A + B) == merge(merge(A) + B): the property incremental upkeep relies on."""
+    rows = [(k, v, f"p{k}-{v}") for k, v in rows]       # equal (key, version) rows are identical
+    df = spark.createDataFrame(rows, "k int, v int, p string")
+    first = spark.createDataFrame(rows[:cut], "k int, v int, p string")
+    rest = spark.createDataFrame(rows[cut:], "k int, v int, p string")
+    whole = sorted(map(tuple, latest_per_key(df, "k", "v").collect()))
+    stepwise = sorted(map(tuple, latest_per_key(latest_per_key(first, "k", "v").unionByName(rest), "k", "v").collect()))
+    assert whole == stepwise
+
+
 def test_latest_per_key_with_one_hot_key(spark):
     rows = [(1 if i % 3 else i, i) for i in range(300)]   # key 1 holds two thirds of the rows
     df = spark.createDataFrame(rows, "k int, ver int")
