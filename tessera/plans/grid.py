@@ -184,3 +184,29 @@ SELECT enombre, count(*) AS num_isolated FROM red_distribucion
 WHERE numred NOT IN (SELECT numred_envia FROM envia_energia) AND numred NOT IN (SELECT numred_recibe FROM envia_energia)
 GROUP BY enombre
 """
+
+
+def transfers_to_least_supplied_station(spark: SparkSession, base: str) -> DataFrame:
+    """Transfers into the networks of the station that receives the least energy.
+
+    A station's supply is the total known volume received by the networks it
+    heads; stations receiving nothing are not ranked.  Every station tied at
+    the minimum counts, and every transfer into one of its networks is
+    listed (repeated transfers each once per row).
+    """
+    nets = table(spark, base, "red_distribucion").select("numred", "enombre")
+    edges = table(spark, base, "envia_energia")
+    received = edges.where(F.col("volumen").isNotNull()).join(nets, F.col("numred_recibe") == F.col("numred"))
+    supply = received.groupBy("enombre").agg(F.sum("volumen").alias("supply"))
+    least = supply.where(F.col("supply") == supply.agg(F.min("supply")).scalar()).select("enombre")
+    targets = nets.join(least, "enombre", "left_semi").select(F.col("numred").alias("numred_recibe"))
+    return edges.join(targets, "numred_recibe", "left_semi").select("numred_envia", "numred_recibe", "volumen")
+
+
+TRANSFERS_TO_LEAST_SUPPLIED_STATION_SQL = """
+WITH s AS (SELECT n.enombre, sum(e.volumen) AS supply FROM envia_energia e JOIN red_distribucion n ON n.numred = e.numred_recibe
+           WHERE e.volumen IS NOT NULL GROUP BY n.enombre)
+SELECT e.numred_envia, e.numred_recibe, e.volumen FROM envia_energia e
+WHERE e.numred_recibe IN (SELECT numred FROM red_distribucion WHERE enombre IN (
+  SELECT enombre FROM s WHERE supply <= ALL (SELECT supply FROM s)))
+"""

@@ -619,3 +619,21 @@ LATE_RECORDED_SALES_SQL = f"""{W}
 SELECT venta_id, fecha, registrado, CAST(date_diff('day', CAST(fecha AS DATE), CAST(registrado AS DATE)) AS INTEGER) AS delay_days
 FROM cur WHERE date_diff('day', CAST(fecha AS DATE), CAST(registrado AS DATE)) >= 30
 """
+
+
+def buyers_sharing_dealers(spark: SparkSession, base: str, seed: str | None = None, include_seed: bool = False) -> DataFrame:
+    """Other buyers who bought at any dealer where ``seed`` bought.
+
+    ``seed`` defaults to the lowest buyer id among current sales.
+    """
+    cur = sales(spark, base, "dni", "cifc")
+    target = F.lit(seed) if seed is not None else cur.agg(F.min("dni")).scalar()
+    return peers_of(cur, "dni", "cifc", target, include_seed)
+
+
+BUYERS_SHARING_DEALERS_SQL = f"""{W},
+s AS (SELECT min(dni) AS dni FROM cur)
+SELECT DISTINCT dni FROM cur
+WHERE cifc IN (SELECT cifc FROM cur WHERE dni = (SELECT dni FROM s) AND cifc IS NOT NULL)
+  AND dni <> (SELECT dni FROM s)
+"""

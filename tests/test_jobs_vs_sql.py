@@ -117,6 +117,9 @@ CASES = [
     (staff.small_departments, staff.SMALL_DEPARTMENTS_SQL, ["department_id", "department_name", "num_employees"]),
     (grid.stations_heading_two_way_networks, grid.STATIONS_HEADING_TWO_WAY_NETWORKS_SQL, ["enombre"]),
     (grid.isolated_networks_per_station, grid.ISOLATED_NETWORKS_PER_STATION_SQL, ["enombre", "num_isolated"]),
+    (grid.transfers_to_least_supplied_station, grid.TRANSFERS_TO_LEAST_SUPPLIED_STATION_SQL,
+     ["numred_envia", "numred_recibe", "volumen"]),
+    (sales.buyers_sharing_dealers, sales.BUYERS_SHARING_DEALERS_SQL, ["dni"]),
 ]
 
 # Results that may legitimately be empty on a given copy of the tables.
