@@ -148,3 +148,11 @@ def test_peers_and_edge_roles(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (5, 5), (1, 9)], "a int, b int")
     roles = {r.id: r.role for r in edge_roles(nodes, edges, "id", "a", "b").collect()}
     assert roles == {1: "sends_only", 2: "both", 3: "receives_only", 4: "neither", 5: "both"}
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(values, max_size=8), st.lists(values, max_size=5))
+def test_not_in_matches_three_valued_logic(spark, probes, members):
+    got = _not_in_ids(spark, probes, members)
+    want = [i for i, x in enumerate(probes) if and3([None if x is None or v is None else x != v for v in members]) is True]
+    assert got == want
