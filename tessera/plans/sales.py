@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_day_month_year
-from tessera.functions.numbers import exact_above_mean
+from tessera.functions.numbers import exact_above_mean, with_fraction_key
 from tessera.functions.text import city_key
 from tessera.operators.aggregates import rows_at_extreme
 from tessera.operators.changes import insert
@@ -483,15 +483,17 @@ def buyers_below_lowest_dealer_mean(spark: SparkSession, base: str, year: int =
     bought both colours.
 
     The threshold is the dealer of ``year`` with the lowest mean, found by
-    ordering dealers on a 38-digit quotient and keeping its exact sum and
-    count; each buyer's mean is then compared by cross-multiplying.  One
-    aggregation per buyer also carries the two colour flags.
+    ordering dealers on an exact key of their mean (``with_fraction_key``)
+    and keeping its sum and count; each buyer's mean is then compared by
+    cross-multiplying.  One aggregation per buyer also carries the two colour
+    flags.
     """
     cur = sales(spark, base, "cifc", "dni", "fecha", "importe", "color")
     in_year = cur.where((F.year("fecha") == year) & F.col("importe").isNotNull())
     dealer = in_year.groupBy("cifc").agg(F.sum("importe").alias("s"), F.count(F.lit(1)).alias("n"))
-    quotient = F.col("s").cast("decimal(38,18)") / F.col("n").cast("decimal(20,0)")
-    lowest = dealer.agg(F.min(F.struct(quotient.alias("q"), F.col("s"), F.col("n")))).scalar()
+    cents = dealer.withColumn("cents", (F.col("s") * 100).cast("decimal(38,0)"))
+    keyed = with_fraction_key(cents, "cents", "n", "mean_key")
+    lowest = keyed.agg(F.min(F.struct("mean_key", "s", "n"))).scalar()
     colour = city_key("color")
     per = cur.groupBy("dni").agg(
         F.sum("importe").alias("_s"), F.count("importe").alias("_n"),

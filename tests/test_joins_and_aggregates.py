@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +11,7 @@ from pyspark.sql import types as T
 from tessera.operators.aggregates import children_per_parent, groups_above_average, groups_at_extreme, rows_at_extreme
 from tessera.operators.constraints import fk_violations
 from tessera.operators.joins import natural_join, pairs_sharing, theta_join, with_endpoints, with_parent
+from tessera.functions.numbers import with_fraction_key
 from tessera.sources.conform import conform
 from tessera.sources.specs import TableSpec
 
@@ -86,3 +88,13 @@ def test_conform_casts_and_reports_type_failures(spark):
     got = [(r.id, r.amount, r.code, r.reject_reason) for r in conform(raw, spec).collect()]
     assert got == [(1, Decimal("12.50"), "7", None), (None, Decimal("1.00"), "ab", "id_type"),
                    (2, None, "abc", "amount_type"), (None, None, "abcd", "id_null")]
+
+
+def test_fraction_key_orders_exactly(spark):
+    # Pairs whose quotients agree to more than 20 digits, negatives and whole numbers.
+    rows = [(1, 10**18 + 1, 10**18), (2, 10**18 + 2, 10**18 + 1), (3, -7, 2), (4, -3, 1), (5, 7, 2), (6, 0, 5),
+            (7, 10**17, 3), (8, 10**17 + 1, 3)]
+    df = spark.createDataFrame([(i, Decimal(n), d) for i, n, d in rows], "id int, num decimal(38,0), den long")
+    got = [r.id for r in with_fraction_key(df, "num", "den", "k").orderBy("k", "id").collect()]
+    want = [i for i, _, _ in sorted(rows, key=lambda r: (Fraction(r[1], r[2]), r[0]))]
+    assert got == want
