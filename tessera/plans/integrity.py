@@ -101,9 +101,11 @@ def load_dealer_tables(spark: SparkSession, base: str) -> DataFrame:
     The sales feed is first merged to current sales.  A row is quarantined
     with the first failing rule: a null key column (``key_null``), then each
     foreign key without a parent (``fk_<column>``), parents taken as read.
-    All six tables are checked in one job before any is written; then the
-    clean rows go to ``published/<table>`` and the rest to
-    ``quarantine/<table>`` in one new folder.  Returns the per-table counts.
+    Each table is marked once and staged in the run folder; all six are
+    checked together before any table is published; then the clean rows go
+    to ``published/<table>`` and the rest, with their reason, to
+    ``quarantine/<table>`` in the same new folder.  Returns the per-table
+    counts, counted back from what was written.
     """
     raw = read_tables(spark, base, DEALER_TABLES)
     raw["ventas"] = current_sales(raw["ventas"])
