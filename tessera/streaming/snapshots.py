@@ -87,25 +87,32 @@ def _keyed(df: DataFrame) -> DataFrame:
     return merge_states(df, "employee_id")
 
 
-def state_table(employees: DataFrame, out: str, compact_every: int = 1) -> VersionedTable:
-    """Employee states under ``<out>/state``, seeded with the extract."""
-    return VersionedTable(f"{out}/state", _keyed, compact_every, seed=base_state(employees, "employee_id", FIELDS))
+def state_table(employees: DataFrame, out: str, compact_every: int = 1, buckets: int = 16) -> VersionedTable:
+    """Employee states under ``<out>/state``, seeded with the extract, bucketed by employee.
+
+    Pick ``buckets`` so a bucket file is large (about 128 MB at full size)
+    yet a typical micro-batch touches only a fraction of the buckets.
+    """
+    return VersionedTable(f"{out}/state", _keyed, compact_every, seed=base_state(employees, "employee_id", FIELDS),
+                          bucket_key="employee_id", buckets=buckets)
 
 
 def counters_path(out: str, batch_id: int) -> str:
     return f"{out}/counters/batch_id={batch_id}"
 
 
-def counter_batch_handler(employees: DataFrame, departments: DataFrame, out: str, compact_every: int = 1):
+def counter_batch_handler(employees: DataFrame, departments: DataFrame, out: str, compact_every: int = 1,
+                          buckets: int = 16):
     """``foreachBatch`` handler keeping employee states and department counters.
 
     The batch's changes are merged into the employee states; the counters
     move by the net department changes of the employees the batch touched,
     starting from a recount of the extract.  Only the touched employees'
-    states are reduced (a semi-join before the merge), and the counter
-    snapshot is one row per department.
+    states are read back: the state is bucketed by employee, so only the
+    batch's buckets are scanned, and a semi-join to the batch's employees
+    runs before the merge.  The counter snapshot is one row per department.
     """
-    states = state_table(employees, out, compact_every)
+    states = state_table(employees, out, compact_every, buckets)
     base_type = base_state(employees, "employee_id", FIELDS).schema["base"].dataType
     dept = departments.select("department_id", "department_name")
     start = apply_count_deltas(dept, count_children(employees, "department_id", "num_employees"), None,
@@ -115,7 +122,8 @@ def counter_batch_handler(employees: DataFrame, departments: DataFrame, out: str
         spark = batch.sparkSession
         changes = change_state(batch, "employee_id", FIELDS, base_type=base_type)
         touched = changes.select("employee_id").distinct()
-        old = states.read(spark, batch_id - 1, restrict=lambda df: df.join(touched, "employee_id", "left_semi"))
+        old = states.read(spark, batch_id - 1, restrict=lambda df: df.join(touched, "employee_id", "left_semi"),
+                          only_buckets=states.buckets_of(touched))
         new = _keyed(changes if old is None else old.select(*changes.columns).unionByName(changes))
         moves = touched.join(_effective_department(old).withColumnRenamed("dept", "old"), "employee_id", "left") \
             if old is not None else touched.withColumn("old", F.lit(None).cast("bigint"))
@@ -134,7 +142,8 @@ def counter_batch_handler(employees: DataFrame, departments: DataFrame, out: str
 
 def maintain_department_counters(spark: SparkSession, employees: DataFrame, departments: DataFrame,
                                  source: str, out: str, checkpoint: str,
-                                 max_files_per_trigger: int = 1, available_now: bool = True, compact_every: int = 1):
+                                 max_files_per_trigger: int = 1, available_now: bool = True, compact_every: int = 1,
+                                 buckets: int = 16):
     """Start the stream that keeps department employee counters from the change feed.
 
     ``source`` receives Parquet files of the change feed (nested before and
@@ -142,7 +151,8 @@ def maintain_department_counters(spark: SparkSession, employees: DataFrame, depa
     id under ``<out>/counters``, employee states under ``<out>/state``.
     """
     stream = stream_table(spark, source, "employee_changes", max_files_per_trigger)
-    return _run(stream, counter_batch_handler(employees, departments, out, compact_every), checkpoint, available_now)
+    return _run(stream, counter_batch_handler(employees, departments, out, compact_every, buckets), checkpoint,
+                available_now)
 
 
 def latest_counters(spark: SparkSession, out: str) -> DataFrame:

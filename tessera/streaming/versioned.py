@@ -9,9 +9,15 @@ table as of batch ``n`` is the last full copy at or before ``n`` (or the
 seed) plus the deltas after it, merged with the table's ``reduce``, which
 must be associative and commutative (for example "latest version per key").
 
+With ``bucket_key`` every copy and delta is written partitioned by a hash
+bucket of that key (``key_bucket``), so a reader that needs only some keys (the
+keys of one micro-batch) names their buckets and Spark skips the other
+bucket folders entirely.
+
 Writes go to the batch's own folder with ``overwrite``: a batch replayed
 after a failure reads the same inputs and rewrites the identical folder.
-``compact_every`` must stay fixed for the life of a table folder.
+``compact_every``, ``bucket_key`` and ``buckets`` must stay fixed for the
+life of a table folder.
 """
 
 from __future__ import annotations
@@ -21,18 +27,52 @@ from functools import reduce as fold
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+BUCKET = "key_bucket"
+
+
 class VersionedTable:
     def __init__(self, root: str, reduce: Callable[[DataFrame], DataFrame], compact_every: int = 1,
-                 seed: DataFrame | None = None):
+                 seed: DataFrame | None = None, bucket_key: str | None = None, buckets: int = 64,
+                 schema: T.StructType | None = None):
         if compact_every < 1:
             raise ValueError("compact_every must be at least 1")
         self.root = root.rstrip("/")
         self.reduce = reduce
         self.compact_every = compact_every
         self.seed = seed
+        self.bucket_key = bucket_key
+        self.buckets = buckets
+        self.schema = schema if schema is not None else (seed.schema if seed is not None else None)
+        if bucket_key and self.schema is None:
+            raise ValueError("a bucketed table needs its schema (or a seed to take it from)")
+
+    def _reader(self, spark: SparkSession):
+        """Reads of written copies; bucketed ones carry the schema, so an empty
+        batch (no bucket folders at all) still reads as an empty table."""
+        if not self.bucket_key:
+            return spark.read
+        fields = [f for f in self.schema.fields if f.name != BUCKET] + [T.StructField(BUCKET, T.IntegerType())]
+        return spark.read.schema(T.StructType(fields))
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        """``df`` with its ``key_bucket`` column (a hash of ``bucket_key``)."""
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(self.bucket_key), F.lit(self.buckets)).cast("int"))
+
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """Distinct buckets of ``keys``: at most ``buckets`` small integers."""
+        return sorted(r[0] for r in self.with_bucket(keys).select(BUCKET).distinct().collect())
+
+    def _save(self, df: DataFrame, path: str) -> None:
+        if self.bucket_key:
+            # One writing task per bucket, so a bucket is one file rather than one per task.
+            bucketed = self.with_bucket(df.drop(BUCKET))
+            bucketed.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
 
     def full_path(self, batch_id: int) -> str:
         return f"{self.root}/full/batch_id={batch_id}"
@@ -52,27 +92,36 @@ class VersionedTable:
         if batch_id < 0:
             return ([self.seed] if self.seed is not None else []), False
         f = self.last_full(batch_id)
-        pieces = [spark.read.parquet(self.full_path(f))] if f >= 0 else ([self.seed] if self.seed is not None else [])
+        reader = self._reader(spark)
+        pieces = [reader.parquet(self.full_path(f))] if f >= 0 else ([self.seed] if self.seed is not None else [])
         deltas = [self.delta_path(i) for i in range(f + 1, batch_id + 1)]
-        if deltas:
-            pieces.append(spark.read.parquet(*deltas))
+        # One read per delta folder: each is the root of its own bucket folders.
+        pieces += [reader.parquet(d) for d in deltas]
         return pieces, bool(deltas)
 
-    def read(self, spark: SparkSession, batch_id: int, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+    def read(self, spark: SparkSession, batch_id: int, restrict: Callable[[DataFrame], DataFrame] | None = None,
+             only_buckets: list[int] | None = None) -> DataFrame | None:
         """The table as of ``batch_id`` (None before the first batch without a seed).
 
         ``restrict`` (for example a semi-join to a batch's keys) is applied to
         the pieces before they are merged, so only the rows it keeps are
-        shuffled.
+        shuffled.  ``only_buckets`` (with ``bucket_key``) keeps just those
+        buckets; on written copies this is a partition filter, so the other
+        bucket folders are never read.
         """
         pieces, needs_merge = self.parts(spark, batch_id)
         if not pieces:
             return None
-        cols = pieces[0].columns
-        df = fold(DataFrame.unionByName, [p.select(*cols) for p in pieces])
+        if self.bucket_key:
+            pieces = [p if BUCKET in p.columns else self.with_bucket(p) for p in pieces]
+            if only_buckets is not None:
+                pieces = [p.where(F.col(BUCKET).isin(only_buckets)) for p in pieces]
+                needs_merge = needs_merge or len(pieces) > 1
+        cols = [c for c in pieces[0].columns if c != BUCKET]
         if restrict is not None:
-            df = restrict(df)
+            pieces = [restrict(p) for p in pieces]
             needs_merge = True
+        df = fold(DataFrame.unionByName, [p.select(*cols) for p in pieces])
         return self.reduce(df) if needs_merge else df
 
     def write(self, spark: SparkSession, batch_id: int, rows: DataFrame) -> None:
@@ -80,9 +129,9 @@ class VersionedTable:
         if self.is_full(batch_id):
             prev = self.read(spark, batch_id - 1)
             merged = self.reduce(rows if prev is None else prev.select(*rows.columns).unionByName(rows))
-            merged.write.mode("overwrite").parquet(self.full_path(batch_id))
+            self._save(merged, self.full_path(batch_id))
         else:
-            self.reduce(rows).write.mode("overwrite").parquet(self.delta_path(batch_id))
+            self._save(self.reduce(rows), self.delta_path(batch_id))
 
     def last_batch_id(self, spark: SparkSession) -> int | None:
         ids = []
