@@ -1,0 +1,50 @@
+"""Versioned stream tables: full copies plus deltas, buckets, empty batches, replays."""
+
+from __future__ import annotations
+
+import contextlib
+import io
+
+from pyspark.sql import functions as F
+
+from tessera.operators.snapshots import latest_per_key
+from tessera.session import fresh_dir
+from tessera.streaming.versioned import VersionedTable
+
+
+def latest(df):
+    return latest_per_key(df, "k", "v")
+
+
+def rows(spark, data):
+    return spark.createDataFrame(data, "k long, v long, p string")
+
+
+def test_full_copies_deltas_and_empty_batches(spark):
+    schema = rows(spark, []).schema
+    for compact_every in (1, 2, 3):
+        for bucket_key in (None, "k"):
+            table = VersionedTable(fresh_dir(spark, "versioned"), latest, compact_every, bucket_key=bucket_key,
+                                   buckets=4, schema=schema)
+            batches = [[(1, 1, "a"), (2, 1, "b")], [], [(1, 2, "c"), (3, 1, "d")], [(2, 0, "old"), (4, 1, "e")]]
+            for n, batch in enumerate(batches):
+                table.write(spark, n, rows(spark, batch))
+                table.write(spark, n, rows(spark, batch))        # a replayed batch rewrites the same version
+            got = sorted(map(tuple, table.read(spark, 3).select("k", "v", "p").collect()))
+            assert got == [(1, 2, "c"), (2, 1, "b"), (3, 1, "d"), (4, 1, "e")], (compact_every, bucket_key)
+            assert sorted(map(tuple, table.read(spark, 0).select("k", "v", "p").collect())) == [(1, 1, "a"), (2, 1, "b")]
+
+
+def test_bucket_filter_reaches_the_scan(spark):
+    table = VersionedTable(fresh_dir(spark, "versioned_buckets"), latest, 1, bucket_key="k", buckets=8,
+                           schema=rows(spark, []).schema)
+    table.write(spark, 0, rows(spark, [(k, 1, f"p{k}") for k in range(40)]))
+    wanted = table.buckets_of(rows(spark, [(3, 0, ""), (7, 0, "")]).select("k"))
+    part = table.read(spark, 0, only_buckets=wanted)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        part.explain()
+    assert "PartitionFilters: [" in out.getvalue() and "key_bucket" in out.getvalue().split("PartitionFilters: [")[1]
+    keys = {r.k for r in part.collect()}
+    assert {3, 7} <= keys and len(keys) < 40
+    assert part.columns == ["k", "v", "p"] and part.where(F.col("k") == 3).count() == 1
