@@ -13,9 +13,9 @@ from tessera.session import fresh_dir
 from tessera.sources.loading import mark, publish_checked
 from tessera.sources.readers import read_tables
 from tessera.sources.sinks import write_snapshot
-from tessera.sources.specs import SPECS, STAFF_TABLES
+from tessera.sources.specs import EMPLOYEE_FIELDS, SPECS, STAFF_TABLES
 
-FIELDS = ["job_id", "salary", "department_id"]
+FIELDS = EMPLOYEE_FIELDS
 SALARY_CAP = 70000
 ADMISSION_ERROR = -20001
 
@@ -128,19 +128,15 @@ def reload_staff_tables(spark: SparkSession, base: str) -> DataFrame:
     order.  Clean rows are published together; the rest are quarantined.
     """
     raw = read_tables(spark, base, STAFF_TABLES)
-    fks = {
-        "departments": [("manager_id", "employees", "employee_id")],
-        "employees": [("job_id", "jobs", "job_id"), ("manager_id", "employees", "employee_id"),
-                      ("department_id", "departments", "department_id")],
-    }
     marked = {}
     for t in STAFF_TABLES:
         key = SPECS[t].key[0]
         df = repeated_flag(raw[t], [key], "_repeated")
         rules = [("key_null", F.col(key).isNull()), ("key_repeated", F.col("_repeated"))]
-        for col, parent, pcol in fks.get(t, []):
-            df = fk_flag(df, [col], raw[parent], [pcol], f"_fk_{col}")
-            rules.append((f"fk_{col}", F.col(f"_fk_{col}")))
+        # Declared foreign keys, in declaration order (the cycle runs through departments.manager_id).
+        for fk in SPECS[t].foreign_keys:
+            df = fk_flag(df, list(fk.columns), raw[fk.parent], list(fk.parent_columns), f"_fk_{fk.name}")
+            rules.append((f"fk_{fk.name}", F.col(f"_fk_{fk.name}")))
         marked[t] = mark(df, SPECS[t].columns, rules)
     _, summary = publish_checked(spark, marked, "staff_reload")
     return summary

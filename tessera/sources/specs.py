@@ -56,7 +56,8 @@ class TableSpec:
         return replace(self, schema=schema, required=req)
 
 
-def _schema(*cols: tuple[str, T.DataType]) -> T.StructType:
+def nullable_schema(*cols: tuple[str, T.DataType]) -> T.StructType:
+    """A schema of nullable fields: reads accept missing values; specs say which are required."""
     return T.StructType([T.StructField(n, t, True) for n, t in cols])
 
 
@@ -73,14 +74,14 @@ def dec(p: int, s: int = 0) -> T.DecimalType:
 
 MARCAS = TableSpec(
     "marcas",
-    _schema(("cifm", S), ("nombrem", S), ("ciudadm", S)),
+    nullable_schema(("cifm", S), ("nombrem", S), ("ciudadm", S)),
     key=("cifm",),
     required=("cifm",),
 )
 
 COCHES = TableSpec(
     "coches",
-    _schema(("codcoche", L), ("nombrech", S), ("modelo", S), ("cifm", S)),
+    nullable_schema(("codcoche", L), ("nombrech", S), ("modelo", S), ("cifm", S)),
     key=("codcoche",),
     required=("codcoche",),
     foreign_keys=(ForeignKey(("cifm",), "marcas", ("cifm",)),),
@@ -88,7 +89,7 @@ COCHES = TableSpec(
 
 CONCESIONARIOS = TableSpec(
     "concesionarios",
-    _schema(("cifc", S), ("nombrec", S), ("ciudadc", S)),
+    nullable_schema(("cifc", S), ("nombrec", S), ("ciudadc", S)),
     key=("cifc",),
     required=("cifc",),
 )
@@ -96,7 +97,7 @@ CONCESIONARIOS = TableSpec(
 # Declared buyer lengths: dni 9, nombre 40, apellido 40, ciudad 25 characters.
 CLIENTES = TableSpec(
     "clientes",
-    _schema(("dni", S), ("nombre", S), ("apellido", S), ("ciudad", S)),
+    nullable_schema(("dni", S), ("nombre", S), ("apellido", S), ("ciudad", S)),
     key=("dni",),
     required=("dni",),
     lengths={"dni": 9, "nombre": 40, "apellido": 40, "ciudad": 25},
@@ -104,7 +105,7 @@ CLIENTES = TableSpec(
 
 DISTRIBUCION = TableSpec(
     "distribucion",
-    _schema(("cifc", S), ("codcoche", L), ("cantidad", dec(20))),
+    nullable_schema(("cifc", S), ("codcoche", L), ("cantidad", dec(20))),
     key=("cifc", "codcoche"),
     required=("cifc", "codcoche"),
     checks=(Check("cantidad", "cantidad >= 0"),),
@@ -119,7 +120,7 @@ DISTRIBUCION = TableSpec(
 # delivered version.
 VENTAS = TableSpec(
     "ventas",
-    _schema(
+    nullable_schema(
         ("venta_id", L), ("cifc", S), ("dni", S), ("codcoche", L), ("color", S),
         ("fecha", TS), ("importe", dec(12, 2)), ("registrado", TS),
     ),
@@ -137,14 +138,14 @@ VENTAS = TableSpec(
 
 JOBS = TableSpec(
     "jobs",
-    _schema(("job_id", S), ("job_title", S), ("min_salary", dec(6)), ("max_salary", dec(6))),
+    nullable_schema(("job_id", S), ("job_title", S), ("min_salary", dec(6)), ("max_salary", dec(6))),
     key=("job_id",),
     required=("job_id",),
 )
 
 DEPARTMENTS = TableSpec(
     "departments",
-    _schema(("department_id", L), ("department_name", S), ("manager_id", L), ("building", S)),
+    nullable_schema(("department_id", L), ("department_name", S), ("manager_id", L), ("building", S)),
     key=("department_id",),
     required=("department_id",),
     foreign_keys=(ForeignKey(("manager_id",), "employees", ("employee_id",)),),
@@ -152,7 +153,7 @@ DEPARTMENTS = TableSpec(
 
 EMPLOYEES = TableSpec(
     "employees",
-    _schema(
+    nullable_schema(
         ("employee_id", L), ("first_name", S), ("last_name", S), ("email", S),
         ("phone_number", S), ("hire_date", T.DateType()), ("salary", dec(8, 2)),
         ("commission_pct", dec(2, 2)), ("job_id", S), ("manager_id", L), ("department_id", L),
@@ -172,9 +173,12 @@ EMPLOYEE_IMAGE = T.StructType([
     T.StructField("department_id", L, True),
 ])
 
+# Fields an employee change carries in its before and after images.
+EMPLOYEE_FIELDS = EMPLOYEE_IMAGE.fieldNames()
+
 EMPLOYEE_CHANGES = TableSpec(
     "employee_changes",
-    _schema(
+    nullable_schema(
         ("change_id", L), ("op", S), ("employee_id", L), ("before", EMPLOYEE_IMAGE),
         ("after", EMPLOYEE_IMAGE), ("changed_at", TS),
     ),
@@ -186,7 +190,7 @@ EMPLOYEE_CHANGES = TableSpec(
 
 RED_DISTRIBUCION = TableSpec(
     "red_distribucion",
-    _schema(("numred", L), ("enombre", S), ("longitudmaxima", dec(10, 2))),
+    nullable_schema(("numred", L), ("enombre", S), ("longitudmaxima", dec(10, 2))),
     key=("numred",),
     required=("numred",),
     checks=(Check("longitudmaxima", "longitudmaxima >= 0"),),
@@ -194,7 +198,7 @@ RED_DISTRIBUCION = TableSpec(
 
 ENVIA_ENERGIA = TableSpec(
     "envia_energia",
-    _schema(("numred_envia", L), ("numred_recibe", L), ("volumen", dec(6))),
+    nullable_schema(("numred_envia", L), ("numred_recibe", L), ("volumen", dec(6))),
     key=("numred_envia", "numred_recibe"),
     required=("numred_envia", "numred_recibe", "volumen"),
     checks=(Check("volumen", "volumen >= 0"),),

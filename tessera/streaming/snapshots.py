@@ -28,7 +28,7 @@ from tessera.operators.rules import apply_count_deltas, count_children, count_de
 from tessera.operators.snapshots import base_state, change_state, current_sales, merge_states, resolve_states
 from tessera.session import run_concurrently
 from tessera.sources.readers import stream_table
-from tessera.sources.specs import SPECS
+from tessera.sources.specs import EMPLOYEE_FIELDS, SPECS
 from tessera.streaming.versioned import VersionedTable
 
 
@@ -74,7 +74,7 @@ def latest_sales_snapshot(spark: SparkSession, out: str, compact_every: int = 1)
 
 # Department counters from the employee change feed ------------------------------
 
-FIELDS = ["job_id", "salary", "department_id"]
+FIELDS = EMPLOYEE_FIELDS
 
 
 def _effective_department(states: DataFrame) -> DataFrame:

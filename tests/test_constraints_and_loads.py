@@ -17,7 +17,7 @@ from tessera.operators.constraints import (
 )
 from tessera.sources.conform import conform
 from tessera.sources.loading import mark, publish_checked
-from tessera.sources.specs import CLIENTES, Check, ForeignKey, L, TableSpec, _schema
+from tessera.sources.specs import CLIENTES, Check, ForeignKey, L, TableSpec, nullable_schema
 
 
 def test_key_checks(spark):
@@ -49,8 +49,8 @@ def test_foreign_keys_and_cardinality(spark):
 
 
 def test_validate_counts_every_constraint(spark):
-    parent_spec = TableSpec("p", _schema(("pk", L)), key=("pk",))
-    child_spec = TableSpec("c", _schema(("id", L), ("fk", L), ("v", L)), key=("id",),
+    parent_spec = TableSpec("p", nullable_schema(("pk", L)), key=("pk",))
+    child_spec = TableSpec("c", nullable_schema(("id", L), ("fk", L), ("v", L)), key=("id",),
                            checks=(Check("v", "v >= 0"),), foreign_keys=(ForeignKey(("fk",), "p", ("pk",)),))
     frames = {
         "p": spark.createDataFrame([(1,), (1,), (2,)], parent_spec.schema),
