@@ -157,3 +157,31 @@ q AS (
 )
 SELECT t AS table_name, n AS rows_in, n - bad AS rows_published, bad AS rows_quarantined FROM q
 """
+
+
+def employees_as_of_change(spark: SparkSession, base: str, change_id: int | None = None) -> DataFrame:
+    """The live employee rows as they stood after change ``change_id``.
+
+    Only changes up to and including ``change_id`` are applied (the same
+    rules as the current snapshot); ``change_id`` defaults to the midpoint of
+    the feed's change ids.  Lets a report be rerun against an earlier state.
+    """
+    changes = table(spark, base, "employee_changes")
+    cutoff = F.lit(change_id).cast("bigint") if change_id is not None else changes.agg(
+        F.expr("(min(change_id) + max(change_id)) div 2")).scalar()
+    state = apply_change_feed(table(spark, base, "employees"), changes.where(F.col("change_id") <= cutoff),
+                              "employee_id", FIELDS)
+    return state.where("live").select("employee_id", *FIELDS, "last_change_id")
+
+
+EMPLOYEES_AS_OF_CHANGE_SQL = """
+WITH cutoff AS (SELECT (min(change_id) + max(change_id)) // 2 AS c FROM employee_changes),
+ch AS (SELECT DISTINCT change_id, op, employee_id, after.job_id AS job_id, after.salary AS salary,
+              after.department_id AS department_id FROM employee_changes WHERE change_id <= (SELECT c FROM cutoff)),
+known AS (SELECT employee_id FROM employees UNION SELECT employee_id FROM ch WHERE op = 'I'),
+last AS (SELECT * FROM ch WHERE employee_id IN (SELECT employee_id FROM known)
+         QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY change_id DESC) = 1)
+SELECT employee_id, job_id, salary, department_id, CAST(NULL AS BIGINT) AS last_change_id FROM employees
+WHERE employee_id NOT IN (SELECT employee_id FROM last)
+UNION ALL SELECT employee_id, job_id, salary, department_id, change_id FROM last WHERE op <> 'D'
+"""

@@ -120,6 +120,8 @@ CASES = [
     (grid.transfers_to_least_supplied_station, grid.TRANSFERS_TO_LEAST_SUPPLIED_STATION_SQL,
      ["numred_envia", "numred_recibe", "volumen"]),
     (sales.buyers_sharing_dealers, sales.BUYERS_SHARING_DEALERS_SQL, ["dni"]),
+    (staff_changes.employees_as_of_change, staff_changes.EMPLOYEES_AS_OF_CHANGE_SQL,
+     ["employee_id", "job_id", "salary", "department_id", "last_change_id"]),
 ]
 
 # Results that may legitimately be empty on a given copy of the tables.
