@@ -100,3 +100,31 @@ SELECT CAST(row_number() OVER (ORDER BY t.cifc) AS BIGINT) AS position, t.cifc,
        concat_ws(' / ', t.cifc, coalesce(c.nombrec, ''), coalesce(CAST(t.total AS VARCHAR), '')) AS line
 FROM t LEFT JOIN concesionarios c ON c.cifc = t.cifc
 """
+
+
+def stock_turnover(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """Per dealer and model: current sales in ``year`` against the units in stock.
+
+    A full outer join of the year's sales counts with the stock rows, both
+    keyed by (dealer, model): stocked models with no sale show 0 sold, and
+    models sold without a stock row show a null stock.  Sales with a null
+    dealer or model are not counted.
+    """
+    sold = (
+        sales(spark, base, "cifc", "codcoche", "fecha")
+        .where((F.year("fecha") == year) & F.col("cifc").isNotNull() & F.col("codcoche").isNotNull())
+        .groupBy("cifc", "codcoche").agg(F.count(F.lit(1)).alias("units_sold"))
+    )
+    stock = table(spark, base, "distribucion").select("cifc", "codcoche", "cantidad")
+    both = sold.join(stock, ["cifc", "codcoche"], "full")
+    return both.select("cifc", "codcoche", F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"), "cantidad")
+
+
+STOCK_TURNOVER_SQL = f"""
+WITH {CURRENT_SALES_SQL},
+s AS (SELECT cifc, codcoche, count(*) AS units_sold FROM cur
+      WHERE year(fecha) = 2024 AND cifc IS NOT NULL AND codcoche IS NOT NULL GROUP BY cifc, codcoche)
+SELECT coalesce(s.cifc, d.cifc) AS cifc, coalesce(s.codcoche, d.codcoche) AS codcoche,
+       coalesce(s.units_sold, 0) AS units_sold, d.cantidad
+FROM s FULL OUTER JOIN distribucion d ON d.cifc = s.cifc AND d.codcoche = s.codcoche
+"""

@@ -120,6 +120,7 @@ CASES = [
     (grid.transfers_to_least_supplied_station, grid.TRANSFERS_TO_LEAST_SUPPLIED_STATION_SQL,
      ["numred_envia", "numred_recibe", "volumen"]),
     (sales.buyers_sharing_dealers, sales.BUYERS_SHARING_DEALERS_SQL, ["dni"]),
+    (stock.stock_turnover, stock.STOCK_TURNOVER_SQL, ["cifc", "codcoche", "units_sold", "cantidad"]),
     (staff_changes.employees_as_of_change, staff_changes.EMPLOYEES_AS_OF_CHANGE_SQL,
      ["employee_id", "job_id", "salary", "department_id", "last_change_id"]),
 ]
