@@ -112,6 +112,36 @@ def cardinality(df: DataFrame, left: str, right: str) -> DataFrame:
     return out.withColumn("cardinality", kind)
 
 
+def cardinality_report(links: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
+    """``cardinality`` of several named links in one job.
+
+    The distinct (link, left, right) pairs of all links form one union (values
+    compared as text, which keeps equality as stored); two grouped counts
+    give the largest fan-out each way per link.  One row per link.
+    """
+    pairs = reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("link_name"), F.col(left).cast("string").alias("l"), F.col(right).cast("string").alias("r"))
+        for name, df, left, right in links
+    ]).where("l IS NOT NULL AND r IS NOT NULL").distinct()
+    per_left = pairs.groupBy("link_name", "l").agg(F.count(F.lit(1)).alias("_n")).groupBy("link_name").agg(
+        F.max("_n").alias("max_right_per_left"))
+    per_right = pairs.groupBy("link_name", "r").agg(F.count(F.lit(1)).alias("_n")).groupBy("link_name").agg(
+        F.max("_n").alias("max_left_per_right"))
+    names = links[0][1].sparkSession.createDataFrame([(name,) for name, *_ in links], "link_name string")
+    out = names.join(per_left, "link_name", "left").join(per_right, "link_name", "left").select(
+        "link_name",
+        F.coalesce("max_right_per_left", F.lit(0)).cast("bigint").alias("max_right_per_left"),
+        F.coalesce("max_left_per_right", F.lit(0)).cast("bigint").alias("max_left_per_right"),
+    )
+    kind = (
+        F.when((F.col("max_right_per_left") <= 1) & (F.col("max_left_per_right") <= 1), "1:1")
+        .when(F.col("max_left_per_right") <= 1, "1:N")
+        .when(F.col("max_right_per_left") <= 1, "N:1")
+        .otherwise("N:N")
+    )
+    return out.withColumn("cardinality", kind)
+
+
 def validate(frames: dict[str, DataFrame], specs: dict[str, TableSpec], tables: list[str]) -> DataFrame:
     """Count the violations of every named constraint of ``tables``.
 

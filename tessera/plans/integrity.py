@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.constraints import cardinality, fk_flag, fk_violations, null_violations, pk_violations, unique_violations, validate
+from tessera.operators.constraints import cardinality_report, fk_flag, fk_violations, null_violations, pk_violations, unique_violations, validate
 from tessera.operators.snapshots import current_sales
 from tessera.session import fresh_dir
 from tessera.sources.conform import conform
@@ -197,11 +197,7 @@ def link_cardinalities(spark: SparkSession, base: str) -> DataFrame:
         ("station_network", "red_distribucion", "enombre", "numred"),
         ("manager_report", "employees", "manager_id", "employee_id"),
     ]
-    parts = [
-        cardinality(read_table(spark, base, t), left, right).select(F.lit(name).alias("link_name"), "*")
-        for name, t, left, right in links
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return cardinality_report([(name, read_table(spark, base, t), left, right) for name, t, left, right in links])
 
 
 def _cardinality_sql(name: str, t: str, left: str, right: str) -> str:

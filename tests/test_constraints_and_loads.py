@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.constraints import (
     cardinality,
+    cardinality_report,
     check_violations,
     fk_violations,
     null_violations,
@@ -80,3 +81,14 @@ def test_publish_checked_gates_then_writes(spark):
     assert spark.read.parquet(f"{run}/published/t").columns == ["k", "v"]
     with pytest.raises(ValueError):
         publish_checked(spark, marked, "test_load_strict", fail_on_reject=True)
+
+
+def test_cardinality_report_matches_single_links(spark):
+    a = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "l string, r int")
+    b = spark.createDataFrame([(1, 10), (2, 10), (3, 11)], "x long, y long")
+    empty = spark.createDataFrame([], "p long, q long")
+    report = {r.link_name: tuple(r)[1:] for r in cardinality_report([("a", a, "l", "r"), ("b", b, "x", "y"), ("e", empty, "p", "q")]).collect()}
+    for name, df, left, right in [("a", a, "l", "r"), ("b", b, "x", "y"), ("e", empty, "p", "q")]:
+        single = cardinality(df, left, right).first()
+        assert report[name] == tuple(single)
+    assert report["b"][2] == "N:1" and report["e"] == (0, 0, "1:1")
