@@ -30,7 +30,7 @@ SENTENCE_CUT, WORD_CUT = 8, 64
 #: Tokens laid out before their sequences are chosen; the last, unfilled one is carried on.
 STRETCH = 1 << 20
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
 
@@ -38,7 +38,9 @@ _STOP[list(b".!?")] = True
 class _Words:
     """Ids of words by one tokenizer, each word tokenized once.
 
-    The tokenizer drops white space and never joins words, so a text's ids are those of its words.
+    The tokenizer drops white space and never joins words, so a text's ids are
+    those of its words.  New words are tokenized many at a time, as one text;
+    the place of each id there tells whose it is.
     """
 
     def __init__(self, path: str):
@@ -53,9 +55,16 @@ class _Words:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = list(set(words).difference(self.known))
-        for word, coded in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False), strict=True):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [self.known[w] for w in words]
+        for at in range(0, len(new), 1000):
+            some = new[at : at + 1000]
+            text = [w.decode() for w in some]
+            coded = self.tokenizer.encode(" ".join(text), add_special_tokens=False)
+            raw = np.array(coded.ids, "<u4").tobytes()
+            ends = np.cumsum([len(w) + 1 for w in text])
+            places = np.fromiter((start for start, _ in coded.offsets), np.int64, len(coded.ids))
+            cuts = (4 * np.searchsorted(places, ends)).tolist()
+            self.known.update(zip(some, [raw[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True)], strict=True))
+        return list(map(self.known.__getitem__, words))
 
 
 def best_cuts(places: np.ndarray, penalties: np.ndarray, length: int, to_end: bool) -> list[int]:
@@ -96,8 +105,9 @@ class _Packer:
         self.documents: list[tuple] = []  # id, start (negative if it began in earlier sequences), number of tokens
         self.places, self.penalties = [np.zeros(1, np.int64)], [np.zeros(1)]
 
-    def add(self, doc_id, words: list[bytes], sentence_end: np.ndarray) -> None:
-        ends = np.cumsum([len(w) for w in words], dtype=np.int64) // 4
+    def add(self, doc_id, words: list[bytes], sizes: np.ndarray, sentence_end: np.ndarray) -> None:
+        """Lay out a document: the ids of its words, how many each has, and which words end a sentence."""
+        ends = np.cumsum(sizes)
         total = int(ends[-1]) + 1 if len(words) else 1
         places = ends[sentence_end]
         fees = np.full(len(places), float(SENTENCE_CUT))
@@ -152,9 +162,10 @@ def _pack(batches, tokenizer: str, length: int):
             stops = _STOP[words.data[words.ends - 1]] if len(words.ends) else np.zeros(0, bool)
             raw, at = words.data.tobytes(), words.offsets.tolist()
             ids = coder.ids([w for a, b in zip(at[:-1], at[1:], strict=True) for w in raw[a:b].split()])
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             for i, doc_id in enumerate(rows.column("doc_id").to_pylist()):
                 a, b = words.splits[i], words.splits[i + 1]
-                packer.add(doc_id, ids[a:b], stops[a:b])
+                packer.add(doc_id, ids[a:b], sizes[a:b], stops[a:b])
                 if packer.size >= STRETCH and (pieces := packer.pieces(last=False)):
                     yield pieces
     if pieces := packer.pieces(last=True):
