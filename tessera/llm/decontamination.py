@@ -159,4 +159,4 @@ def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFram
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold at least half of a benchmark item."""
     found = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

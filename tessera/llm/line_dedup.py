@@ -43,18 +43,21 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     later = windows.join(first, ["a", "b"]).where(~F.struct(*ROW, "at").eqNullSafe(F.col("first")))
     later = later.groupBy(*ROW).agg(F.array_sort(F.collect_set("at")).alias("covered"))
 
-    whole = docs.select(*others).withColumn("text_key", F.xxhash64(text))
-    joined = whole.join(later, _same_row(whole, later), "left").select(*[whole[c] for c in others], later.covered, lines.alias("lines"))
+    # The input's columns travel as one, so their names can't clash with those used here.
+    whole = docs.select(F.struct(*others).alias("row"), F.col("doc_id"), F.xxhash64(text).alias("text_key"))
+    joined = whole.join(later, _same_row(whole, later), "left").select(
+        "row", "covered", F.split(F.col("row")["text"].cast("string"), "\n", -1).alias("lines"))
     # Windows are equally long, so the kept stretches lie between the end of one and the start of the next.
     count = F.size("covered")
     begin = lambda i: F.when(i == 0, 0).otherwise(F.get("covered", i - 1) + 3)
     end = lambda i: F.when(i == count, F.size("lines")).otherwise(F.get("covered", i))
     stretches = F.transform(F.sequence(F.lit(0), count), lambda i: F.slice("lines", begin(i) + 1, F.greatest(F.lit(0), end(i) - begin(i))))
     kept = joined.withColumn("kept", F.when(F.col("covered").isNotNull(), F.flatten(stretches)).otherwise(F.col("lines")))
+    size = lambda c: F.when(F.col(c).isNull(), 0).otherwise(F.size(c)).cast("long")
+    left = F.when(F.col("covered").isNull(), F.col("row")["text"]).otherwise(F.array_join("kept", "\n"))
     return kept.select(
-        *[F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("text") if c == "text" else F.col(c) for c in others],
-        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).cast("long").alias("n_lines"),
-        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines") - F.size("kept")).cast("long").alias("n_removed"))
+        *[left.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in others],
+        size("lines").alias("n_lines"), (size("lines") - size("kept")).alias("n_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,4 +69,7 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without their repeated lines; those of which nothing is left go."""
     cleaned = without_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
-    return cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))).select(docs.columns)
+    if "n_chars" in docs.columns:
+        kind = docs.schema["n_chars"].dataType
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
+    return cleaned.select(docs.columns)

@@ -197,8 +197,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     row without an id is linked with nothing and has a null component.  Rows
     that share an id belong to one group.
     """
-    if not 50 <= percent <= 100:
-        raise ValueError("percent must lie between 50 and 100")
+    if not 50 <= percent <= 99:
+        raise ValueError("percent must lie between 50 and 99")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = materialise(docs.mapInArrow(partial(_sets, size=words, percent=percent, with_sets=False), SET_SCHEMA), "sets")
     linked = sets.where("n_shingles > 0 and doc_id is not null")
@@ -241,7 +241,9 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies (five words, 0.8)."""
+    """Keep the document with the smallest id of each group of near copies (five words, 0.8).
+
+    Documents without words and rows without an id stay.
+    """
     kept = similar_groups(docs).where("doc_id = component_id or component_id is null").select("doc_id").distinct()
-    without_id = docs.where("doc_id is null")
-    return docs.join(kept, "doc_id", "left_semi").union(without_id)
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))

@@ -105,7 +105,7 @@ def _cut(batches, least_words: int):
                     if hi - lo >= least_words:
                         x, y = int(words.starts[lo]) - begin, int(words.ends[hi - 1]) - begin
                         pieces.append(raw[left:x])
-                        found.append((x, y, int(hi - lo), int(source[a])))
+                        found.append((x, y, int(hi - lo), int(source[a:b].min())))
                         left = y
                 pieces.append(raw[left:])
                 kept.append(b"".join(pieces).decode())
