@@ -8,8 +8,9 @@ cells that can reach the similarity are computed:
    can differ in a bounded number of n-grams only; with more blocks than that,
    similar documents agree on some whole block.  Documents are therefore
    gathered by equal blocks, each reduced to one number.
-2. Gathered documents are cut into tiles by size and hash.  Tiles whose sizes
-   exclude the similarity are never multiplied.
+2. Where few documents agree on a block, each is a row to multiply with the
+   others.  Where many do, all that hang together are cut into tiles by size
+   and hash, and tiles whose sizes exclude the similarity are never multiplied.
 3. Each remaining pair of tiles is multiplied block of columns by block of
    columns, adding up overlaps; pairs below the overlap that their sizes ask
    for are discarded, and of the others only as many links are kept as hold
@@ -34,6 +35,10 @@ from tessera.llm.words import hash_words, mix, shingles, split_words, text_slice
 
 #: Documents on each side of a tile pair, and n-grams multiplied at a time.
 TILE, COLUMNS = 512, 4096
+#: Documents with an equal block that are compared pair by pair; more are cut into tiles.
+FEW = 16
+#: An n-gram is common if one document in so many holds it.
+COMMON = 300
 
 
 def size_classes(largest: int, percent: int) -> np.ndarray:
@@ -53,30 +58,73 @@ def _blocks_of_class(bounds: np.ndarray, c: int, percent: int) -> tuple[int, int
     """
     largest = int(bounds[c + 1]) - 1
     differing = (100 - percent) * 2 * largest // (100 + percent)
-    few = 3 if percent >= 88 else 2
+    few = 3 if percent >= 88 else 1
     spare = largest // 50 + 1 if percent >= 88 else largest // 20 + 1
     return differing + 1 + spare, spare, few
 
 
-def block_signatures(values: np.ndarray, percent: int, bounds: np.ndarray) -> np.ndarray:
-    """One number for each column block of a document's sorted, distinct n-grams."""
+def _signatures_of(values: np.ndarray, blocks: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
+    """One number for each column block of sorted n-grams, and how many n-grams it holds."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values))])
+    inner = np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks if blocks > 1 else 0)
+    edges = np.concatenate([[0], np.searchsorted(values, inner), [len(values)]])
+    names = mix(np.arange(blocks, dtype=np.uint64) * np.uint64(4099) + np.uint64(salt))
+    return mix(sums[edges[1:]] - sums[edges[:-1]] + names), np.diff(edges)
+
+
+def block_signatures(values: np.ndarray, percent: int, bounds: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Numbers of which two similar documents have one in common at least.
+
+    ``values`` are a document's sorted, distinct n-grams.  Leaving the
+    ``common`` ones out can't make two sets differ in more, so blocks are taken
+    without them.  Blocks that hold few n-grams are left out as well, unless
+    there are too many of them to be sure of another equal one; then the blocks
+    of the whole set are added.
+    """
     if not len(values):
         return values
     own = int(np.searchsorted(bounds, len(values), "right")) - 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values))])
+    rare = np.setdiff1d(values, common, assume_unique=True) if len(common) else values
     out = []
     for c in (own, own + 1):
         blocks, spare, few = _blocks_of_class(bounds, c, percent)
-        edges = np.searchsorted(values, np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks if blocks > 1 else 0))
-        edges = np.concatenate([[0], edges, [len(values)]])
-        counts = np.diff(edges)
-        signature = mix((sums[edges[1:]] - sums[edges[:-1]]) + mix(np.arange(blocks, dtype=np.uint64) * np.uint64(4099) + np.uint64(c)))
-        weak = counts < few
-        out.append(signature[~weak] if weak.sum() <= spare else signature)
+        for whole, kept in enumerate((rare, values)):
+            signatures, counts = _signatures_of(kept, blocks, 2 * c + whole)
+            weak = counts < few
+            sure = weak.sum() <= spare
+            out.append(signatures if whole and not sure else signatures[~weak])
+            if sure:
+                break
     return np.concatenate(out)
 
 
-def _sets(batches, size: int, percent: int, with_sets: bool):
+def _frequent(batches, size: int):
+    """N-grams that several of a task's neighbouring documents hold, with their number."""
+    for batch in batches:
+        for _, texts in text_slices(batch, "text"):
+            words = split_words(texts)
+            values, splits = shingles(hash_words(words, fold_case=True), words.splits, size, whole_if_short=True)
+            row = np.repeat(np.arange(len(texts)), np.diff(splits))
+            order = np.lexsort((row, values))
+            values, row = values[order], row[order]
+            first = np.concatenate([[True], (values[1:] != values[:-1]) | (row[1:] != row[:-1])]) if len(values) else np.zeros(0, bool)
+            found, counts = np.unique(values[first], return_counts=True)
+            kept = counts > 1
+            yield pa.RecordBatch.from_arrays([pa.array(found[kept].view(np.int64)), pa.array(counts[kept])], names=["ngram", "n"])
+
+
+def common_ngrams(docs: DataFrame, size: int) -> np.ndarray:
+    """N-grams that about one document in COMMON or more holds.
+
+    Which ones these are only decides how well candidates are told apart, never
+    the result.  There are at most COMMON times as many as an average document has.
+    """
+    counts = docs.mapInArrow(partial(_frequent, size=size), "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") * COMMON >= docs.count()).where("n > 16").select("ngram").toPandas()
+    return np.sort(found.ngram.to_numpy(np.int64).view(np.uint64))
+
+
+def _sets(batches, size: int, percent: int, with_sets: bool, common: np.ndarray | None = None):
     """A row per document: id, set size, two digests of the set, and its n-grams or its block signatures."""
     bounds = size_classes(1 << 32, percent)
     for batch in batches:
@@ -84,7 +132,7 @@ def _sets(batches, size: int, percent: int, with_sets: bool):
             words = split_words(texts)
             values, splits = shingles(hash_words(words, fold_case=True), words.splits, size, whole_if_short=True)
             sets = [np.unique(values[i:j]) for i, j in zip(splits[:-1], splits[1:], strict=True)]
-            kept = sets if with_sets else [block_signatures(s, percent, bounds) for s in sets]
+            kept = sets if with_sets else [block_signatures(s, percent, bounds, common) for s in sets]
             flat = np.concatenate(kept).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 rows.column("doc_id"),
@@ -200,29 +248,38 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     if not 50 <= percent <= 99:
         raise ValueError("percent must lie between 50 and 99")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = materialise(docs.mapInArrow(partial(_sets, size=words, percent=percent, with_sets=False), SET_SCHEMA), "sets")
+    sets = materialise(docs.mapInArrow(partial(_sets, size=words, percent=percent, with_sets=False, common=common_ngrams(docs, words)), SET_SCHEMA), "sets")
     linked = sets.where("n_shingles > 0 and doc_id is not null")
     distinct = linked.groupBy(*SAME_SET).agg(F.min("doc_id").alias("first_id"))
 
     blocks = linked.select("doc_id", F.explode("items").alias("block")).repartition("block")
-    leaders = blocks.groupBy("block").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    near = blocks.join(leaders.select("block", "leader").hint("shuffle_hash"), "block").select(
-        F.col("doc_id").alias("a"), F.col("leader").alias("b")).where("a <> b").distinct()
-    clusters = components(near)
+    uses = blocks.groupBy("block").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.count("*").alias("uses"))
+    shared = materialise(blocks.join(uses.where("leader < last").drop("last").hint("shuffle_hash"), "block"), "shared")
+    firsts = materialise(linked.drop("items").join(distinct, SAME_SET).where("doc_id = first_id").select("doc_id", *SAME_SET).distinct(), "firsts")
 
-    firsts = linked.drop("items").join(distinct, SAME_SET).where("doc_id = first_id").select("doc_id", *SAME_SET).distinct()
-    members = firsts.join(clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
+    dense = components(shared.where(F.col("uses") > FEW).select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
+    members = firsts.join(dense.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
     several = members.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialise(members.join(several, "cluster").drop("n"), "members")
-    pairs = _tile_pairs(members, percent)
-    texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    members = materialise(members.join(several, "cluster"), "members")
+    tiles = _tile_pairs(members.drop("n"), percent).join(several, "cluster").select(
+        "doc_id", *SAME_SET, "cluster", "tiles", "side", (F.col("n") > TILE // 8).alias("large"))
+
+    rare = shared.where(F.col("uses") <= FEW).select("doc_id", "block").join(firsts, "doc_id")
+    other = rare.select("block", *[F.col(c).alias(f"other_{c}") for c in ["doc_id", *SAME_SET]])
+    partners = rare.join(other, "block").where("doc_id < other_doc_id").where(
+        F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent).drop("block").distinct()
+    partners = materialise(partners, "partners")
+    star = lambda side, columns: [*columns, F.col("doc_id").alias("cluster"), F.lit("partners").alias("tiles"), F.lit(side).alias("side"), F.lit(False).alias("large")]
+    stars = partners.select(*star(0, ["doc_id", *SAME_SET])).distinct().union(
+        partners.select(*star(1, [F.col(f"other_{c}").alias(c) for c in ["doc_id", *SAME_SET]])))
+
+    pairs = materialise(tiles.union(stars), "pairs")
+    texts = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
     rows = texts.mapInArrow(partial(_sets, size=words, percent=percent, with_sets=True), SET_SCHEMA)
     # Small clusters are multiplied one after another within a task's group, large ones have a group for each tile pair.
-    bundles = max(1, -(-members.count() // TILE))
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("n"))
-    pairs = pairs.join(sizes, "cluster").withColumn(
-        "bundle", F.when(F.col("n") <= TILE // 8, F.pmod(F.xxhash64("cluster"), F.lit(bundles)).cast("string"))
-        .otherwise(F.concat_ws("/", "cluster", "tiles"))).drop("n")
+    bundles = max(1, -(-pairs.count() // TILE))
+    pairs = pairs.withColumn("bundle", F.when(F.col("large"), F.concat_ws("/", "cluster", "tiles")).otherwise(
+        F.pmod(F.xxhash64("cluster"), F.lit(bundles)).cast("string"))).drop("large")
 
     def links_of(group: pd.DataFrame) -> pd.DataFrame:
         return _links_of_tiles(group, percent)
