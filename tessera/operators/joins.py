@@ -4,8 +4,8 @@ Equi-joins are left to Spark's planner with adaptive execution: a side is
 broadcast only when its measured size is under the broadcast threshold,
 otherwise the join shuffles (and splits skewed partitions).  The helpers
 here cover self-joins, parent lookups, edges joined to both endpoints,
-natural joins and non-equi joins.  Only a non-equi join has no shuffle
-strategy; its smaller side is broadcast after its size has been checked.
+natural joins and non-equi joins.  For a non-equi join too, Spark chooses
+from its own estimate of the sides' bytes what to broadcast.
 """
 
 from __future__ import annotations
@@ -13,19 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast into a nested-loop join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a
-    large input.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def pairs_sharing(df: DataFrame, by: str, id_col: str, cols: list[str] | None = None) -> DataFrame:
     """Ordered pairs of different rows with equal non-null ``by``, both orientations.
@@ -63,10 +50,10 @@ def natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, shared, "inner")
 
 
-def theta_join(left: DataFrame, right: DataFrame, cond: Column, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def theta_join(left: DataFrame, right: DataFrame, cond: Column) -> DataFrame:
     """Join on a condition with no equality.
 
-    Spark can only run this as a nested loop; the right side is broadcast when
-    its checked size allows, otherwise Spark falls back to a cartesian plan.
+    Spark broadcasts a side that it estimates to be small, and otherwise pairs
+    partitions with each other.
     """
-    return left.join(broadcast_if_small(right, max_broadcast_rows), cond, "inner")
+    return left.join(right, cond, "inner")

@@ -88,7 +88,7 @@ def not_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFra
     s = set_summary(other, other_col)
     x = F.col(col)
     keep = (s["n"] == 0) | ((s["n_values"] == s["n"]) & x.isNotNull())
-    members = other.select(F.col(other_col).alias("_member")).where(F.col("_member").isNotNull())
+    members = other.select(F.col(other_col).alias("_member")).where(F.col("_member").isNotNull()).distinct()
     return df.where(keep).join(members, x == F.col("_member"), "left_anti")
 
 
@@ -119,7 +119,7 @@ def having_only(df: DataFrame, key: str | list[str], pred: Column) -> DataFrame:
 def having_none(population: DataFrame, df: DataFrame, on: str | list[str], pred: Column) -> DataFrame:
     """Rows of ``population`` with no row of ``df`` (same key) where ``pred`` is true."""
     keys = [on] if isinstance(on, str) else list(on)
-    matches = df.where(pred).select(*keys)
+    matches = df.where(pred).select(*keys).distinct()
     return population.join(matches, keys, "left_anti")
 
 

@@ -90,8 +90,7 @@ ON a.ciudadm = b.ciudadm AND a.cifm <> b.cifm
 def makes_and_dealers_apart(spark: SparkSession, base: str) -> DataFrame:
     """Every (make, dealer) pair whose cities are both known and differ.
 
-    A non-equi join: the make side (a small lookup table) is broadcast
-    after its size is checked; cities compare trimmed and lower-cased.
+    A non-equi join; cities compare trimmed and lower-cased.
     """
     makes = table(spark, base, "marcas").select("cifm", city_key("ciudadm").alias("_cm")).where("_cm IS NOT NULL")
     dealers = table(spark, base, "concesionarios").select("cifc", city_key("ciudadc").alias("_cc")).where("_cc IS NOT NULL")

@@ -133,7 +133,7 @@ def models_sold_in_city(spark: SparkSession, base: str, city: str | None = None)
     dealers = table(spark, base, "concesionarios")
     target = F.lit(city).cast("string") if city is not None else dealers.agg(F.min(city_key("ciudadc"))).scalar()
     local = dealers.where(city_key("ciudadc") == city_key(target)).select("cifc")
-    sold = sales(spark, base, "cifc", "codcoche").join(local, "cifc", "left_semi").select("codcoche")
+    sold = sales(spark, base, "cifc", "codcoche").join(local, "cifc", "left_semi").select("codcoche").distinct()
     cars = table(spark, base, "coches")
     return cars.join(sold, "codcoche", "left_semi").select("codcoche", "nombrech", "modelo")
 
@@ -148,7 +148,7 @@ SELECT codcoche, nombrech, modelo FROM coches WHERE codcoche IN (
 
 def buyers_with_sale_above(spark: SparkSession, base: str, price: int = 40000) -> DataFrame:
     """Buyers with at least one current sale priced strictly above ``price``."""
-    dear = sales(spark, base, "dni", "importe").where(F.col("importe") > price).select("dni")
+    dear = sales(spark, base, "dni", "importe").where(F.col("importe") > price).select("dni").distinct()
     return table(spark, base, "clientes").join(dear, "dni", "left_semi").select("dni", "nombre", "apellido")
 
 
@@ -160,7 +160,7 @@ WHERE EXISTS (SELECT 1 FROM cur WHERE cur.dni = b.dni AND cur.importe > 40000)
 
 def dealers_without_sales(spark: SparkSession, base: str) -> DataFrame:
     """Dealers with no current sale at all (``NOT EXISTS`` as an anti-join)."""
-    sold = sales(spark, base, "cifc").select("cifc")
+    sold = sales(spark, base, "cifc").select("cifc").distinct()
     return table(spark, base, "concesionarios").join(sold, "cifc", "left_anti").select("cifc", "nombrec")
 
 

@@ -10,7 +10,7 @@ from tessera.functions.numbers import round_half_up
 from tessera.functions.text import concat_keeping_literals
 from tessera.operators.aggregates import children_per_parent, groups_at_extreme
 from tessera.operators.changes import add_column, delete, update
-from tessera.operators.joins import broadcast_if_small, natural_join, with_parent
+from tessera.operators.joins import natural_join, with_parent
 from tessera.operators.quantifiers import compare_all, compare_any, not_in
 from tessera.operators.ranking import rank_at_most
 from tessera.plans.common import table
@@ -121,12 +121,11 @@ FROM employees e JOIN employees m ON m.employee_id = e.manager_id WHERE e.salary
 def jobs_by_building(spark: SparkSession, base: str) -> DataFrame:
     """Every job paired with every building that houses a department.
 
-    A cartesian product by definition.  The job catalogue is the naturally
-    small side and is broadcast after its size is checked; the distinct
-    buildings stay distributed, so the product is built where they lie.
+    A cartesian product by definition; Spark broadcasts the job catalogue when
+    its files are small.
     """
     buildings = table(spark, base, "departments").select("building").where(F.col("building").isNotNull()).distinct()
-    jobs = broadcast_if_small(table(spark, base, "jobs").select("job_id"))
+    jobs = table(spark, base, "jobs").select("job_id")
     return jobs.crossJoin(buildings).select("job_id", "building")
 
 

@@ -18,9 +18,17 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str, spec: TableSpec | None = None) -> DataFrame:
-    """Read table ``name`` under folder ``base`` with its declared schema."""
+    """Read table ``name`` under folder ``base`` with its declared schema.
+
+    A file that lacks a declared column is refused; Spark alone would fill the
+    column with nulls.
+    """
     spec = spec or SPECS[name]
-    return spark.read.schema(spec.schema).parquet(table_path(base, name))
+    path = table_path(base, name)
+    missing = set(spec.schema.names).difference(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the declared columns {sorted(missing)}")
+    return spark.read.schema(spec.schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, base: str, names) -> dict[str, DataFrame]:
