@@ -9,7 +9,8 @@ cells that can reach the similarity are computed:
    similar documents agree on some whole block.  Documents are therefore
    gathered by equal blocks, each reduced to one number.
 2. Where few documents agree on a block, each is a row to multiply with the
-   others.  Where many do, all that hang together are cut into tiles by size
+   others, unless the parities of their n-gram counts in groups of columns
+   already differ in more places than similar sets can.  Where many do, all that hang together are cut into tiles by size
    and hash, and tiles whose sizes exclude the similarity are never multiplied.
 3. Each remaining pair of tiles is multiplied block of columns by block of
    columns, adding up overlaps; pairs below the overlap that their sizes ask
@@ -26,11 +27,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import components
-from tessera.llm.store import materialise
+from tessera.llm.store import materialise, short_lived
 from tessera.llm.words import hash_words, mix, shingles, split_words, text_slices
 
 #: Documents on each side of a tile pair, and n-grams multiplied at a time.
@@ -39,13 +40,19 @@ TILE, COLUMNS = 512, 4096
 FEW = 16
 #: An n-gram is common if one document in so many holds it.
 COMMON = 300
+#: Column groups whose parities are kept for a document, at least; a power of two from 64 on.
+GROUPS = 512
 
 
 def size_classes(largest: int, percent: int) -> np.ndarray:
-    """Lower bounds of the size classes: similar sets lie in one class or in two neighbouring ones."""
+    """Lower bounds of the size classes: similar sets lie in one class or in two neighbouring ones.
+
+    A class spans twice the ratio that similar sets can have (on a log scale),
+    so that about half of all sets have every possible partner in their own class.
+    """
     bounds = [1]
     while bounds[-1] <= largest:
-        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100 // percent)))
+        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100**2 // percent**2)))
     return np.array(bounds)
 
 
@@ -86,7 +93,7 @@ def block_signatures(values: np.ndarray, percent: int, bounds: np.ndarray, commo
     own = int(np.searchsorted(bounds, len(values), "right")) - 1
     rare = np.setdiff1d(values, common, assume_unique=True) if len(common) else values
     out = []
-    for c in (own, own + 1):
+    for c in range(own, int(np.searchsorted(bounds, len(values) * 100 // percent, "right"))):
         blocks, spare, few = _blocks_of_class(bounds, c, percent)
         for whole, kept in enumerate((rare, values)):
             signatures, counts = _signatures_of(kept, blocks, 2 * c + whole)
@@ -98,6 +105,18 @@ def block_signatures(values: np.ndarray, percent: int, bounds: np.ndarray, commo
     return np.concatenate(out)
 
 
+def parities(values: np.ndarray) -> np.ndarray:
+    """Whether each group of columns holds an odd number of the n-grams, as bits of 64-bit numbers.
+
+    Two sets differ in at least as many n-grams as these bits differ.  There
+    are at least as many groups as n-grams, and a power of two, so that the
+    two halves of a longer sketch combine (by exclusive or) to a shorter one.
+    """
+    groups = max(GROUPS, 1 << (len(values) - 1).bit_length())
+    odd = np.bincount((values & np.uint64(groups - 1)).astype(np.int64), minlength=groups) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _frequent(batches, size: int):
     """N-grams that several of a task's neighbouring documents hold, with their number."""
     for batch in batches:
@@ -125,7 +144,8 @@ def common_ngrams(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _sets(batches, size: int, percent: int, with_sets: bool, common: np.ndarray | None = None):
-    """A row per document: id, set size, two digests of the set, and its n-grams or its block signatures."""
+    """A row per document: id, set size, two digests of the set, and its n-grams (``with_sets``)
+    or its block signatures and parities."""
     bounds = size_classes(1 << 32, percent)
     for batch in batches:
         for rows, texts in text_slices(batch, "text"):
@@ -134,19 +154,34 @@ def _sets(batches, size: int, percent: int, with_sets: bool, common: np.ndarray
             sets = [np.unique(values[i:j]) for i, j in zip(splits[:-1], splits[1:], strict=True)]
             kept = sets if with_sets else [block_signatures(s, percent, bounds, common) for s in sets]
             flat = np.concatenate(kept).view(np.int64)
-            yield pa.RecordBatch.from_arrays([
+            columns = [
                 rows.column("doc_id"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                 pa.array(np.array([mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                 pa.ListArray.from_arrays(np.cumsum([0, *map(len, kept)]).astype(np.int32), pa.array(flat)),
-            ], names=["doc_id", "n_shingles", "digest", "digest2", "items"])
+            ]
+            names = ["doc_id", "n_shingles", "digest", "digest2", "items"]
+            if not with_sets:
+                bits = [parities(s) for s in sets]
+                columns.append(pa.ListArray.from_arrays(np.cumsum([0, *map(len, bits)]).astype(np.int32), pa.array(np.concatenate(bits))))
+                names.append("parities")
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
 SET_SCHEMA = "doc_id long, n_shingles long, digest long, digest2 long, items array<long>"
 SAME_SET = ["n_shingles", "digest", "digest2"]
 
 
+def _can_be_similar(percent: int) -> Column:
+    """Whether the parities of two sets differ in no more places than sets of these sizes may differ in n-grams."""
+    width = F.least(F.size("parities"), F.size("other_parities"))
+    xor = lambda a, b: a.bitwiseXOR(b)
+    cut = lambda c: F.when(F.size(c) > width, F.zip_with(F.slice(c, 1, width), F.slice(c, width + 1, width), xor)).otherwise(F.col(c))
+    differing = F.aggregate(F.zip_with(cut("parities"), cut("other_parities"), xor), F.lit(0), lambda n, x: n + F.bit_count(x))
+    return differing * (100 + percent) <= (F.col("n_shingles") + F.col("other_n_shingles")) * (100 - percent)
+
+
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Overlap counts of two lists of sets, multiplied in blocks of columns."""
     _, column, uses = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)
@@ -248,14 +283,17 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     if not 50 <= percent <= 99:
         raise ValueError("percent must lie between 50 and 99")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = materialise(docs.mapInArrow(partial(_sets, size=words, percent=percent, with_sets=False, common=common_ngrams(docs, words)), SET_SCHEMA), "sets")
+    signed = docs.mapInArrow(
+        partial(_sets, size=words, percent=percent, with_sets=False, common=common_ngrams(docs, words)), f"{SET_SCHEMA}, parities array<long>")
+    with short_lived(signed, "signatures") as signed:
+        sets = materialise(signed.drop("items"), "sets")
+        blocks = signed.where("n_shingles > 0 and doc_id is not null").select("doc_id", F.explode("items").alias("block")).repartition("block")
+        uses = blocks.groupBy("block").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.count("*").alias("uses"))
+        shared = materialise(blocks.join(uses.where("leader < last").drop("last").hint("shuffle_hash"), "block"), "shared")
     linked = sets.where("n_shingles > 0 and doc_id is not null")
     distinct = linked.groupBy(*SAME_SET).agg(F.min("doc_id").alias("first_id"))
-
-    blocks = linked.select("doc_id", F.explode("items").alias("block")).repartition("block")
-    uses = blocks.groupBy("block").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.count("*").alias("uses"))
-    shared = materialise(blocks.join(uses.where("leader < last").drop("last").hint("shuffle_hash"), "block"), "shared")
-    firsts = materialise(linked.drop("items").join(distinct, SAME_SET).where("doc_id = first_id").select("doc_id", *SAME_SET).distinct(), "firsts")
+    sketched = materialise(linked.join(distinct, SAME_SET).where("doc_id = first_id").select("doc_id", *SAME_SET, "parities").distinct(), "firsts")
+    firsts = sketched.drop("parities")
 
     dense = components(shared.where(F.col("uses") > FEW).select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
     members = firsts.join(dense.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
@@ -264,10 +302,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     tiles = _tile_pairs(members.drop("n"), percent).join(several, "cluster").select(
         "doc_id", *SAME_SET, "cluster", "tiles", "side", (F.col("n") > TILE // 8).alias("large"))
 
-    rare = shared.where(F.col("uses") <= FEW).select("doc_id", "block").join(firsts, "doc_id")
-    other = rare.select("block", *[F.col(c).alias(f"other_{c}") for c in ["doc_id", *SAME_SET]])
-    partners = rare.join(other, "block").where("doc_id < other_doc_id").where(
-        F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent).drop("block").distinct()
+    rare = shared.where(F.col("uses") <= FEW).select("doc_id", "block").join(firsts.select("doc_id", "n_shingles"), "doc_id")
+    renamed = lambda df: df.select([F.col(c).alias(c if c == "block" else f"other_{c}") for c in df.columns])
+    met = rare.join(renamed(rare), "block").where("doc_id < other_doc_id").where(
+        F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent)
+    partners = met.select("doc_id", "other_doc_id").distinct().join(sketched, "doc_id").join(renamed(sketched), "other_doc_id").where(
+        _can_be_similar(percent)).drop("parities", "other_parities")
     partners = materialise(partners, "partners")
     star = lambda side, columns: [*columns, F.col("doc_id").alias("cluster"), F.lit("partners").alias("tiles"), F.lit(side).alias("side"), F.lit(False).alias("large")]
     stars = partners.select(*star(0, ["doc_id", *SAME_SET])).distinct().union(
@@ -285,9 +325,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         return _links_of_tiles(group, percent)
 
     links = pairs.join(rows, ["doc_id", *SAME_SET]).groupBy("bundle").applyInPandas(links_of, "a long, b long")
-    same = linked.drop("items").join(distinct, SAME_SET).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).where("a <> b")
+    same = linked.join(distinct, SAME_SET).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).where("a <> b")
     groups = components(links.union(same))
-    return sets.drop("items", "digest", "digest2").join(
+    return sets.select("doc_id", "n_shingles").join(
         groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
