@@ -9,6 +9,9 @@ tables update a row once however often they match.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,16 +20,22 @@ from tessera.sources.specs import TableSpec
 
 
 def insert(target: DataFrame, rows: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Append ``rows`` whose key is not already in ``target``.
+    """Append ``rows`` whose key is complete, unique among them and not yet in ``target``.
 
     Returns ``(next_snapshot, rejected)``: existing rows are never changed;
-    rows whose key is present are rejected.
+    rejected rows carry the first rule they break as ``reject_reason``:
+    ``key_null``, ``key_repeated`` (every row of the key) or ``key_present``.
+    One aggregation over both sides' keys finds them.
     """
-    rows = rows.select(*target.columns)
-    existing = target.select(*key)
-    accepted = rows.join(existing, key, "left_anti")
-    rejected = rows.join(existing, key, "left_semi")
-    return target.unionByName(accepted), rejected
+    columns = target.columns
+    keys = target.select(*key, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+        rows.select(*key, F.lit(0).alias("_old"), F.lit(1).alias("_new")))
+    taken = keys.groupBy(*key).agg(F.max("_old").alias("_old"), F.sum("_new").alias("_new")).where("_new > 1 OR (_old = 1 AND _new = 1)")
+    missing = reduce(or_, [F.col(k).isNull() for k in key])
+    judged = rows.select(*columns).join(taken, key, "left").withColumn(
+        "reject_reason", F.when(missing, "key_null").when(F.col("_new") > 1, "key_repeated").when(F.col("_old") == 1, "key_present"))
+    accepted = judged.where("reject_reason IS NULL").select(*columns)
+    return target.unionByName(accepted), judged.where("reject_reason IS NOT NULL").select(*columns, "reject_reason")
 
 
 def update(df: DataFrame, sets: dict[str, Column], where: Column) -> DataFrame:

@@ -64,17 +64,18 @@ def skip_take_with_ties(df: DataFrame, value: str, tiebreak: str, skip: int, tak
     Rows are ordered by ``value`` (then ``tiebreak`` ascending, used only to
     choose which rows are skipped).  The first ``skip`` rows are dropped; of
     the rest, every row whose rank is at most ``skip + take`` stays, so ties
-    of the last taken row are kept.
+    of the last taken row are kept.  Both columns may be of any type that
+    sorts; rows without a value are not ranked.
     """
-    v = F.col(value)
+    v, t = F.col(value), F.col(tiebreak)
     kept = rank_at_most(df, value, skip + take, descending, rank=None)
     if skip <= 0:
         return kept
-    # Order key as a struct that sorts ascending in the row order.
-    sort_key = F.struct((-v if descending else v).alias("v"), F.col(tiebreak).alias("t"))
-    first = df.where(v.isNotNull()).orderBy((v.desc() if descending else v.asc()), F.col(tiebreak).asc()).limit(skip)
-    last_skipped = first.agg(F.max(sort_key)).scalar()
-    return kept.where(sort_key > last_skipped)
+    skipped = df.where(v.isNotNull()).orderBy(v.desc() if descending else v.asc(), t.asc()).limit(skip)
+    last = skipped.orderBy(v.asc() if descending else v.desc(), t.desc()).limit(1).select(F.struct(v.alias("v"), t.alias("t"))).scalar()
+    worse = v < last["v"] if descending else v > last["v"]
+    later = (t > last["t"]) | (last["t"].isNull() & t.isNotNull())
+    return kept.where(worse | ((v == last["v"]) & later))
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

@@ -11,6 +11,7 @@ from tessera.operators.joins import with_endpoints
 from tessera.operators.quantifiers import edge_roles
 from tessera.operators.ranking import number_rows
 from tessera.plans.common import table
+from tessera.session import fresh_dir
 from tessera.sources.loading import mark, publish_checked
 from tessera.sources.readers import read_tables
 from tessera.sources.specs import GRID_TABLES, SPECS
@@ -110,13 +111,14 @@ WHERE station_number > 5000
 """
 
 
-def load_grid_tables(spark: SparkSession, base: str) -> DataFrame:
+def load_grid_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Load networks and transfers with their keys, not-null and sign checks.
 
     Networks: null id, repeated id, negative length.  Transfers: a null end,
     a repeated (sender, receiver) pair (every row of it), null volume,
     negative volume, then each end naming no network as read.  Self loops
-    are allowed.  Published and quarantined rows are written together.
+    are allowed.  Published and quarantined rows are written together, to the
+    folder ``out`` (a new one by default).
     """
     raw = read_tables(spark, base, GRID_TABLES)
     nets = repeated_flag(raw["red_distribucion"], ["numred"], "_repeated")
@@ -138,8 +140,7 @@ def load_grid_tables(spark: SparkSession, base: str) -> DataFrame:
         ("fk_numred_envia", F.col("_fk_numred_envia")),
         ("fk_numred_recibe", F.col("_fk_numred_recibe")),
     ])
-    _, summary = publish_checked(spark, marked, "grid_load")
-    return summary
+    return publish_checked(spark, marked, out or fresh_dir(spark, "grid_load"))
 
 
 LOAD_GRID_TABLES_SQL = """

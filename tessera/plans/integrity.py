@@ -95,17 +95,15 @@ def _key_null(cols: list[str]):
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
-def load_dealer_tables(spark: SparkSession, base: str) -> DataFrame:
+def load_dealer_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Load the six dealer tables, quarantine rows breaking declared keys, publish the rest.
 
     The sales feed is first merged to current sales.  A row is quarantined
     with the first failing rule: a null key column (``key_null``), then each
     foreign key without a parent (``fk_<column>``), parents taken as read.
-    Each table is marked once and staged in the run folder; all six are
-    checked together before any table is published; then the clean rows go
-    to ``published/<table>`` and the rest, with their reason, to
-    ``quarantine/<table>`` in the same new folder.  Returns the per-table
-    counts, counted back from what was written.
+    Each table is marked and written once, clean and rejected rows apart, to
+    the folder ``out`` (a new one by default); the per-table counts are
+    written last, complete the set and are returned.
     """
     raw = read_tables(spark, base, DEALER_TABLES)
     raw["ventas"] = current_sales(raw["ventas"])
@@ -126,8 +124,7 @@ def load_dealer_tables(spark: SparkSession, base: str) -> DataFrame:
             df = fk_flag(df, [col], raw[parent], [pcol], f"_fk_{col}")
             rules.append((f"fk_{col}", F.col(f"_fk_{col}")))
         marked[t] = mark(df, SPECS[t].columns, rules)
-    _, summary = publish_checked(spark, marked, "dealer_load")
-    return summary
+    return publish_checked(spark, marked, out or fresh_dir(spark, "dealer_load"))
 
 
 LOAD_DEALER_TABLES_SQL = """

@@ -10,7 +10,7 @@ from tessera.operators.rules import Lookup, Rule, admit, apply_count_deltas, cou
 from tessera.operators.snapshots import apply_change_feed
 from tessera.plans.common import table
 from tessera.session import fresh_dir
-from tessera.sources.loading import mark, publish_checked
+from tessera.sources.loading import mark, publish_checked, stage
 from tessera.sources.readers import read_tables
 from tessera.sources.sinks import write_snapshot
 from tessera.sources.specs import EMPLOYEE_FIELDS, SPECS, STAFF_TABLES
@@ -30,11 +30,17 @@ def current_employees(spark: SparkSession, base: str) -> DataFrame:
 
     Repeated change rows collapse in the aggregation; the highest change id
     per employee decides; deletes remove; changes to unknown employees are
-    ignored.  Returns the written snapshot: ``employee_id, job_id, salary,
-    department_id, last_change_id``.
+    ignored.  The written snapshot has every column of the extract, null for
+    employees hired since where the feed does not carry it.  Returns
+    ``employee_id, job_id, salary, department_id, last_change_id`` of it.
     """
-    state = employee_state(spark, base).where("live")
-    return write_snapshot(state.select("employee_id", *FIELDS, "last_change_id"), "employees_current")
+    extract = table(spark, base, "employees")
+    others = [c for c in extract.columns if c not in ("employee_id", *FIELDS)]
+    kept = extract.groupBy("employee_id").agg(F.max(F.struct(*others)).alias("kept"))
+    live = employee_state(spark, base).where("live").join(kept, "employee_id", "left")
+    whole = live.select("employee_id", *FIELDS, *[F.col("kept")[c].alias(c) for c in others], "last_change_id")
+    return write_snapshot(whole.select(*extract.columns, "last_change_id"), "employees_current").select(
+        "employee_id", *FIELDS, "last_change_id")
 
 
 # Final employee state in SQL, as WITH-clause entries ending in ``final``.
@@ -59,7 +65,8 @@ def department_counters(spark: SparkSession, base: str) -> DataFrame:
     changed employee is -1 for its extract department and +1 for its final
     one (an insert has no old side, a delete no new side).  Deltas commute,
     so the result equals a recount of the final state in any change order.
-    The departments snapshot with the counter column is written and returned.
+    The whole departments table with the counter column is written as the next
+    snapshot; its id, name and counter are returned.
     """
     emp = table(spark, base, "employees")
     state = employee_state(spark, base).where(F.col("last_change_id").isNotNull())
@@ -69,9 +76,8 @@ def department_counters(spark: SparkSession, base: str) -> DataFrame:
     )
     deltas = count_deltas(transitions, "old", "new", "department_id")
     start = count_children(emp, "department_id", "num_employees")
-    dept = table(spark, base, "departments").select("department_id", "department_name")
-    counters = apply_count_deltas(dept, start, deltas, "department_id", "num_employees")
-    return write_snapshot(counters, "departments_counted")
+    counted = apply_count_deltas(table(spark, base, "departments"), start, deltas, "department_id", "num_employees")
+    return write_snapshot(counted, "departments_counted").select("department_id", "department_name", "num_employees")
 
 
 DEPARTMENT_COUNTERS_SQL = f"""WITH {EMPLOYEE_STATE_SQL}
@@ -118,16 +124,17 @@ SELECT change_id, employee_id, reason IS NULL AS accepted,
 """
 
 
-def reload_staff_tables(spark: SparkSession, base: str) -> DataFrame:
+def reload_staff_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Replace jobs, departments and employees as one set.
 
-    All three are staged first; then each row gets the first failing rule:
-    null key, repeated key, then each foreign key without a parent, parents
-    taken as staged.  The cyclic keys between departments and employees are
+    All three are copied to the run folder ``out`` (a new one by default)
+    first; then each copied row gets the first failing rule: null key,
+    repeated key, then each foreign key without a parent among the copies.  The cyclic keys between departments and employees are
     therefore checked only after all tables are staged, and need no load
     order.  Clean rows are published together; the rest are quarantined.
     """
-    raw = read_tables(spark, base, STAFF_TABLES)
+    out = out or fresh_dir(spark, "staff_reload")
+    raw = stage(read_tables(spark, base, STAFF_TABLES), out)
     marked = {}
     for t in STAFF_TABLES:
         key = SPECS[t].key[0]
@@ -138,8 +145,7 @@ def reload_staff_tables(spark: SparkSession, base: str) -> DataFrame:
             df = fk_flag(df, list(fk.columns), raw[fk.parent], list(fk.parent_columns), f"_fk_{fk.name}")
             rules.append((f"fk_{fk.name}", F.col(f"_fk_{fk.name}")))
         marked[t] = mark(df, SPECS[t].columns, rules)
-    _, summary = publish_checked(spark, marked, "staff_reload")
-    return summary
+    return publish_checked(spark, marked, out)
 
 
 RELOAD_STAFF_TABLES_SQL = """

@@ -1,13 +1,12 @@
 """Staged loads: check every table of a set, then publish them together.
 
 A load marks each row of each table with the first rule it breaks
-(``reject_reason``; null when clean) and stages the marked tables under one
-new folder.  One job then counts clean and rejected rows of *all* tables;
-only after that gate passes are the clean rows written to
-``published/<table>`` and the rejected rows, with their reason, to
-``quarantine/<table>``.  The summary,
-counted back from the written folders, is written last and marks the set as
-complete.  A folder being read is never overwritten.
+(``reject_reason``; null when clean) and writes each table once, split into
+``<run folder>/<table>/outcome=published`` and ``outcome=quarantined``.  The
+counts of all tables are written last, to ``summary``: a set without them is
+not complete, and ``read_published`` refuses it.  Tables whose keys refer to
+each other are first copied with ``stage``, so that all checks see one state
+of them.  A folder being read is never overwritten.
 """
 
 from __future__ import annotations
@@ -17,14 +16,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import fresh_dir, run_concurrently
+from tessera.session import run_concurrently
+from tessera.sources.specs import SPECS
 
-REASON = "reject_reason"
+REASON, OUTCOME = "reject_reason", "outcome"
 
 
 def first_failing(rules: list[tuple[str, Column]]) -> Column:
     """Name of the first rule whose ``failed`` test is true; null if none."""
-    return F.coalesce(*[F.when(F.coalesce(failed, F.lit(False)), F.lit(name)) for name, failed in rules]).cast("string")
+    return F.coalesce(*[F.when(F.coalesce(failed, F.lit(False)), F.lit(name)) for name, failed in rules], F.lit(None)).cast("string")
 
 
 def mark(df: DataFrame, columns: list[str], rules: list[tuple[str, Column]]) -> DataFrame:
@@ -32,50 +32,53 @@ def mark(df: DataFrame, columns: list[str], rules: list[tuple[str, Column]]) ->
     return df.select(*columns, first_failing(rules).alias(REASON))
 
 
-def _gate_counts(marked: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col(REASON).isNull(), 1)).alias("ok"))
-        .select(F.lit(t).alias("t"), "n", "ok")
-        for t, df in marked.items()
-    ]
-    rows = reduce(DataFrame.unionByName, parts).collect()
-    return {r["t"]: (r["n"], r["ok"]) for r in rows}
+def stage(tables: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """Copy the tables as they are to ``<out>/staged`` and return the reads of the copies."""
+    run_concurrently(lambda t=t, df=df: df.write.mode("errorifexists").parquet(f"{out}/staged/{t}") for t, df in tables.items())
+    return {t: df.sparkSession.read.schema(df.schema).parquet(f"{out}/staged/{t}") for t, df in tables.items()}
 
 
-def publish_checked(spark: SparkSession, marked: dict[str, DataFrame], label: str, fail_on_reject: bool = False) -> tuple[str, DataFrame]:
-    """Check all ``marked`` tables, then publish clean rows and quarantine the rest.
+def publish_checked(spark: SparkSession, marked: dict[str, DataFrame], out: str, fail_on_reject: bool = False) -> DataFrame:
+    """Write the ``marked`` tables, clean and rejected rows apart, then the summary that completes the set.
 
-    Each marked table is computed once and staged under the run folder, which
-    also cuts its lineage (the tables are staged as concurrent jobs); the gate then counts the staged tables (one small
-    job), and publishing splits the staged rows.  Returns the run folder and
-    the summary (``table_name, rows_in, rows_published, rows_quarantined``)
-    counted from what was written.  With ``fail_on_reject`` a single rejected
-    row stops the load before anything is published.
+    ``out`` is the run folder; it must not hold tables of these names yet.
+    Returns the summary: ``table_name, rows_in, rows_published,
+    rows_quarantined``.  With ``fail_on_reject`` a single rejected row leaves
+    the set without a summary, so nothing of it counts as published.
     """
-    out = fresh_dir(spark, label)
-    run_concurrently(
-        lambda t=t, df=df: df.write.mode("errorifexists").parquet(f"{out}/staged/{t}") for t, df in marked.items()
-    )
-    staged = {t: spark.read.parquet(f"{out}/staged/{t}") for t in marked}
-    gate = _gate_counts(staged)
-    if fail_on_reject and any(n != ok for n, ok in gate.values()):
-        bad = {t: n - ok for t, (n, ok) in gate.items() if n != ok}
-        raise ValueError(f"load rejected rows: {bad}")
-    writes = []
-    for t, df in staged.items():
-        clean, rejected = df.where(F.col(REASON).isNull()).drop(REASON), df.where(F.col(REASON).isNotNull())
-        writes.append(lambda t=t, d=clean: d.write.mode("errorifexists").parquet(f"{out}/published/{t}"))
-        writes.append(lambda t=t, d=rejected: d.write.mode("errorifexists").parquet(f"{out}/quarantine/{t}"))
-    run_concurrently(writes)
-    written = [
-        spark.read.parquet(f"{out}/{kind}/{t}").select(
-            F.lit(t).alias("table_name"), F.lit(kind == "published").alias("_published"))
-        for t in marked for kind in ("published", "quarantine")
+    outcome = F.when(F.col(REASON).isNull(), "published").otherwise("quarantined")
+    split = {t: df.withColumn(OUTCOME, outcome) for t, df in marked.items()}
+    run_concurrently(lambda t=t, df=df: df.write.mode("errorifexists").partitionBy(OUTCOME).parquet(f"{out}/{t}") for t, df in split.items())
+    counts = [
+        spark.read.schema(df.schema).parquet(f"{out}/{t}").agg(
+            F.count(F.lit(1)).alias("rows_in"),
+            F.count_if(F.col(OUTCOME) == "published").alias("rows_published"),
+            F.count_if(F.col(OUTCOME) == "quarantined").alias("rows_quarantined"),
+        ).select(F.lit(t).alias("table_name"), "*")
+        for t, df in split.items()
     ]
-    summary = reduce(DataFrame.unionByName, written).groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count(F.when(F.col("_published"), 1)).alias("rows_published"),
-        F.count(F.when(~F.col("_published"), 1)).alias("rows_quarantined"),
-    )
+    summary = reduce(DataFrame.unionByName, counts)
+    if fail_on_reject:
+        bad = {r.table_name: r.rows_quarantined for r in summary.collect() if r.rows_quarantined}
+        if bad:
+            raise ValueError(f"load rejected rows: {bad}")
     summary.write.mode("errorifexists").parquet(f"{out}/summary")
-    return out, spark.read.parquet(f"{out}/summary")
+    return spark.read.parquet(f"{out}/summary")
+
+
+def _read(spark: SparkSession, out: str, name: str, outcome: str) -> DataFrame:
+    if not spark.read.parquet(f"{out}/summary").where(F.col("table_name") == name).count():
+        raise ValueError(f"{out} holds no published table {name}")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in SPECS[name].schema]
+    rows = spark.read.schema(", ".join([*fields, f"{REASON} string", f"{OUTCOME} string"])).parquet(f"{out}/{name}")
+    return rows.where(F.col(OUTCOME) == outcome).drop(OUTCOME)
+
+
+def read_published(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The clean rows of declared table ``name`` from a completed load in folder ``out``."""
+    return _read(spark, out, name, "published").drop(REASON)
+
+
+def read_quarantined(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The rejected rows of declared table ``name``, with ``reject_reason``."""
+    return _read(spark, out, name, "quarantined")

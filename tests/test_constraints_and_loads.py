@@ -17,8 +17,9 @@ from tessera.operators.constraints import (
     validate,
 )
 from tessera.sources.conform import conform
-from tessera.sources.loading import mark, publish_checked
-from tessera.sources.specs import CLIENTES, Check, ForeignKey, L, TableSpec, nullable_schema
+from tessera.plans.staff_changes import reload_staff_tables
+from tessera.sources.loading import mark, publish_checked, read_published, read_quarantined, stage
+from tessera.sources.specs import CLIENTES, SPECS, Check, ForeignKey, L, TableSpec, nullable_schema
 
 
 def test_key_checks(spark):
@@ -70,17 +71,45 @@ def test_conform_marks_first_failing_rule(spark):
     assert by_dni == {"12345678Z": None, None: "dni_null", "1234567890": "dni_length", "1": "nombre_length", "2": None}
 
 
-def test_publish_checked_gates_then_writes(spark):
-    df = spark.createDataFrame([(1, "a"), (None, "b"), (3, None)], "k long, v string")
-    marked = {"t": mark(df, ["k", "v"], [("key_null", F.col("k").isNull()), ("v_null", F.col("v").isNull())])}
-    run, summary = publish_checked(spark, marked, "test_load")
-    row = summary.first()
-    assert (row.table_name, row.rows_in, row.rows_published, row.rows_quarantined) == ("t", 3, 1, 2)
-    reasons = sorted(r.reject_reason for r in spark.read.parquet(f"{run}/quarantine/t").collect())
-    assert reasons == ["key_null", "v_null"]
-    assert spark.read.parquet(f"{run}/published/t").columns == ["k", "v"]
+def test_published_and_rejected_rows_are_found_in_the_named_folder(spark, tmp_path):
+    out = str(tmp_path / "load")
+    df = spark.createDataFrame([("A1", "Audi", "Bonn"), (None, "b", None), ("B2", None, None)], SPECS["marcas"].schema)
+    marked = {
+        "marcas": mark(df, df.columns, [("key_null", F.col("cifm").isNull()), ("name_null", F.col("nombrem").isNull())]),
+        "jobs": mark(spark.createDataFrame([], SPECS["jobs"].schema), SPECS["jobs"].columns, []),
+    }
+    summary = {tuple(r) for r in publish_checked(spark, marked, out).collect()}
+    assert summary == {("marcas", 3, 1, 2), ("jobs", 0, 0, 0)}
+    assert [tuple(r) for r in read_published(spark, out, "marcas").collect()] == [("A1", "Audi", "Bonn")]
+    assert {r.reject_reason for r in read_quarantined(spark, out, "marcas").collect()} == {"key_null", "name_null"}
+    assert read_published(spark, out, "jobs").count() == 0
     with pytest.raises(ValueError):
-        publish_checked(spark, marked, "test_load_strict", fail_on_reject=True)
+        publish_checked(spark, marked, str(tmp_path / "strict"), fail_on_reject=True)
+
+
+def test_staged_copies_do_not_follow_their_source(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(3).write.parquet(source)
+    staged = stage({"t": spark.read.parquet(source)}, str(tmp_path / "run"))["t"]
+    spark.range(5).write.mode("append").parquet(source)
+    assert staged.count() == 3
+
+
+def test_staff_reload_checks_cyclic_keys(spark, tmp_path):
+    """Made-up staff: employee 2 has an unknown manager, department 20 an unknown head."""
+    rows = {
+        "jobs": [{"job_id": "J"}],
+        "departments": [{"department_id": 10, "manager_id": 1}, {"department_id": 20, "manager_id": 9}],
+        "employees": [{"employee_id": 1, "job_id": "J", "department_id": 10}, {"employee_id": 2, "job_id": "J", "manager_id": 8}],
+    }
+    for name, values in rows.items():
+        schema = SPECS[name].schema
+        spark.createDataFrame([tuple(v.get(c) for c in schema.names) for v in values], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    out = str(tmp_path / "out")
+    assert {tuple(r) for r in reload_staff_tables(spark, str(tmp_path), out).collect()} == {
+        ("jobs", 1, 1, 0), ("departments", 2, 1, 1), ("employees", 2, 1, 1)}
+    assert [r.employee_id for r in read_published(spark, out, "employees").collect()] == [1]
+    assert [r.department_id for r in read_quarantined(spark, out, "departments").collect()] == [20]
 
 
 def test_cardinality_report_matches_single_links(spark):

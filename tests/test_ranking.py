@@ -39,6 +39,16 @@ def test_skip_take_with_ties(spark, values, skip, take):
     assert got == want
 
 
+def test_ties_on_text_and_dates(spark):
+    days = [f"2024-01-0{d}" for d in (1, 2, 2, 3, 3, 3, 4)]
+    df = spark.createDataFrame(list(enumerate(days)), "id int, colour string").withColumn("day", F.to_date("colour"))
+    for column in ("colour", "day"):
+        down = skip_take_with_ties(df, column, "id", 2, 1)
+        assert sorted(r.id for r in down.collect()) == [4, 5]
+        up = skip_take_with_ties(df, column, "id", 1, 1, descending=False)
+        assert sorted(r.id for r in up.collect()) == [1, 2]
+
+
 def test_top_k_and_page_positions(spark):
     rows = [(i, (i * 7) % 5) for i in range(23)]
     df = spark.createDataFrame(rows, "id int, v int")

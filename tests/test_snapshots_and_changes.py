@@ -127,10 +127,11 @@ def test_update_matching_once_and_delete(spark):
 
 def test_insert_rejects_present_keys_and_add_column(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    rows = spark.createDataFrame([(2, "B"), (3, "c"), (3, "c")], "k int, v string")
+    rows = spark.createDataFrame([(2, "B"), (3, "c"), (3, "d"), (4, "e"), (None, "f"), (None, "g")], "k int, v string")
     nxt, rejected = insert(target, rows, ["k"])
-    assert sorted(map(tuple, nxt.collect())) == [(1, "a"), (2, "b"), (3, "c"), (3, "c")]
-    assert [tuple(r) for r in rejected.collect()] == [(2, "B")]
+    assert sorted(map(tuple, nxt.collect())) == [(1, "a"), (2, "b"), (4, "e")]
+    assert sorted((r.v, r.reject_reason) for r in rejected.collect()) == [
+        ("B", "key_present"), ("c", "key_repeated"), ("d", "key_repeated"), ("f", "key_null"), ("g", "key_null")]
     dept = spark.createDataFrame([(1,)], "department_id long")
     out, spec = add_column(dept, SPECS["departments"], "num_employees", T.LongType(), 0)
     assert out.first().num_employees == 0 and spec.columns[-1] == "num_employees"
