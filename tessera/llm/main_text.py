@@ -24,12 +24,16 @@ from tessera.llm.labelled_pages import LABELLED_PAGES
 BLOCKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
-#: Elements whose content is never text of the page.
-HIDDEN = set("script style noscript template head title svg math iframe object audio video canvas select button textarea datalist".split())
+#: Elements whose content is never text of the page; what a head holds besides them is text, as its tags may be left out.
+HIDDEN = set("script style noscript template title svg math iframe object audio video canvas select button textarea datalist".split())
+#: Of these, the ones that no end tag but their own can end.
+SEALED = set("script style noscript template title iframe object select textarea".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_ROW, _PARTS = {"caption", "tr", "td", "th"}, {"thead", "tbody", "tfoot"}
 #: Elements that a start tag of the same group closes, within the container named.
-SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"tr", "table"}),
-            "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"})}
+SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"caption", "td", "th"}, {"tr", "table"}),
+            "th": ({"caption", "td", "th"}, {"tr", "table"}), "tr": (_ROW, {"table", *_PARTS}), **dict.fromkeys(_PARTS, (_ROW | _PARTS, {"table"})),
+            "rt": ({"rt", "rp"}, {"ruby"}), "rp": ({"rt", "rp"}, {"ruby"})}
 #: Parts of class names and ids that tell what a container is for.
 ASIDE_NAMES = re.compile(
     r"(^|[^a-z])(ads?|advert\w*|aside|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|form|header|login|masthead|menu|modal|nav\w*|newsletter|notices?|pager|"
@@ -44,63 +48,72 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [{"tag": "page", "names": "", "parent": -1, "marks": ()}]
         self.texts: list[tuple[int, list[str], list[int]]] = []  # node, pieces, characters within links
-        self.open, self.hidden, self.links = [0], [], 0
+        self.open: list[tuple[str, int | None]] = [("page", 0)]  # tag and node; no node: hidden
+        self.links = 0
         self.feed(html)
         self.close()
 
+    def end_implied(self, tag):
+        """Close the elements whose end tags may be left out before ``tag``."""
+        if tag in BLOCKS or tag == "hr":
+            for depth in range(len(self.open) - 1, 0, -1):
+                if (name := self.open[depth][0]) == "p":
+                    del self.open[depth:]
+                if name in BLOCKS or name in HIDDEN:
+                    break
+        if tag in SIBLINGS:
+            (same, within), last = SIBLINGS[tag], None
+            for depth in range(len(self.open) - 1, 0, -1):
+                if (name := self.open[depth][0]) in same:
+                    last = depth
+                elif name in within or name in HIDDEN:
+                    break
+            if last:
+                del self.open[last:]
+
     def handle_starttag(self, tag, attrs):
-        if self.hidden:
-            if tag not in VOID and tag == self.hidden[0]:
-                self.hidden.append(tag)
-            return
-        if tag in VOID:
+        if tag == "body" and not any(name in ("body", "template") for name, _ in self.open):
+            del self.open[1:]  # what stands before it may have been left open
+        self.end_implied(tag)
+        if tag in VOID or tag in ("html", "head"):
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
-        names = dict(attrs)
-        if tag == "body":  # what stands before it may have left a head open
-            self.hidden.clear()
-        if tag in HIDDEN or "hidden" in names:
-            self.hidden.append(tag)
+        names, node = dict(attrs), self.open[-1][1]
+        if node is None or tag in HIDDEN or ("hidden" in names and tag != "body"):  # a hidden body waits for a script to show it
+            self.open.append((tag, None))
         elif tag == "a":
             self.links = 1
+        elif tag == "ruby":
+            self.open.append((tag, node))
         elif tag in BLOCKS:
             self.links = 0
-            if self.nodes[self.open[-1]]["tag"] == "p":
-                self.open.pop()
-            if tag in SIBLINGS:
-                same, within = SIBLINGS[tag]
-                for depth in range(len(self.open) - 1, 0, -1):
-                    if (name := self.nodes[self.open[depth]]["tag"]) in same:
-                        del self.open[depth:]
-                        break
-                    if name in within:
-                        break
-            self.nodes.append({"tag": tag, "names": f"{names.get('class') or ''} {names.get('id') or ''}".lower(), "parent": self.open[-1],
+            self.nodes.append({"tag": tag, "names": f"{names.get('class') or ''} {names.get('id') or ''}".lower(), "parent": node,
                                "marks": [k for k in names if k.startswith("data-")]})
-            self.open.append(len(self.nodes) - 1)
+            self.open.append((tag, len(self.nodes) - 1))
 
     def handle_startendtag(self, tag, attrs):
+        depth = len(self.open)
         self.handle_starttag(tag, attrs)
+        if len(self.open) > depth and any(name in ("svg", "math") for name, _ in self.open):  # elsewhere the slash means nothing
+            self.open.pop()
 
     def handle_endtag(self, tag):
-        if self.hidden:
-            if tag == self.hidden[0]:
-                self.hidden.pop()
-            elif self.hidden[0] == "title" and tag == "head":
-                self.hidden.clear()
-        elif tag == "a":
+        if tag == "head" and self.open[-1][0] == "title":
+            self.open.pop()
+        for depth in range(len(self.open) - 1, 0, -1):
+            if (name := self.open[depth][0]) == tag:
+                del self.open[depth:]
+                return
+            if name in SEALED:
+                return
+        if tag == "a":
             self.links = 0
-        elif tag in BLOCKS:
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.nodes[self.open[depth]]["tag"] == tag:
-                    del self.open[depth:]
-                    break
 
     def handle_data(self, data):
-        if self.hidden:
+        node = self.open[-1][1]
+        if node is None:
             return
-        node = self.open[-1]
         if not self.texts or self.texts[-1][0] != node:
             self.texts.append((node, [], [0]))
         self.texts[-1][1].append(data)

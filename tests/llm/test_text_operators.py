@@ -253,6 +253,16 @@ def test_main_text_of_a_page(spark):
     assert [r.text for r in main_text.extract_main_text(rows).orderBy("url").collect()] == ["", text, "", "", text]
 
 
+@pytest.mark.parametrize(("start", "between"), [
+    ("<head><title>No</title><body>", ""), ("<head><title>No</title><meta charset='utf-8'>", ""), ("<head><title>No</head><body>", ""), ("<body hidden>", ""),
+    ("<body>", "<svg width='9'/>"), ("<body>", "<math/>"), ("<body>", "<svg><path d='M0'/><text>No</text></svg>"),
+    ("<body>", "<p hidden>No"), ("<body>", "<p hidden>No<hr>"), ("<body>", "<div><span hidden>No <span>no</span> no</div>"), ("<body>", "<ul><li hidden>No</ul>"),
+    ("<body>", "<table><caption hidden>No<thead><tr hidden><td>No<tbody><tr><td hidden>No</table>"), ("<body>", "<noscript></div></article>No</noscript>")])
+def test_only_hidden_parts_of_a_page_are_left_out(start, between):
+    page = f"{start}<article><h1>A title</h1><p>The first part of a story.</p>{between}<p>The second part of a story.</p></article>"
+    assert main_text.main_text(main_text.Model(LABELLED_PAGES), page) == "A title The first part of a story. The second part of a story."
+
+
 def test_page_model_gives_exact_marginals():
     model = main_text.Model(LABELLED_PAGES)
     page = main_text.Page("<body><div><p>One sentence.</p><ul><li>two</li></ul></div><footer>three</footer></body>")
