@@ -12,6 +12,7 @@ strata together.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -141,13 +142,14 @@ def cutoffs(measured: DataFrame, labels: DataFrame, stratum: str, share: float,
     return counts.groupBy(stratum).applyInPandas(chosen, f"{stratum} string, cutoff int")
 
 
-def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", share: float = 0.05, doubt: float = 0.1) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", share: float = 0.05, doubt: float = 0.1, beside: Sequence[str] = ()) -> DataFrame:
     """Measures and verdict for each document.
 
     ``docs`` needs ``doc_id``, ``text`` and the column ``stratum``; ``labels``
     ``doc_id`` and ``quality`` (1: good; the better one holds where labels
     disagree).  Returns ``doc_id``, ``stratum``, the MEASURES, ``score``,
-    ``base_failed`` and ``kept``, one row per row of ``docs``.
+    ``base_failed`` and ``kept``, one row per row of ``docs``, and its columns
+    ``beside``.
 
     At most ``share`` of each stratum's good documents are rejected by the
     cutoffs, unless chance, at most ``doubt`` for all strata together, deceives.
@@ -156,11 +158,11 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", share: floa
     as empty and fails.
     """
     docs = docs.withColumn(stratum, F.coalesce(F.col(stratum).cast("string"), F.lit("")))
-    measured = materialise(measure(docs, ["doc_id", stratum]).withColumn("score", score()), "measures")
+    measured = materialise(measure(docs, ["doc_id", stratum, *beside]).withColumn("score", score()), "measures")
     found = cutoffs(measured, labels, stratum, share, doubt)
     return measured.join(found, stratum, "left").select(
         "doc_id", stratum, *MEASURES, "score", base_failed().alias("base_failed"),
-        (~base_failed() & (F.col("cutoff").isNull() | (_step() < F.col("cutoff")))).alias("kept"))
+        (~base_failed() & (F.col("cutoff").isNull() | (_step() < F.col("cutoff")))).alias("kept"), *beside)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +172,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the quality rules reject; of rows sharing an id, all go if one does."""
-    judged = judge(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    rejected = judged.where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, docs.doc_id.eqNullSafe(rejected.doc_id), "left_anti")
+    """Drop the documents that the quality rules reject, each row by its own text, whatever its id."""
+    text = docs.text.cast("string")
+    row = {"doc_id": docs.doc_id, "lang": F.coalesce(docs.lang.cast("string"), F.lit("")), "text_key": F.xxhash64(text), "text_check": F.xxhash64(F.lit(1), text)}
+    judged = judge(docs.select(docs.text, *(value.alias(name) for name, value in row.items())), spark.read.parquet(f"{folder}/labels.parquet"),
+                   beside=["text_key", "text_check"])
+    rejected = judged.where("not kept").select(*row).distinct()
+    return docs.join(rejected, [value.eqNullSafe(rejected[name]) for name, value in row.items()], "left_anti")

@@ -207,6 +207,14 @@ def test_quality_measures_and_bounded_rejection(spark):
     assert unlabelled.where("not kept").count() == 0
 
 
+def test_rejected_rows_take_no_others_along(spark, tmp_path):
+    spark.createDataFrame([(1, 1)], "doc_id long, quality long").write.parquet(f"{tmp_path}/labels.parquet")
+    good = [prose(i, 60) for i in range(3)]
+    rows = [(None, good[0], "en"), (None, "too short", "en"), (None, None, None), (7, good[1], None), (7, "short too", None), (8, good[2], "de")]
+    kept = quality.keep_good(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == sorted(good)
+
+
 def test_binomial_bound():
     # 58 good documents without a rejection are too few for 5 % at a confidence of 95 %, 59 are enough.
     assert not quality.rejections_bounded(0, 58, 0.05, 0.05)
