@@ -1,7 +1,7 @@
 """Removal of long passages that an earlier document holds already.
 
 Texts are cut into chunks where their own content says so: a gear rolling
-hash of the last 16 bytes is read at every word end, and a chunk ends where it
+hash of the text's last 16 bytes is read at every word end, and a chunk ends where it
 falls into a fixed quarter of its range.  A passage therefore gets the same
 chunks wherever it stands, whatever was inserted before it.  As chunks are
 short, each is compared together with the two after it, by digest over all
@@ -24,11 +24,17 @@ from tessera.llm.words import Words, hash_words, mix, split_words, text_slices
 _GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
 
 
-def gear_hash(data: np.ndarray) -> np.ndarray:
-    """The 16-bit gear hash after each byte: every step shifts the hash left by one and adds the byte's value."""
+def gear_hash(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The 16-bit gear hash after each byte: every step shifts the hash left by one and adds the byte's value.
+
+    It starts anew at each of ``offsets``, so that a text's hashes don't depend on the one before it.
+    """
     value = _GEAR[data]
     for step in (1, 2, 4, 8):
-        value[step:] = value[step:] + (value[:-step] << np.uint16(step))
+        before = value[:-step] << np.uint16(step)
+        across = (offsets[:, None] - np.arange(1, step + 1)).ravel()
+        before[across[(across >= 0) & (across < len(before))]] = 0
+        value[step:] = value[step:] + before
     return value
 
 
@@ -37,7 +43,7 @@ def chunks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(words.starts)
     if not n:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    cut = gear_hash(words.data)[words.ends - 1] < 1 << 14
+    cut = gear_hash(words.data, words.offsets)[words.ends - 1] < 1 << 14
     cut[words.splits[1:][np.diff(words.splits) > 0] - 1] = True
     ends = np.flatnonzero(cut) + 1
     starts = np.concatenate([[0], ends[:-1]])

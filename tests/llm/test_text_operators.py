@@ -133,6 +133,15 @@ def test_long_repeated_passages_go_and_the_first_stays(spark):
         assert row.kept_text == texts[i][: span.start] + texts[i][span.end :]
 
 
+def test_repeated_passages_do_not_depend_on_neighbours(spark):
+    passages = [prose(i, 40) for i in range(200, 240)]
+    docs = table(spark, [*ODD, *passages, *(prose(i, 30) for i in range(300, 340)), *passages])
+    results = [{tuple(r) for r in substring_dedup.repeated_passages(dealt).select("doc_id", "kept_text", F.to_json("removed")).collect()}
+               for dealt in (docs.coalesce(1).sortWithinPartitions("doc_id"), docs.coalesce(1).sortWithinPartitions(F.desc("doc_id")), docs.repartition(7, "text"))]
+    assert results[0] == results[1] == results[2]
+    assert {(i, text) for i, text, _ in results[0]} == {(len(ODD) + 80 + i, "") for i in range(40)}
+
+
 def test_pieces_restore_every_document(spark, texts):
     from tokenizers import Tokenizer
 
