@@ -132,7 +132,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 50) -> Da
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null")
     items = materialise(items.mapInArrow(_seeds, "item_id long, item_words array<long>, seeds array<long>"), "items")
-    seeds = items.select("item_id", F.explode("seeds").alias("seed")).distinct()
+    seeds = items.select("item_id", F.explode("seeds").alias("seed")).groupBy("item_id", "seed").agg(F.count("*").alias("uses"))
     slot = F.shiftrightunsigned("seed", 64 - TABLE_BITS)
     filled = seeds.groupBy(F.shiftright(slot, 6).cast("int").alias("at")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - TABLE_BITS}) & 63 as int))")).alias("bits"))
@@ -141,8 +141,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 50) -> Da
         table[at] = bits & 0xFFFFFFFFFFFFFFFF
     hits = materialise(docs.mapInArrow(partial(_hits, table=table), "doc_id long, doc_words array<long>, seeds array<long>"), "hits")
     shared = hits.select("doc_id", F.explode("seeds").alias("seed")).join(seeds, "seed")
-    # A seed covers SEED words at most, so too few of them can't reach the coverage.
-    pairs = shared.groupBy("doc_id", "item_id").agg(F.count_distinct("seed").alias("n"))
+    # A seed covers SEED words at most wherever it stands in the item, so too few of them can't reach the coverage.
+    pairs = shared.groupBy("doc_id", "item_id").agg(F.sum("uses").alias("n"))
     pairs = pairs.join(items.select("item_id", "item_words"), "item_id").where(F.col("n") * SEED * 100 >= F.size("item_words") * percent)
     pairs = pairs.join(hits.select("doc_id", "doc_words"), "doc_id").select("doc_id", "item_id", "item_words", "doc_words")
     covered = pairs.mapInPandas(_coverage, "doc_id long, item_id long, n_tiles long, covered_words long, item_words long")

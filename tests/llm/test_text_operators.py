@@ -116,6 +116,13 @@ def test_contamination_finds_moved_parts(spark):
     assert decontamination.contaminated(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_contamination_by_an_item_that_repeats_itself(spark):
+    item = " ".join([prose(25, 8)] * 12)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.contaminated(table(spark, [prose(26, 90), f"{prose(27, 30)} {item}"]), benchmark)
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 1, 96, 96)]
+
+
 def test_tiles_are_longest_first_and_disjoint():
     item, text = np.arange(1, 31, dtype=np.uint64), np.array([*range(20, 31), 99, *range(1, 16), 98, *range(10, 22)], np.uint64)
     assert decontamination.greedy_tiles(item, text) == [(0, 12, 15), (19, 0, 11)]
