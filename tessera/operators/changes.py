@@ -9,6 +9,8 @@ tables update a row once however often they match.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
@@ -16,26 +18,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.constraints import fk_flag
 from tessera.sources.specs import TableSpec
 
 
-def insert(target: DataFrame, rows: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Append ``rows`` whose key is complete, unique among them and not yet in ``target``.
+@dataclass(frozen=True)
+class Reference:
+    """``columns`` of new rows must occur together in ``parent`` as ``parent_columns``; ``reason`` names a breach."""
 
-    Returns ``(next_snapshot, rejected)``: existing rows are never changed;
-    rejected rows carry the first rule they break as ``reject_reason``:
-    ``key_null``, ``key_repeated`` (every row of the key) or ``key_present``.
-    One aggregation over both sides' keys finds them.
+    reason: str
+    columns: list[str]
+    parent: DataFrame
+    parent_columns: list[str]
+
+
+def judge_insert(target: DataFrame, rows: DataFrame, key: list[str], references: Sequence[Reference] = ()) -> DataFrame:
+    """``rows`` with the first rule that keeps each from being appended to ``target`` as ``reject_reason``.
+
+    In order: ``key_null``, ``key_repeated`` (the key stands on several of the
+    rows, which all fail), ``key_present`` (it is in ``target``), then each
+    reference without a parent.  Rows to insert have no reason.  One aggregation
+    over both sides' keys finds the first three.
     """
-    columns = target.columns
     keys = target.select(*key, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
         rows.select(*key, F.lit(0).alias("_old"), F.lit(1).alias("_new")))
     taken = keys.groupBy(*key).agg(F.max("_old").alias("_old"), F.sum("_new").alias("_new")).where("_new > 1 OR (_old = 1 AND _new = 1)")
+    judged = rows.join(taken, key, "left")
     missing = reduce(or_, [F.col(k).isNull() for k in key])
-    judged = rows.select(*columns).join(taken, key, "left").withColumn(
-        "reject_reason", F.when(missing, "key_null").when(F.col("_new") > 1, "key_repeated").when(F.col("_old") == 1, "key_present"))
-    accepted = judged.where("reject_reason IS NULL").select(*columns)
-    return target.unionByName(accepted), judged.where("reject_reason IS NOT NULL").select(*columns, "reject_reason")
+    reason = F.when(missing, "key_null").when(F.col("_new") > 1, "key_repeated").when(F.col("_old") == 1, "key_present")
+    for i, ref in enumerate(references):
+        judged = fk_flag(judged, ref.columns, ref.parent, ref.parent_columns, f"_orphan{i}")
+        reason = reason.when(F.col(f"_orphan{i}"), ref.reason)
+    return judged.select(*rows.columns, reason.alias("reject_reason"))
+
+
+def insert(target: DataFrame, rows: DataFrame, key: list[str], references: Sequence[Reference] = ()) -> tuple[DataFrame, DataFrame]:
+    """Append the ``rows`` that ``judge_insert`` lets pass.
+
+    Returns ``(next_snapshot, rejected)``: existing rows are never changed;
+    rejected rows carry their ``reject_reason``.
+    """
+    judged = judge_insert(target, rows.select(*target.columns), key, references)
+    accepted = judged.where("reject_reason IS NULL").drop("reject_reason")
+    return target.unionByName(accepted), judged.where("reject_reason IS NOT NULL")
+
+
+def count_references(keys: DataFrame, key: str, references: dict[str, DataFrame]) -> DataFrame:
+    """``keys`` with the number of rows that refer to each, one column per entry of ``references``.
+
+    Each reference is a DataFrame whose only column holds the keys referred to.
+    It is counted per key before the join, so a key that many rows name is no
+    hot spot.
+    """
+    for name, refs in references.items():
+        counts = refs.groupBy(F.col(refs.columns[0]).alias(key)).agg(F.count(F.lit(1)).alias(name))
+        keys = keys.join(counts, key, "left").fillna(0, [name])
+    return keys
 
 
 def update(df: DataFrame, sets: dict[str, Column], where: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import station_number
 from tessera.operators.constraints import fk_flag, repeated_flag
+from tessera.operators.graphs import reach
 from tessera.operators.joins import with_endpoints
 from tessera.operators.quantifiers import edge_roles
 from tessera.operators.ranking import number_rows
@@ -211,3 +212,49 @@ SELECT e.numred_envia, e.numred_recibe, e.volumen FROM envia_energia e
 WHERE e.numred_recibe IN (SELECT numred FROM red_distribucion WHERE enombre IN (
   SELECT enombre FROM s WHERE supply <= ALL (SELECT supply FROM s)))
 """
+
+
+def network_reach(spark: SparkSession, base: str, seed: int | None = None) -> DataFrame:
+    """Every network that energy from ``seed`` can reach, with the fewest transfers needed.
+
+    By default the seed is the network that sends to the most different others
+    (the lowest number among ties).
+    """
+    sent = table(spark, base, "envia_energia")
+    if seed is None:
+        others = F.count_distinct(F.when(F.col("numred_envia") != F.col("numred_recibe"), F.col("numred_recibe")))
+        start = sent.groupBy("numred_envia").agg(others.alias("n")).orderBy(F.desc("n"), "numred_envia").limit(1).select("numred_envia").scalar()
+    else:
+        start = F.lit(seed)
+    return reach(sent, "numred_envia", "numred_recibe", start).select(F.col("node").alias("numred"), F.col("steps").alias("transfers"))
+
+
+NETWORK_REACH_SQL = """
+WITH RECURSIVE seed AS (
+  SELECT numred_envia AS numred FROM envia_energia GROUP BY numred_envia
+  ORDER BY count(DISTINCT numred_recibe) FILTER (WHERE numred_recibe <> numred_envia) DESC, numred_envia LIMIT 1
+),
+walk AS (
+  SELECT numred, 0 AS transfers FROM seed
+  UNION
+  SELECT e.numred_recibe, w.transfers + 1 FROM walk w JOIN envia_energia e ON e.numred_envia = w.numred WHERE w.transfers < 60
+)
+SELECT numred, CAST(min(transfers) AS BIGINT) AS transfers FROM walk GROUP BY numred
+"""
+
+
+def net_energy_senders(spark: SparkSession, base: str) -> DataFrame:
+    """Networks that send more energy than they receive; a transfer to oneself counts on both sides."""
+    transfers = table(spark, base, "envia_energia")
+    sides = transfers.select(F.col("numred_envia").alias("numred"), F.col("volumen").alias("sent"), F.lit(0).cast("decimal(6,0)").alias("received")).unionByName(
+        transfers.select(F.col("numred_recibe").alias("numred"), F.lit(0).cast("decimal(6,0)").alias("sent"), F.col("volumen").alias("received")))
+    totals = sides.groupBy("numred").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(16,0)").alias(c) for c in ("sent", "received")])
+    return table(spark, base, "red_distribucion").select("numred", "enombre").join(totals.where("sent > received"), "numred")
+
+
+NET_ENERGY_SENDERS_SQL = """
+SELECT * FROM (SELECT numred, enombre,
+  CAST(coalesce((SELECT sum(volumen) FROM envia_energia WHERE numred_envia = numred), 0) AS DECIMAL(16,0)) AS sent,
+  CAST(coalesce((SELECT sum(volumen) FROM envia_energia WHERE numred_recibe = numred), 0) AS DECIMAL(16,0)) AS received FROM red_distribucion)
+WHERE sent > received
+"""

@@ -18,7 +18,7 @@ from tessera.functions.text import city_key
 from tessera.operators.aggregates import rows_at_extreme
 from tessera.operators.changes import insert
 from tessera.operators.quantifiers import having_all, having_none, having_only, peers_of
-from tessera.operators.ranking import number_rows, offset_fetch, rank_at_most, skip_take_with_ties, top_k
+from tessera.operators.ranking import SortKey, number_rows, offset_fetch, page_with_ties, rank_at_most, skip_take_with_ties, top_k
 from tessera.operators.reports import detail_array, report_line, write_master_detail
 from tessera.operators.rules import lookup_one
 from tessera.plans.common import CURRENT_SALES_SQL, sales, table
@@ -352,6 +352,27 @@ SELECT * FROM (
 """
 
 
+BY_COLOUR_AND_DAY = (SortKey("color"), SortKey("day", descending=True))
+
+
+def sales_page(spark: SparkSession, base: str, skip: int = 1, take: int = 2, keys: tuple[SortKey, ...] = BY_COLOUR_AND_DAY) -> DataFrame:
+    """A page of the current sales by colour and day, with every sale tied with the last one taken.
+
+    ``keys`` may name any columns of the result and say how each is sorted.
+    Among tied sales the lowest ids are skipped first.
+    """
+    cur = sales(spark, base, "color", "fecha").select("venta_id", city_key("color").alias("color"), F.to_date("fecha").alias("day"))
+    return page_with_ties(cur, list(keys), "venta_id", skip, take)
+
+
+SALES_PAGE_SQL = f"""{W},
+s AS (SELECT venta_id, lower(trim(color)) AS color, CAST(fecha AS DATE) AS day FROM cur),
+r AS (SELECT *, rank() OVER (ORDER BY color NULLS LAST, day DESC NULLS LAST) AS rk,
+             row_number() OVER (ORDER BY color NULLS LAST, day DESC NULLS LAST, venta_id) AS rn FROM s)
+SELECT venta_id, color, day FROM r WHERE rn > 1 AND rk <= 3
+"""
+
+
 def buyers_ranked_skip_take(spark: SparkSession, base: str, skip: int = 1, take: int = 3) -> DataFrame:
     """Buyers by purchases: skip ``skip``, take ``take``, plus ties with the last taken."""
     return skip_take_with_ties(_purchases(sales(spark, base, "dni")), "num_sales", "dni", skip, take)

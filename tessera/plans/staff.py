@@ -10,6 +10,7 @@ from tessera.functions.numbers import round_half_up
 from tessera.functions.text import concat_keeping_literals
 from tessera.operators.aggregates import children_per_parent, groups_at_extreme
 from tessera.operators.changes import add_column, delete, update
+from tessera.operators.graphs import lines_to_top
 from tessera.operators.joins import natural_join, with_parent
 from tessera.operators.quantifiers import compare_all, compare_any, not_in
 from tessera.operators.ranking import rank_at_most
@@ -118,6 +119,33 @@ FROM employees e JOIN employees m ON m.employee_id = e.manager_id WHERE e.salary
 """
 
 
+def reporting_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Each employee's direct manager by name, the top of the line of managers and the levels up to it.
+
+    Whoever has no manager in the table is their own top.  In a circle of
+    managers, and below one, there is no top.
+    """
+    emp = table(spark, base, "employees").select("employee_id", "last_name", "manager_id")
+    names = emp.select(F.col("employee_id").alias("manager_id"), F.col("last_name").alias("manager_name"))
+    tops = lines_to_top(emp, "employee_id", "manager_id")
+    return emp.join(names, "manager_id", "left").join(tops, "employee_id").select(
+        "employee_id", "manager_name", F.col("top").alias("top_id"), "levels")
+
+
+REPORTING_LINES_SQL = """
+WITH RECURSIVE up AS (
+  SELECT employee_id, employee_id AS at, 0 AS levels FROM employees
+  UNION ALL
+  SELECT u.employee_id, m.employee_id, u.levels + 1 FROM up u JOIN employees e ON e.employee_id = u.at JOIN employees m ON m.employee_id = e.manager_id
+  WHERE u.levels < 1000
+),
+tops AS (SELECT u.employee_id, u.at AS top_id, u.levels FROM up u JOIN employees e ON e.employee_id = u.at
+         WHERE e.manager_id IS NULL OR e.manager_id NOT IN (SELECT employee_id FROM employees))
+SELECT e.employee_id, m.last_name AS manager_name, t.top_id, t.levels
+FROM employees e LEFT JOIN employees m ON m.employee_id = e.manager_id LEFT JOIN tops t ON t.employee_id = e.employee_id
+"""
+
+
 def jobs_by_building(spark: SparkSession, base: str) -> DataFrame:
     """Every job paired with every building that houses a department.
 

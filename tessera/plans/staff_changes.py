@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.changes import count_references
 from tessera.operators.constraints import fk_flag, repeated_flag
+from tessera.operators.intervals import validity_periods
 from tessera.operators.rules import Lookup, Rule, admit, apply_count_deltas, count_children, count_deltas, with_lookups
 from tessera.operators.snapshots import apply_change_feed
 from tessera.plans.common import table
 from tessera.session import fresh_dir
 from tessera.sources.loading import mark, publish_checked, stage
 from tessera.sources.readers import read_tables
-from tessera.sources.sinks import write_snapshot
+from tessera.sources.sinks import write_parquet, write_snapshot
 from tessera.sources.specs import EMPLOYEE_FIELDS, SPECS, STAFF_TABLES
 
 FIELDS = EMPLOYEE_FIELDS
@@ -191,3 +193,97 @@ SELECT employee_id, job_id, salary, department_id, CAST(NULL AS BIGINT) AS last_
 WHERE employee_id NOT IN (SELECT employee_id FROM last)
 UNION ALL SELECT employee_id, job_id, salary, department_id, change_id FROM last WHERE op <> 'D'
 """
+
+
+def delete_unless_referenced(employees: DataFrame, departments: DataFrame, gone: DataFrame, out: str) -> DataFrame:
+    """Delete the employees listed in ``gone``, unless another employee or a department names them as manager.
+
+    References are counted before any delete, so one from somebody who is to go
+    as well blocks too; naming oneself does not.  Writes to the folder ``out``,
+    which must not exist: ``deletes``, what became of each, and ``employees``, the
+    next table.
+    """
+    listed = employees.select("employee_id").join(gone.select("employee_id").distinct(), "employee_id", "left_semi").distinct()
+    counted = count_references(listed, "employee_id", {
+        "reports": employees.where("manager_id <> employee_id").select("manager_id"),
+        "departments_managed": departments.where("manager_id IS NOT NULL").select("manager_id"),
+    })
+    deletes = write_parquet(counted.select(
+        "employee_id", F.expr("reports = 0 AND departments_managed = 0").alias("deleted"), "reports", "departments_managed"), f"{out}/deletes")
+    write_parquet(employees.join(deletes.where("deleted"), "employee_id", "left_anti").select(*employees.columns), f"{out}/employees")
+    return deletes
+
+
+def delete_departed_employees(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Delete the employees whom the change feed reports as gone; results go to ``out``, by default a new folder."""
+    return delete_unless_referenced(table(spark, base, "employees"), table(spark, base, "departments"),
+                                    table(spark, base, "employee_changes").where("op = 'D'"), out or fresh_dir(spark, "departed"))
+
+
+DELETE_DEPARTED_EMPLOYEES_SQL = """
+WITH d AS (SELECT employee_id,
+    (SELECT count(*) FROM employees r WHERE r.manager_id = e.employee_id AND r.employee_id <> e.employee_id) AS reports,
+    (SELECT count(*) FROM departments p WHERE p.manager_id = e.employee_id) AS departments_managed
+  FROM employees e WHERE employee_id IN (SELECT employee_id FROM employee_changes WHERE op = 'D'))
+SELECT employee_id, reports = 0 AND departments_managed = 0 AS deleted, reports, departments_managed FROM d
+"""
+
+
+def employee_history(spark: SparkSession, base: str) -> DataFrame:
+    """The periods in which each employee had a job, salary and department."""
+    return validity_periods(table(spark, base, "employees"), table(spark, base, "employee_changes"), "employee_id", FIELDS, "changed_at")
+
+
+# State changes of each employee in order of time, ending in ``h`` with one row per period, gone ones included.
+EMPLOYEE_HISTORY_PARTS_SQL = """ev AS (
+  SELECT employee_id, changed_at, change_id, op, after.job_id AS job_id, after.salary AS salary, after.department_id AS department_id FROM employee_changes
+  WHERE op IN ('I', 'U', 'D') AND employee_id IN (SELECT employee_id FROM employees UNION SELECT employee_id FROM employee_changes WHERE op = 'I')
+  UNION ALL SELECT employee_id, NULL, -1, 'I', job_id, salary, department_id FROM employees
+),
+deciding AS (SELECT DISTINCT * FROM ev e WHERE NOT EXISTS (
+  SELECT 1 FROM ev f WHERE f.employee_id = e.employee_id AND f.change_id > e.change_id AND (f.changed_at IS NULL OR f.changed_at <= e.changed_at))),
+s AS (SELECT employee_id, changed_at, CASE WHEN op = 'D' THEN 'gone' ELSE concat_ws('|', 'is', coalesce(job_id, '-'), coalesce(CAST(salary AS VARCHAR), '-'),
+        coalesce(CAST(department_id AS VARCHAR), '-')) END AS state, job_id, salary, department_id FROM deciding),
+n AS (SELECT *, lag(state) OVER (PARTITION BY employee_id ORDER BY changed_at NULLS FIRST) AS earlier FROM s),
+h AS (SELECT *, lead(changed_at) OVER (PARTITION BY employee_id ORDER BY changed_at NULLS FIRST) AS valid_to FROM n WHERE earlier IS NULL OR earlier <> state)"""
+
+EMPLOYEE_HISTORY_SQL = f"""WITH {EMPLOYEE_HISTORY_PARTS_SQL}
+SELECT employee_id, changed_at AS valid_from, valid_to, job_id, salary, department_id FROM h WHERE state <> 'gone'
+"""
+
+
+def department_payroll_by_month(spark: SparkSession, base: str, first: str = "2019-01-01", last: str = "2024-12-01") -> DataFrame:
+    """Headcount and payroll of every department at the start of each month from ``first`` to ``last``.
+
+    Each period of an employee's history adds to its department at the first
+    month that starts within it and takes away at the first one after it; the
+    running sum of a department over the months is its state.
+    """
+    begin, end = F.lit(first).cast("date"), F.lit(last).cast("date")
+
+    def month_from(c: str):
+        """The first month that starts at the time ``c`` or later."""
+        month = F.trunc(c, "month")
+        return F.when(month.cast("timestamp_ntz") == F.col(c), month).otherwise(F.add_months(month, 1))
+
+    periods = employee_history(spark, base).where("department_id IS NOT NULL")
+    arrive = F.greatest(F.coalesce(month_from("valid_from"), begin), begin)
+    moves = periods.select("department_id", F.explode(F.array(
+        F.struct(arrive.alias("month_start"), F.lit(1).alias("people"), F.col("salary").alias("pay")),
+        F.struct(F.when(F.col("valid_to").isNotNull(), F.greatest(month_from("valid_to"), begin)).alias("month_start"), F.lit(-1).alias("people"), (-F.col("salary")).alias("pay")),
+    )).alias("m")).select("department_id", "m.*").where(F.col("month_start") <= end)
+    calendar = table(spark, base, "departments").select("department_id", F.explode(F.sequence(begin, end, F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    net = moves.groupBy("department_id", "month_start").agg(F.sum("people").alias("people"), F.sum("pay").alias("pay"))
+    so_far = Window.partitionBy("department_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(net, ["department_id", "month_start"], "left").select(
+        "department_id", "month_start", F.coalesce(F.sum("people").over(so_far), F.lit(0)).cast("bigint").alias("num_employees"),
+        F.coalesce(F.sum("pay").over(so_far), F.lit(0)).cast("decimal(18,2)").alias("payroll"))
+
+
+DEPARTMENT_PAYROLL_BY_MONTH_SQL = f"""WITH {EMPLOYEE_HISTORY_PARTS_SQL},
+m AS (SELECT CAST(unnest(generate_series(DATE '2019-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS month_start)
+SELECT d.department_id, m.month_start, count(h.employee_id) AS num_employees, CAST(coalesce(sum(h.salary), 0) AS DECIMAL(18,2)) AS payroll
+FROM departments d CROSS JOIN m LEFT JOIN h ON h.department_id = d.department_id AND h.state <> 'gone'
+  AND (h.changed_at IS NULL OR h.changed_at <= m.month_start) AND (h.valid_to IS NULL OR h.valid_to > m.month_start)
+GROUP BY d.department_id, m.month_start
+"""

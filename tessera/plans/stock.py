@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tessera.operators.aggregates import group_totals, groups_above_average
 from tessera.operators.changes import update_matching
 from tessera.operators.constraints import check_violations
+from tessera.operators.division import best_covers
+from tessera.operators.intervals import count_containing
 from tessera.operators.ranking import number_rows
 from tessera.operators.reports import report_line, write_report
 from tessera.plans.common import CURRENT_SALES_SQL, sales, table
@@ -128,3 +130,47 @@ SELECT coalesce(s.cifc, d.cifc) AS cifc, coalesce(s.codcoche, d.codcoche) AS cod
        coalesce(s.units_sold, 0) AS units_sold, d.cantidad
 FROM s FULL OUTER JOIN distribucion d ON d.cifc = s.cifc AND d.codcoche = s.codcoche
 """
+
+
+def stock_range_buyers(spark: SparkSession, base: str) -> DataFrame:
+    """For every dealer, the buyers who bought the most of the models it has in stock, and whether that is all of them."""
+    stocked = table(spark, base, "distribucion").where("cantidad > 0")
+    return best_covers(sales(spark, base, "dni", "codcoche"), "dni", stocked, "cifc", "codcoche").select(
+        "cifc", "dni", F.col("wanted").alias("stocked"), F.col("held").alias("bought"), (F.col("held") == F.col("wanted")).alias("complete"))
+
+
+STOCK_RANGE_BUYERS_SQL = f"""WITH {CURRENT_SALES_SQL},
+r AS (SELECT DISTINCT cifc, codcoche FROM distribucion WHERE cantidad > 0 AND codcoche IS NOT NULL),
+b AS (SELECT DISTINCT dni, codcoche FROM cur),
+n AS (SELECT cifc, dni, count(*) AS bought FROM r JOIN b USING (codcoche) GROUP BY cifc, dni)
+SELECT cifc, dni, stocked, bought, bought = stocked AS complete FROM n JOIN (SELECT cifc, count(*) AS stocked FROM r GROUP BY cifc) USING (cifc)
+QUALIFY bought = max(bought) OVER (PARTITION BY cifc)
+"""
+
+
+def sale_band_matches(spark: SparkSession, base: str) -> DataFrame:
+    """For every current sale with a date and a price, how many dealers' price bands of that year contain the price."""
+    cur = sales(spark, base, "fecha", "importe").where("fecha IS NOT NULL AND importe IS NOT NULL")
+    priced = cur.select("venta_id", F.year("fecha").cast("bigint").alias("anio"), "importe")
+    return count_containing(priced, "importe", table(spark, base, "bandas_precio"), "precio_min", "precio_max", "anio", "dealers")
+
+
+SALE_BAND_MATCHES_SQL = f"""WITH {CURRENT_SALES_SQL},
+p AS (SELECT DISTINCT year(fecha) AS anio, importe FROM cur WHERE fecha IS NOT NULL AND importe IS NOT NULL),
+n AS (SELECT p.anio, p.importe, count(b.cifc) AS dealers FROM p LEFT JOIN bandas_precio b
+      ON b.anio = p.anio AND coalesce(p.importe >= precio_min, true) AND coalesce(p.importe <= precio_max, true) GROUP BY p.anio, p.importe)
+SELECT venta_id, n.anio, n.importe, dealers FROM cur JOIN n ON n.anio = year(fecha) AND n.importe = cur.importe
+"""
+
+
+def dealer_price_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Current sales priced outside their dealer's band of the year; a missing bound sets no limit."""
+    cur = sales(spark, base, "cifc", "fecha", "importe").withColumn("anio", F.year("fecha").cast("bigint"))
+    return cur.join(table(spark, base, "bandas_precio"), ["cifc", "anio"]).where("importe < precio_min OR importe > precio_max").select(
+        "venta_id", "cifc", "anio", "importe", "precio_min", "precio_max")
+
+
+DEALER_PRICE_BANDS_SQL = f"""WITH {CURRENT_SALES_SQL}
+SELECT venta_id, cur.cifc, anio, importe, precio_min, precio_max FROM cur JOIN bandas_precio b ON b.cifc = cur.cifc AND b.anio = year(fecha)
+WHERE importe < precio_min OR importe > precio_max
+"""

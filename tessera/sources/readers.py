@@ -8,11 +8,17 @@ reach the Parquet scan (``PushedFilters`` / ``ReadSchema``).
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.sources.specs import SPECS, TableSpec
 
 
+# Columns of the files seen by each session; finding them starts a Spark job.
+_columns: WeakKeyDictionary[SparkSession, dict[str, set[str]]] = WeakKeyDictionary()
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -21,12 +27,15 @@ def read_table(spark: SparkSession, base: str, name: str, spec: TableSpec | None
     """Read table ``name`` under folder ``base`` with its declared schema.
 
     A file that lacks a declared column is refused; Spark alone would fill the
-    column with nulls.
+    column with nulls.  A session looks at the columns of each path once.
     """
     spec = spec or SPECS[name]
     path = table_path(base, name)
-    missing = set(spec.schema.names).difference(spark.read.parquet(path).columns)
-    if missing:
+    seen = _columns.setdefault(spark, {})
+    if path not in seen:
+        seen[path] = set(spark.read.parquet(path).columns)
+    if missing := set(spec.schema.names) - seen[path]:
+        del seen[path]
         raise ValueError(f"{path} lacks the declared columns {sorted(missing)}")
     return spark.read.schema(spec.schema).parquet(path)
 

@@ -134,6 +134,15 @@ VENTAS = TableSpec(
     ),
 )
 
+# The price band agreed with each dealer for each year; a null bound sets no limit.
+BANDAS_PRECIO = TableSpec(
+    "bandas_precio",
+    nullable_schema(("cifc", S), ("anio", L), ("precio_min", dec(12, 2)), ("precio_max", dec(12, 2))),
+    key=("cifc", "anio"),
+    required=("cifc", "anio"),
+    foreign_keys=(ForeignKey(("cifc",), "concesionarios", ("cifc",)),),
+)
+
 # Staff ----------------------------------------------------------------------
 
 JOBS = TableSpec(
@@ -208,12 +217,59 @@ ENVIA_ENERGIA = TableSpec(
     ),
 )
 
+# Banking ----------------------------------------------------------------------
+
+
+def _held(number: str, amount: str) -> T.ArrayType:
+    """Accounts or loans of a branch, each with the ids of its holders."""
+    return T.ArrayType(nullable_schema((number, L), (amount, dec(12, 3)), ("titulares", T.ArrayType(S))))
+
+
+SUCURSAL = TableSpec(
+    "sucursal",
+    nullable_schema(
+        ("codsucursal", L), ("nombre_sucursal", S), ("ciudad_sucursal", S), ("activo", dec(12, 3)),
+        ("cuentas", _held("num_cuenta", "saldo")), ("prestamos", _held("num_prestamo", "cantidad")),
+    ),
+    key=("codsucursal",),
+    required=("codsucursal",),
+)
+
+# Travel -----------------------------------------------------------------------
+
+# Trips as offered by agencies.
+ESREALIZADA = TableSpec(
+    "esrealizada",
+    nullable_schema(
+        ("codoferta", L), ("codagencia", L), ("origen", S), ("destino", S), ("nombreagencia", S), ("codmayorista", L),
+        ("nombremayorista", S), ("precio", dec(12, 3)), ("plazasdisponibles", dec(12, 3)),
+    ),
+    key=("codoferta", "codagencia"),
+    required=("codoferta", "codagencia"),
+)
+
+# Purchases of trips: those on the books (``aceptada``) and a batch still to be inserted.
+COMPRA = TableSpec(
+    "compra",
+    nullable_schema(
+        ("linea", L), ("aceptada", T.BooleanType()), ("dni", S), ("codagencia", L), ("codoferta", L), ("pagofraccionado", S),
+        ("importedefinitivo", dec(12, 3)),
+        ("descuentos", T.ArrayType(nullable_schema(("coddescuento", L), ("porcentaje", dec(12, 3))))),
+    ),
+    key=("dni", "codagencia", "codoferta"),
+    required=("dni", "codagencia", "codoferta"),
+    foreign_keys=(
+        ForeignKey(("dni",), "clientes", ("dni",)),
+        ForeignKey(("codagencia", "codoferta"), "esrealizada", ("codagencia", "codoferta")),
+    ),
+)
+
 SPECS: dict[str, TableSpec] = {
     s.name: s
     for s in (
         MARCAS, COCHES, CONCESIONARIOS, CLIENTES, DISTRIBUCION, VENTAS,
         JOBS, DEPARTMENTS, EMPLOYEES, EMPLOYEE_CHANGES,
-        RED_DISTRIBUCION, ENVIA_ENERGIA,
+        RED_DISTRIBUCION, ENVIA_ENERGIA, BANDAS_PRECIO, SUCURSAL, ESREALIZADA, COMPRA,
     )
 }
 

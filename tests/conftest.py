@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "marcas", "coches", "concesionarios", "clientes", "distribucion", "ventas",
     "jobs", "departments", "employees", "employee_changes", "red_distribucion", "envia_energia",
+    "bandas_precio", "sucursal", "esrealizada", "compra",
 ]
 
 

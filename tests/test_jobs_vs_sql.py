@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import catalogue, grid, integrity, sales, staff, staff_changes, stock
+from tessera.plans import banking, catalogue, grid, integrity, sales, staff, staff_changes, stock, travel
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck_for
 
@@ -123,6 +123,26 @@ CASES = [
     (stock.stock_turnover, stock.STOCK_TURNOVER_SQL, ["cifc", "codcoche", "units_sold", "cantidad"]),
     (staff_changes.employees_as_of_change, staff_changes.EMPLOYEES_AS_OF_CHANGE_SQL,
      ["employee_id", "job_id", "salary", "department_id", "last_change_id"]),
+    (staff.reporting_lines, staff.REPORTING_LINES_SQL, ["employee_id", "manager_name", "top_id", "levels"]),
+    (staff_changes.delete_departed_employees, staff_changes.DELETE_DEPARTED_EMPLOYEES_SQL,
+     ["employee_id", "deleted", "reports", "departments_managed"]),
+    (staff_changes.employee_history, staff_changes.EMPLOYEE_HISTORY_SQL,
+     ["employee_id", "valid_from", "valid_to", "job_id", "salary", "department_id"]),
+    (staff_changes.department_payroll_by_month, staff_changes.DEPARTMENT_PAYROLL_BY_MONTH_SQL,
+     ["department_id", "month_start", "num_employees", "payroll"]),
+    (sales.sales_page, sales.SALES_PAGE_SQL, ["venta_id", "color", "day"]),
+    (stock.stock_range_buyers, stock.STOCK_RANGE_BUYERS_SQL, ["cifc", "dni", "stocked", "bought", "complete"]),
+    (stock.sale_band_matches, stock.SALE_BAND_MATCHES_SQL, ["venta_id", "anio", "importe", "dealers"]),
+    (stock.dealer_price_bands, stock.DEALER_PRICE_BANDS_SQL, ["venta_id", "cifc", "anio", "importe", "precio_min", "precio_max"]),
+    (grid.network_reach, grid.NETWORK_REACH_SQL, ["numred", "transfers"]),
+    (grid.net_energy_senders, grid.NET_ENERGY_SENDERS_SQL, ["numred", "enombre", "sent", "received"]),
+    (banking.branch_customers, banking.BRANCH_CUSTOMERS_SQL, ["codsucursal", "dni", "accounts", "loans"]),
+    (banking.branches_above_city, banking.BRANCHES_ABOVE_CITY_SQL, ["codsucursal", "nombre_sucursal", "activo", "above_all"]),
+    (travel.insert_purchases, travel.INSERT_PURCHASES_SQL, ["linea", "accepted", "reason"]),
+    (travel.purchase_detail_report, travel.PURCHASE_DETAIL_REPORT_SQL,
+     ["linea", "dni", "codagencia", "codoferta", "coddescuento", "nombremayorista", "nombreagencia", "destino", "importedefinitivo", "nombre",
+      "porcentaje"]),
+    (travel.cheapest_open_offers, travel.CHEAPEST_OPEN_OFFERS_SQL, ["codoferta", "codagencia", "nombreagencia", "precio"]),
 ]
 
 # Results that may legitimately be empty on a given copy of the tables.

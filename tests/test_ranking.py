@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tessera.operators.ranking import number_rows, offset_fetch, rank_at_most, skip_take_with_ties, top_k
+from tessera.operators import ranking
+from tessera.operators.ranking import SortKey, number_rows, offset_fetch, rank_at_most, skip_take_with_ties, top_k
 
 
 def brute_rank(values):
@@ -69,3 +71,43 @@ def test_number_rows_across_partitions(spark):
     got = [(r.position, r.id) for r in numbered.orderBy("position").collect()]
     brute = sorted(rows, key=lambda r: (r[1] is None, r[1] or "", -r[2], r[0]))
     assert got == [(p + 1, r[0]) for p, r in enumerate(brute)]
+
+
+@pytest.mark.parametrize("gathered", [100_000, 3])
+def test_pages_with_ties_over_several_columns(spark, monkeypatch, gathered):
+    """Every direction and place of nulls, against sorting in Python; with ``gathered`` 3 nearly every page counts as deep."""
+    monkeypatch.setattr(ranking, "GATHERED", gathered)
+    r = random.Random(1)
+    rows = [(i, r.choice([None, "a", "b", "é"]), r.choice([None, 1, 2])) for i in range(40)]
+    df = spark.createDataFrame(rows, "id long, name string, n int").repartition(4)
+    cases = [(False, False, 0, 3), (True, False, 7, 1), (False, True, 5, 9), (True, True, 38, 2), (False, False, 40, 5), (True, False, 30, 50)]
+    for descending, nulls_first, skip, take in cases[:: 1 if gathered > 3 else 2]:
+        keys = [SortKey("name", descending, nulls_first), SortKey("n", not descending, nulls_first)]
+
+        def place(v, desc, code):
+            return (1 if nulls_first else 3, 0) if v is None else (2, -code(v) if desc else code(v))
+
+        rank = lambda x: (place(x[1], descending, ord), place(x[2], not descending, int))
+        ordered = sorted(rows, key=lambda x: (rank(x), x[0]))
+        expected = [x for x in ordered[skip:] if sum(rank(y) < rank(x) for y in rows) < skip + take]
+        got = ranking.page_with_ties(df, keys, "id", skip, take)
+        assert sorted(map(tuple, got.collect())) == sorted(expected), (descending, nulls_first, skip, take)
+
+
+def test_deep_pages_read_their_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "GATHERED", 10)
+    df = spark.range(1000).repartition(5)
+    for skip, take in ((0, 20), (500, 3), (995, 20), (1000, 5)):
+        page = ranking.offset_fetch(df, [F.desc("id")], skip, take)
+        assert [tuple(x) for x in page.orderBy("position").collect()] == [(999 - i, i + 1) for i in range(skip, min(skip + take, 1000))]
+
+
+def test_running_total(spark):
+    r = random.Random(7)
+    rows = [(i, r.randrange(9), r.randrange(-3, 4)) for i in range(300)]
+    total, expected = 0, {}
+    for i, k, n in sorted(rows, key=lambda x: (x[1], x[0])):
+        total += n
+        expected[i] = total
+    got = ranking.running_total(spark.createDataFrame(rows, "id long, k long, n long").repartition(6), [F.col("k"), F.col("id")], "n", "so_far")
+    assert {x.id: x.so_far for x in got.collect()} == expected
