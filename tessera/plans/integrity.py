@@ -13,6 +13,7 @@ from tessera.session import fresh_dir
 from tessera.sources.conform import conform
 from tessera.sources.loading import REASON, mark, publish_checked
 from tessera.sources.readers import read_table, read_tables
+from tessera.sources.sinks import write_split
 from tessera.sources.specs import DEALER_TABLES, SPECS
 
 
@@ -75,11 +76,7 @@ def conform_buyers(spark: SparkSession, base: str) -> DataFrame:
     """
     spec = SPECS["clientes"]
     marked = conform(read_table(spark, base, "clientes"), spec)
-    out = fresh_dir(spark, "clientes_conformed")
-    marked.where(F.col(REASON).isNull()).drop(REASON).write.parquet(f"{out}/accepted")
-    marked.where(F.col(REASON).isNotNull()).write.parquet(f"{out}/rejected")
-    accepted = spark.read.parquet(f"{out}/accepted").withColumn(REASON, F.lit(None).cast("string"))
-    return accepted.unionByName(spark.read.parquet(f"{out}/rejected"))
+    return write_split(marked, F.col(REASON).isNull(), fresh_dir(spark, "clientes_conformed"))
 
 
 CONFORM_BUYERS_SQL = """

@@ -16,7 +16,7 @@ from tessera.functions.dates import parse_day_month_year
 from tessera.functions.numbers import exact_above_mean, with_fraction_key
 from tessera.functions.text import city_key
 from tessera.operators.aggregates import rows_at_extreme
-from tessera.operators.changes import insert
+from tessera.operators.changes import judge_insert
 from tessera.operators.quantifiers import having_all, having_none, having_only, peers_of
 from tessera.operators.ranking import SortKey, number_rows, offset_fetch, page_with_ties, rank_at_most, skip_take_with_ties, top_k
 from tessera.operators.reports import detail_array, report_line, write_master_detail
@@ -489,13 +489,12 @@ def parse_sale_dates(dated: DataFrame, since: str = "2020-01-01") -> DataFrame:
 def append_new_sales(target: DataFrame, batch: DataFrame, spark: SparkSession) -> DataFrame:
     """Append ``batch`` to the ``target`` snapshot, rejecting rows whose sale id exists.
 
-    Writes the rejected rows and the next snapshot, each to a new folder, and
-    returns the read of the new snapshot.
+    Writes the batch, with the reason for each rejected row, and the next
+    snapshot, each to a new folder, and returns the read of the new snapshot.
     """
     cols = ["venta_id", "cifc", "dni", "codcoche", "fecha", "importe"]
-    nxt, rejected = insert(target.select(*cols), batch.select(*cols), ["venta_id"])
-    rejected.write.mode("errorifexists").parquet(fresh_dir(spark, "ventas_insert_rejected"))
-    return write_snapshot(nxt, "ventas_after_insert")
+    judged = write_snapshot(judge_insert(target.select(*cols), batch.select(*cols), ["venta_id"]), "ventas_insert_judged")
+    return write_snapshot(target.select(*cols).unionByName(judged.where("reject_reason IS NULL").select(*cols)), "ventas_after_insert")
 
 
 def buyers_below_lowest_dealer_mean(spark: SparkSession, base: str, year: int = 2023,

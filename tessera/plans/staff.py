@@ -16,6 +16,7 @@ from tessera.operators.quantifiers import compare_all, compare_any, not_in
 from tessera.operators.ranking import rank_at_most
 from tessera.plans.common import table
 from tessera.session import fresh_dir
+from tessera.sources.readers import publish_table
 from tessera.sources.sinks import write_snapshot
 from tessera.sources.specs import SPECS
 
@@ -55,16 +56,15 @@ def drop_high_commission(spark: SparkSession, base: str, limit: str = "0.30") ->
 DROP_HIGH_COMMISSION_SQL = "SELECT employee_id, commission_pct FROM employees WHERE NOT coalesce(commission_pct > 0.30, false)"
 
 
-def departments_with_counter(spark: SparkSession, base: str) -> DataFrame:
+def departments_with_counter(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Departments with a new ``num_employees`` column defaulting to 0.
 
-    The column is recorded in the table's declared schema; the new snapshot
-    is written to a new folder and read back with that declared schema.
+    The table is written to the folder ``out``, by default a new one, together
+    with its declared schema, in which the column is recorded: every later read
+    of the table from there has it.
     """
     dept, spec = add_column(table(spark, base, "departments"), SPECS["departments"], "num_employees", T.LongType(), 0)
-    path = fresh_dir(spark, "departments")
-    dept.write.parquet(path)
-    return spark.read.schema(spec.schema).parquet(path)
+    return publish_table(dept, spec, out or fresh_dir(spark, "staff"))
 
 
 DEPARTMENTS_WITH_COUNTER_SQL = "SELECT *, CAST(0 AS BIGINT) AS num_employees FROM departments"

@@ -14,7 +14,7 @@ from tessera.plans.common import table
 from tessera.session import fresh_dir
 from tessera.sources.loading import mark, publish_checked, stage
 from tessera.sources.readers import read_tables
-from tessera.sources.sinks import write_parquet, write_snapshot
+from tessera.sources.sinks import write_parquet, write_snapshot, write_split
 from tessera.sources.specs import EMPLOYEE_FIELDS, SPECS, STAFF_TABLES
 
 FIELDS = EMPLOYEE_FIELDS
@@ -108,10 +108,7 @@ def admit_employee_changes(spark: SparkSession, base: str) -> DataFrame:
         Rule("salary_cap", F.col("after.salary") < SALARY_CAP),
     ], ADMISSION_ERROR)
     cols = ["change_id", "employee_id", "accepted", "error_code", "reason"]
-    out = fresh_dir(spark, "employee_admission")
-    judged.where("accepted").drop("_dept_ok", "_job_ok").write.parquet(f"{out}/accepted")
-    judged.where("NOT accepted").drop("_dept_ok", "_job_ok").write.parquet(f"{out}/rejected")
-    return spark.read.parquet(f"{out}/accepted").select(*cols).unionByName(spark.read.parquet(f"{out}/rejected").select(*cols))
+    return write_split(judged.drop("_dept_ok", "_job_ok"), F.col("accepted"), fresh_dir(spark, "employee_admission")).select(*cols)
 
 
 ADMIT_EMPLOYEE_CHANGES_SQL = """

@@ -48,6 +48,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def rename_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that this run wrote its final name, which must be free."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path(target)) or not files.rename(path(source), path(target)):
+        raise FileExistsError(f"{source} could not be renamed to {target}")
+
+
 def run_concurrently(actions, max_parallel: int = 8) -> list:
     """Run independent Spark actions (callables) as concurrent jobs.
 

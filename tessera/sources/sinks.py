@@ -8,6 +8,7 @@ read of what was written, so the caller continues from the published data
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import fresh_dir
 
@@ -18,6 +19,13 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_split(df: DataFrame, accepted: Column, path: str) -> DataFrame:
+    """Write accepted and rejected rows apart, to ``outcome=accepted`` and ``outcome=rejected`` below ``path``, in one pass; read both back."""
+    split = df.withColumn("outcome", F.when(accepted, "accepted").otherwise("rejected"))
+    split.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return df.sparkSession.read.schema(split.schema).parquet(path).drop("outcome")
+
+
 def write_snapshot(df: DataFrame, label: str) -> DataFrame:
     """Publish ``df`` as the next snapshot in a fresh folder; return its read."""
     return write_parquet(df, fresh_dir(df.sparkSession, label))

@@ -6,9 +6,5 @@ from tessera.streaming.snapshots import (
     maintain_department_counters,
     maintain_sales_snapshot,
 )
-from tessera.streaming.versioned import VersionedTable
 
-__all__ = [
-    "VersionedTable", "latest_counters", "latest_sales_snapshot", "maintain_department_counters",
-    "maintain_sales_snapshot",
-]
+__all__ = ["latest_counters", "latest_sales_snapshot", "maintain_department_counters", "maintain_sales_snapshot"]

@@ -1,163 +1,119 @@
 """Structured Streaming upkeep of the current-sales snapshot and department counters.
 
 A file stream feeds ``foreachBatch``.  Batch ``n`` merges its rows into the
-table as of batch ``n - 1`` with the same associative merge the batch jobs
-use, and records the result under batch id ``n`` (see
-:class:`tessera.streaming.versioned.VersionedTable`):
-
-* Spark's checkpoint records which files each batch read, so a restarted
-  query neither skips nor re-reads input;
-* a replayed batch (after a failure between writing and committing) reads
-  the same table as of ``n - 1`` and the same files and rewrites batch
-  ``n``'s folder with the identical result, so replays are harmless even for
-  counters, whose deltas are not idempotent;
-* the merges commute, so rows arriving late or out of order need no
-  watermark.
-
-``compact_every`` trades read cost for write cost: 1 writes a full snapshot
-per batch; K > 1 writes a full snapshot every K batches and only the
-batch's own reduced rows in between.
+snapshot of batch ``n - 1`` with the same associative merge the batch jobs use,
+and writes the next whole snapshot:
+
+* Spark's checkpoint records which files each batch read, so a restarted query
+  neither skips nor re-reads input;
+* a batch that is run again after a failure reads the same snapshot and the same
+  files, so it writes the same result once more.  Each attempt writes a folder of
+  its own, and one row, written last, says which folder holds a batch's snapshot:
+  half-written folders are never read and nothing is overwritten;
+* the merges commute, so rows arriving late or out of order need no watermark.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.rules import apply_count_deltas, count_children, count_deltas
+from tessera.operators.rules import apply_count_deltas, count_children
 from tessera.operators.snapshots import base_state, change_state, current_sales, merge_states, resolve_states
-from tessera.session import run_concurrently
 from tessera.sources.readers import stream_table
+from tessera.sources.sinks import write_parquet
 from tessera.sources.specs import EMPLOYEE_FIELDS, SPECS
-from tessera.streaming.versioned import VersionedTable
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
+def write_batch(df: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Write the snapshot of a batch, then record it; return its read."""
+    folder = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+    snapshot = write_parquet(df, f"{out}/snapshots/{folder}")
+    df.sparkSession.createDataFrame([(batch_id, folder)], "batch_id bigint, folder string").coalesce(1).write.mode("append").parquet(f"{out}/batches")
+    return snapshot
 
-# Current sales ---------------------------------------------------------------
 
+def read_batch(spark: SparkSession, out: str, batch_id: int | None = None) -> DataFrame | None:
+    """The snapshot of a batch, by default of the latest; None if there is none."""
+    try:
+        batches = spark.read.schema("batch_id bigint, folder string").parquet(f"{out}/batches")
+    except AnalysisException:  # nothing written yet
+        return None
+    found = batches if batch_id is None else batches.where(F.col("batch_id") == batch_id)
+    row = found.agg(F.max(F.struct("batch_id", "folder"))).first()[0]
+    return row and spark.read.parquet(f"{out}/snapshots/{row.folder}")
 
-def sales_table(out: str, compact_every: int = 1) -> VersionedTable:
-    """The current-sales snapshot kept under ``out``."""
-    return VersionedTable(out, current_sales, compact_every)
 
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
-def sales_batch_handler(out: str, compact_every: int = 1):
-    """``foreachBatch`` handler: snapshot ``n`` = merge(snapshot ``n-1``, batch)."""
-    table = sales_table(out, compact_every)
 
+def sales_batch_handler(out: str):
+    """``foreachBatch`` handler: the sales of a batch merged into the snapshot before it."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.sparkSession, batch_id, batch.select(*SPECS["ventas"].columns))
+        rows, before = batch.select(*SPECS["ventas"].columns), read_batch(batch.sparkSession, out, batch_id - 1)
+        write_batch(current_sales(rows if before is None else before.unionByName(rows)), out, batch_id)
 
     return handle
 
 
-def maintain_sales_snapshot(spark: SparkSession, source: str, out: str, checkpoint: str,
-                            max_files_per_trigger: int = 1, available_now: bool = True, compact_every: int = 1):
+def maintain_sales_snapshot(spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream that keeps the current-sales snapshot of ``source`` in ``out``.
 
     ``source`` is a folder that receives Parquet files of the sales feed.
     Returns the running ``StreamingQuery``; with ``available_now`` it stops by
     itself once the files present at start are processed.
     """
-    stream = stream_table(spark, source, "ventas", max_files_per_trigger)
-    return _run(stream, sales_batch_handler(out, compact_every), checkpoint, available_now)
-
-
-def latest_sales_snapshot(spark: SparkSession, out: str, compact_every: int = 1) -> DataFrame:
-    return sales_table(out, compact_every).latest(spark)
-
+    return _run(stream_table(spark, source, "ventas", max_files_per_trigger), sales_batch_handler(out), checkpoint, available_now)
 
-# Department counters from the employee change feed ------------------------------
 
-FIELDS = EMPLOYEE_FIELDS
+def latest_sales_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The current sales as of the last batch written under ``out``."""
+    return _latest(spark, out)
 
 
-def _effective_department(states: DataFrame) -> DataFrame:
-    """Department each known employee counts towards (null when not live)."""
-    resolved = resolve_states(states, "employee_id", FIELDS)
-    return resolved.select("employee_id", F.when(F.col("live"), F.col("department_id")).alias("dept"))
+def counter_batch_handler(employees: DataFrame, departments: DataFrame, out: str):
+    """``foreachBatch`` handler keeping employee states and, from them, department counters.
 
-
-def _keyed(df: DataFrame) -> DataFrame:
-    return merge_states(df, "employee_id")
-
-
-def state_table(employees: DataFrame, out: str, compact_every: int = 1, buckets: int = 16) -> VersionedTable:
-    """Employee states under ``<out>/state``, seeded with the extract, bucketed by employee.
-
-    Pick ``buckets`` so a bucket file is large (about 128 MB at full size)
-    yet a typical micro-batch touches only a fraction of the buckets.
-    """
-    return VersionedTable(f"{out}/state", _keyed, compact_every, seed=base_state(employees, "employee_id", FIELDS),
-                          bucket_key="employee_id", buckets=buckets)
-
-
-def counters_path(out: str, batch_id: int) -> str:
-    return f"{out}/counters/batch_id={batch_id}"
-
-
-def counter_batch_handler(employees: DataFrame, departments: DataFrame, out: str, compact_every: int = 1,
-                          buckets: int = 16):
-    """``foreachBatch`` handler keeping employee states and department counters.
-
-    The batch's changes are merged into the employee states; the counters
-    move by the net department changes of the employees the batch touched,
-    starting from a recount of the extract.  Only the touched employees'
-    states are read back: the state is bucketed by employee, so only the
-    batch's buckets are scanned, and a semi-join to the batch's employees
-    runs before the merge.  The counter snapshot is one row per department.
+    A change counts only while it is the latest of its employee, so a repeated or
+    late one never counts twice.
     """
-    states = state_table(employees, out, compact_every, buckets)
-    base_type = base_state(employees, "employee_id", FIELDS).schema["base"].dataType
-    dept = departments.select("department_id", "department_name")
-    start = apply_count_deltas(dept, count_children(employees, "department_id", "num_employees"), None,
-                               "department_id", "num_employees")
+    seed = base_state(employees, "employee_id", EMPLOYEE_FIELDS)
+    counted = departments.select("department_id", "department_name")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changes = change_state(batch, "employee_id", FIELDS, base_type=base_type)
-        touched = changes.select("employee_id").distinct()
-        old = states.read(spark, batch_id - 1, restrict=lambda df: df.join(touched, "employee_id", "left_semi"),
-                          only_buckets=states.buckets_of(touched))
-        new = _keyed(changes if old is None else old.select(*changes.columns).unionByName(changes))
-        moves = touched.join(_effective_department(old).withColumnRenamed("dept", "old"), "employee_id", "left") \
-            if old is not None else touched.withColumn("old", F.lit(None).cast("bigint"))
-        moves = moves.join(_effective_department(new).withColumnRenamed("dept", "new"), "employee_id", "left")
-        prev_counts = start if batch_id == 0 else spark.read.parquet(counters_path(out, batch_id - 1))
-        counts = apply_count_deltas(dept, prev_counts, count_deltas(moves, "old", "new", "department_id"),
-                                    "department_id", "num_employees")
-        # Both outputs depend only on batch n - 1 and this batch: write them side by side.
-        run_concurrently([
-            lambda: counts.write.mode("overwrite").parquet(counters_path(out, batch_id)),
-            lambda: states.write(spark, batch_id, changes),
-        ])
+        before = read_batch(batch.sparkSession, f"{out}/states", batch_id - 1)
+        changes = change_state(batch, "employee_id", EMPLOYEE_FIELDS, base_type=seed.schema["base"].dataType)
+        states = write_batch(merge_states((seed if before is None else before).unionByName(changes), "employee_id"), f"{out}/states", batch_id)
+        live = resolve_states(states, "employee_id", EMPLOYEE_FIELDS).where("live")
+        counts = count_children(live, "department_id", "num_employees")
+        write_batch(apply_count_deltas(counted, counts, None, "department_id", "num_employees"), f"{out}/counters", batch_id)
 
     return handle
 
 
-def maintain_department_counters(spark: SparkSession, employees: DataFrame, departments: DataFrame,
-                                 source: str, out: str, checkpoint: str,
-                                 max_files_per_trigger: int = 1, available_now: bool = True, compact_every: int = 1,
-                                 buckets: int = 16):
+def maintain_department_counters(spark: SparkSession, employees: DataFrame, departments: DataFrame, source: str, out: str, checkpoint: str,
+                                 max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream that keeps department employee counters from the change feed.
 
     ``source`` receives Parquet files of the change feed (nested before and
-    after images, declared schema).  Counter snapshots are written per batch
-    id under ``<out>/counters``, employee states under ``<out>/state``.
+    after images, declared schema).
     """
-    stream = stream_table(spark, source, "employee_changes", max_files_per_trigger)
-    return _run(stream, counter_batch_handler(employees, departments, out, compact_every, buckets), checkpoint,
-                available_now)
+    return _run(stream_table(spark, source, "employee_changes", max_files_per_trigger), counter_batch_handler(employees, departments, out), checkpoint, available_now)
 
 
 def latest_counters(spark: SparkSession, out: str) -> DataFrame:
-    """The counter snapshot of the highest batch id written under ``out``."""
-    n = spark.read.parquet(f"{out}/counters").agg(F.max("batch_id")).first()[0]
-    if n is None:
-        raise RuntimeError(f"no counters under {out}")
-    return spark.read.parquet(counters_path(out, n))
+    """The department counters as of the last batch written under ``out``."""
+    return _latest(spark, f"{out}/counters")
+
+
+def _latest(spark: SparkSession, out: str) -> DataFrame:
+    snapshot = read_batch(spark, out)
+    if snapshot is None:
+        raise RuntimeError(f"nothing written under {out}")
+    return snapshot

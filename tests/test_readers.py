@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import sales
+from tessera.plans import sales, staff
 from tessera.sources.readers import read_table
 
 
@@ -20,3 +20,11 @@ def test_existence_joins_meet_distinct_keys(spark, base, job):
     lines = plan.split("\n")
     join = next(i for i, x in enumerate(lines) if "Join Left" in x)
     assert any("Aggregate" in x for x in lines[join:])
+
+
+def test_an_added_column_stays_declared(spark, base, tmp_path):
+    out = str(tmp_path / "staff")
+    staff.departments_with_counter(spark, base, out)
+    later = read_table(spark.newSession(), out, "departments")
+    assert later.columns[-1] == "num_employees" and later.where("num_employees <> 0 OR num_employees IS NULL").count() == 0
+    assert "num_employees" not in read_table(spark, base, "departments").columns
