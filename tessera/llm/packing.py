@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.word_ids import coder
 from tessera.llm.words import split_words, text_slices
 
 LENGTH = 2048
@@ -29,44 +30,11 @@ END_ID = 1
 SENTENCE_CUT, WORD_CUT = 8, 64
 #: Tokens laid out before their sequences are chosen; the last, unfilled one is carried on.
 STRETCH = 1 << 20
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 1 << 20
+_END = np.array([END_ID], "<u4")
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
 
 
-class _Words:
-    """Ids of words by one tokenizer, each word tokenized once.
-
-    The tokenizer drops white space and never joins words, so a text's ids are
-    those of its words.  New words are tokenized many at a time, as one text;
-    the place of each id there tells whose it is.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def ids(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set(words).difference(self.known))
-        for at in range(0, len(new), 1000):
-            some = new[at : at + 1000]
-            text = [w.decode() for w in some]
-            coded = self.tokenizer.encode(" ".join(text), add_special_tokens=False)
-            raw = np.array(coded.ids, "<u4").tobytes()
-            ends = np.cumsum([len(w) + 1 for w in text])
-            places = np.fromiter((start for start, _ in coded.offsets), np.int64, len(coded.ids))
-            cuts = (4 * np.searchsorted(places, ends)).tolist()
-            self.known.update(zip(some, [raw[a:b] for a, b in zip([0, *cuts[:-1]], cuts, strict=True)], strict=True))
-        return list(map(self.known.__getitem__, words))
-
-
 def best_cuts(places: np.ndarray, penalties: np.ndarray, length: int, to_end: bool) -> list[int]:
     """Places at which sequences end, from the first place to the last, at the least total cost.
 
@@ -101,14 +69,14 @@ class _Packer:
 
     def __init__(self, length: int):
         self.length, self.sequence = length, TaskContext.get().partitionId() << 33
-        self.tokens, self.size = [], 0
+        self.tokens, self.size = [], 0  # arrays of ids, and how many they hold
         self.documents: list[tuple] = []  # id, start (negative if it began in earlier sequences), number of tokens
         self.places, self.penalties = [np.zeros(1, np.int64)], [np.zeros(1)]
 
-    def add(self, doc_id, words: list[bytes], sizes: np.ndarray, sentence_end: np.ndarray) -> None:
-        """Lay out a document: the ids of its words, how many each has, and which words end a sentence."""
+    def add(self, doc_id, ids: np.ndarray, sizes: np.ndarray, sentence_end: np.ndarray) -> None:
+        """Lay out a document: its ids, how many each word has, and which words end a sentence."""
         ends = np.cumsum(sizes)
-        total = int(ends[-1]) + 1 if len(words) else 1
+        total = len(ids) + 1
         places = ends[sentence_end]
         fees = np.full(len(places), float(SENTENCE_CUT))
         places = places[(places > 0) & (places < total - 1)]
@@ -122,8 +90,7 @@ class _Packer:
         self.documents.append((doc_id, self.size, total))
         self.places.append(np.append(places, total) + self.size)
         self.penalties.append(np.append(fees, 0.0))
-        self.tokens.extend(words)
-        self.tokens.append(np.array([END_ID], "<u4").tobytes())
+        self.tokens += [ids, _END]
         self.size += total
 
     def pieces(self, last: bool) -> pa.RecordBatch | None:
@@ -132,7 +99,8 @@ class _Packer:
         cuts = best_cuts(places, penalties, self.length, to_end=last) if self.size else []
         if not cuts:
             return None
-        stream = b"".join(self.tokens)
+        stream = np.concatenate(self.tokens)
+        raw = stream.tobytes()
         done = cuts[-1]
         starts = np.array([s for _, s, _ in self.documents])
         edges = np.unique(np.concatenate([[0], cuts, starts[(starts > 0) & (starts < done)]]))
@@ -142,7 +110,7 @@ class _Packer:
         from_ = np.concatenate([[0], cuts])[sequence]
         batch = pa.RecordBatch.from_arrays([
             pa.array([self.documents[i][0] for i in doc], pa.int64()), pa.array(begin - starts[doc]), pa.array(end - begin),
-            pa.array([stream[4 * a : 4 * b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()),
+            pa.array([raw[4 * a : 4 * b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()),
             pa.array([self.documents[i][2] for i in doc], pa.int64()), pa.array(sequence + self.sequence), pa.array(begin - from_),
         ], names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
         self.sequence += len(cuts)
@@ -150,22 +118,22 @@ class _Packer:
         self.documents = [(i, s - done, n) for i, s, n in self.documents[open_from:] if s - done + n > 0]
         rest = places > done
         self.places, self.penalties = [np.zeros(1, np.int64), places[rest] - done], [np.zeros(1), penalties[rest]]
-        self.tokens, self.size = [stream[4 * done :]], self.size - done
+        self.tokens, self.size = [stream[done:]], self.size - done
         return batch
 
 
 def _pack(batches, tokenizer: str, length: int):
-    coder, packer = _Words(tokenizer), _Packer(length)
+    packer = _Packer(length)
     for batch in batches:
         for rows, texts in text_slices(batch, "text"):
             words = split_words(texts)
             stops = _STOP[words.data[words.ends - 1]] if len(words.ends) else np.zeros(0, bool)
-            raw, at = words.data.tobytes(), words.offsets.tolist()
-            ids = coder.ids([w for a, b in zip(at[:-1], at[1:], strict=True) for w in raw[a:b].split()])
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            ids, ends = coder(tokenizer).code(words)
+            at = np.concatenate([[0], ends])
+            sizes, from_ = np.diff(at), at[words.splits].tolist()
             for i, doc_id in enumerate(rows.column("doc_id").to_pylist()):
                 a, b = words.splits[i], words.splits[i + 1]
-                packer.add(doc_id, ids[a:b], sizes[a:b], stops[a:b])
+                packer.add(doc_id, ids[from_[i] : from_[i + 1]], sizes[a:b], stops[a:b])
                 if packer.size >= STRETCH and (pieces := packer.pieces(last=False)):
                     yield pieces
     if pieces := packer.pieces(last=True):
@@ -179,8 +147,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     """Sequences of at most ``length`` tokens that hold all documents, as pieces of documents.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
-    ``tokenizer`` is the path of a ``tokenizers`` file that splits at white
-    space, readable on every machine.  Each document is its ids, then END_ID; a
+    ``tokenizer`` is the path of a ``tokenizers`` file as ``tessera.llm.word_ids``
+    describes it, readable on every machine.  Each document is its ids, then END_ID; a
     null or empty text is END_ID alone.
 
     Returns for each piece its ``doc_id``, its ``start`` in the document's ids,
