@@ -10,8 +10,12 @@ cells that can reach the similarity are computed:
    gathered by equal blocks, each reduced to one number.
 2. Where few documents agree on a block, each is a row to multiply with the
    others, unless the parities of their n-gram counts in groups of columns
-   already differ in more places than similar sets can.  Where many do, all that hang together are cut into tiles by size
-   and hash, and tiles whose sizes exclude the similarity are never multiplied.
+   already differ in more places than similar sets can.  Where many do, all that
+   hang together are cut into tiles by size and hash, and tiles whose sizes
+   exclude the similarity are never multiplied.  If that takes several tiles, each
+   document first meets the least one it shares a block with: what this holds
+   together isn't multiplied with itself, so near copies of one text cost as much
+   as there are, not the square of it.
 3. Each remaining pair of tiles is multiplied block of columns by block of
    columns, adding up overlaps; pairs below the overlap that their sizes ask
    for are discarded, and of the others only as many links are kept as hold
@@ -31,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import components
-from tessera.llm.store import materialise, short_lived
+from tessera.llm.store import materialise, own_id, short_lived
 from tessera.llm.words import hash_words, mix, shingles, split_words, text_slices
 
 #: Documents on each side of a tile pair, and n-grams multiplied at a time.
@@ -241,28 +245,36 @@ def _links_of_tiles(group: pd.DataFrame, percent: int) -> pd.DataFrame:
 def _tile_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Each document once for every tile pair it takes part in.
 
-    ``members``: doc_id, cluster, n_shingles.  ``side``: 0 and 1 for the two
-    sides of a pair, 2 for a tile multiplied with itself.
+    ``members``: doc_id, the columns SAME_SET, cluster, its size n, and
+    ``joined``, true for documents of one cluster that hang together already and
+    needn't meet each other.  ``side``: 0 and 1 for the two sides of a pair, 2 for
+    a tile multiplied with itself.
     """
     # A class spans sizes up to 100/percent times its smallest, so similar sets lie at most one class apart.
     level = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / percent)) + 1e-9).cast("int")
     members = members.withColumn("level", level)
-    tiles = members.groupBy("cluster", "level").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles_here"))
-    around = tiles.select("cluster", (F.col("level") - 1).alias("level"), F.col("tiles_here").alias("tiles_above"))
-    below = tiles.select("cluster", (F.col("level") + 1).alias("level"), F.col("tiles_here").alias("tiles_below"))
-    counts = tiles.join(around, ["cluster", "level"], "left").join(below, ["cluster", "level"], "left").na.fill(0)
-    tile = F.pmod(F.xxhash64("doc_id"), F.col("tiles_here")).cast("int")
-    name = lambda lo, i, hi, j: F.concat_ws(":", lo, i, hi, j)
-    others = lambda n, make: F.when(F.col(n) > 0, F.transform(F.sequence(F.lit(0), F.col(n) - 1), make)).otherwise(F.array())
-    kind = "array<struct<tiles:string,side:int>>"
-    pairs = F.concat(
-        others("tiles_here", lambda j: F.struct(
-            name("level", F.least("tile", j), "level", F.greatest("tile", j)).alias("tiles"),
-            F.when(F.col("tile") == j, 2).when(F.col("tile") < j, 0).otherwise(1).alias("side"))).cast(kind),
-        others("tiles_above", lambda j: F.struct(name("level", "tile", F.col("level") + 1, j).alias("tiles"), F.lit(0).alias("side"))).cast(kind),
-        others("tiles_below", lambda j: F.struct(name(F.col("level") - 1, j, "level", "tile").alias("tiles"), F.lit(1).alias("side"))).cast(kind))
-    return members.join(counts, ["cluster", "level"]).withColumn("tile", tile).select(
-        "doc_id", "n_shingles", "digest", "digest2", "cluster", F.inline(pairs))
+    tiles = members.groupBy("cluster", "level", "joined").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles_here"))
+    near = tiles.withColumn("other_level", F.explode(F.array(F.col("level") - 1, "level", F.col("level") + 1)))
+    others = tiles.select("cluster", F.col("level").alias("other_level"), F.col("joined").alias("other_joined"), F.col("tiles_here").alias("other_tiles"))
+    near = materialise(near.join(others, ["cluster", "other_level"]).where("NOT (joined AND other_joined)"), "near-tiles")
+    own = F.struct("level", "joined", F.pmod(F.xxhash64("doc_id"), F.col("tiles_here")).cast("int").alias("tile"))
+    other = F.struct(F.col("other_level").alias("level"), F.col("other_joined").alias("joined"), F.col("tile").alias("tile"))
+    met = members.join(near, ["cluster", "level", "joined"]).withColumn("own", own).withColumn(
+        "tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1))).withColumn("other", other)
+    first = F.col("own") < F.col("other")
+    return met.select("doc_id", *SAME_SET, "cluster", F.to_json(F.array(F.least("own", "other"), F.greatest("own", "other"))).alias("tiles"),
+                      F.when(F.col("own") == F.col("other"), 2).otherwise(F.when(first, 0).otherwise(1)).alias("side"), (F.col("n") > TILE // 8).alias("large"))
+
+
+def _leader_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Tile pairs of each of ``leaders`` (doc_id, leader) with the documents that follow it, up to TILE of them a pair."""
+    following = members.join(leaders, "doc_id").where("doc_id <> leader")
+    followers = following.groupBy("leader").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles_here"))
+    pair = [F.col("leader").alias("cluster"), F.concat(F.lit("leader "), F.col("tile").cast("string")).alias("tiles")]
+    behind = following.join(followers, "leader").withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles_here")))
+    ahead = members.join(followers, F.col("doc_id") == F.col("leader")).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles_here") - 1)))
+    return ahead.select("doc_id", *SAME_SET, *pair, F.lit(0).alias("side"), F.lit(True).alias("large")).union(
+        behind.select("doc_id", *SAME_SET, *pair, F.lit(1).alias("side"), F.lit(True).alias("large")))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -297,10 +309,36 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     dense = components(shared.where(F.col("uses") > FEW).select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
     members = firsts.join(dense.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
-    several = members.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1")
+    several = materialise(members.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1"), "clusters")
     members = materialise(members.join(several, "cluster"), "members")
-    tiles = _tile_pairs(members.drop("n"), percent).join(several, "cluster").select(
-        "doc_id", *SAME_SET, "cluster", "tiles", "side", (F.col("n") > TILE // 8).alias("large"))
+
+    def multiply(pairs: DataFrame) -> DataFrame:
+        """Links between the documents of tile pairs."""
+        texts = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+        rows = texts.mapInArrow(partial(_sets, size=words, percent=percent, with_sets=True), SET_SCHEMA)
+        # Small clusters are multiplied one after another within a task's group, large ones have a group for each tile pair.
+        bundles = max(1, -(-pairs.count() // TILE))
+        pairs = pairs.withColumn("bundle", F.when(F.col("large"), F.concat_ws("/", "cluster", "tiles")).otherwise(
+            F.pmod(F.xxhash64("cluster"), F.lit(bundles)).cast("string"))).drop("large")
+
+        def links_of(group: pd.DataFrame) -> pd.DataFrame:
+            return _links_of_tiles(group, percent)
+
+        return pairs.join(rows, ["doc_id", *SAME_SET]).groupBy("bundle").applyInPandas(links_of, "a long, b long")
+
+    # In a cluster of several tiles, documents meet the first one they share a block with; those that this
+    # holds together, mostly nearly all, needn't meet each other any more.
+    wide = members.where(F.col("n") > TILE)
+    members = members.withColumn("joined", F.lit(False))
+    early = None
+    if not wide.isEmpty():
+        leaders = shared.where(F.col("uses") > FEW).groupBy("doc_id").agg(F.min("leader").alias("leader"))
+        early = materialise(multiply(materialise(_leader_pairs(wide, leaders), "leader-pairs")), "leader-links")
+        together = wide.join(components(early).withColumnRenamed("node", "doc_id"), "doc_id")
+        main = together.groupBy("cluster", "component").agg(F.count("*").alias("held")).groupBy("cluster").agg(F.max_by("component", F.struct("held", "component")).alias("component"))
+        held = together.join(materialise(main, "held-together"), ["cluster", "component"]).select("doc_id", F.lit(True).alias("held"))
+        members = materialise(members.join(held, "doc_id", "left").withColumn("joined", F.coalesce("held", F.lit(False))).drop("held"), "members")
+    tiles = _tile_pairs(members, percent)
 
     rare = shared.where(F.col("uses") <= FEW).select("doc_id", "block").join(firsts.select("doc_id", "n_shingles"), "doc_id")
     renamed = lambda df: df.select([F.col(c).alias(c if c == "block" else f"other_{c}") for c in df.columns])
@@ -313,18 +351,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     stars = partners.select(*star(0, ["doc_id", *SAME_SET])).distinct().union(
         partners.select(*star(1, [F.col(f"other_{c}").alias(c) for c in ["doc_id", *SAME_SET]])))
 
-    pairs = materialise(tiles.union(stars), "pairs")
-    texts = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
-    rows = texts.mapInArrow(partial(_sets, size=words, percent=percent, with_sets=True), SET_SCHEMA)
-    # Small clusters are multiplied one after another within a task's group, large ones have a group for each tile pair.
-    bundles = max(1, -(-pairs.count() // TILE))
-    pairs = pairs.withColumn("bundle", F.when(F.col("large"), F.concat_ws("/", "cluster", "tiles")).otherwise(
-        F.pmod(F.xxhash64("cluster"), F.lit(bundles)).cast("string"))).drop("large")
-
-    def links_of(group: pd.DataFrame) -> pd.DataFrame:
-        return _links_of_tiles(group, percent)
-
-    links = pairs.join(rows, ["doc_id", *SAME_SET]).groupBy("bundle").applyInPandas(links_of, "a long, b long")
+    links = multiply(materialise(tiles.union(stars), "pairs"))
+    if early is not None:
+        links = links.union(early)
     same = linked.join(distinct, SAME_SET).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).where("a <> b")
     groups = components(links.union(same))
     return sets.select("doc_id", "n_shingles").join(
@@ -340,7 +369,13 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
 def one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies (five words, 0.8).
 
-    Documents without words and rows without an id stay.
+    Rows without an id are compared like others and come after those with one.
+    Of rows that repeat both id and text one stays.  Documents without words are
+    near copies of nothing.
     """
-    kept = similar_groups(docs).where("doc_id = component_id or component_id is null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
+    groups = similar_groups(docs.select(own_id().alias("doc_id"), "text"))
+    kept = docs.join(groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct(), own_id() == F.col("kept_id"), "left_semi")
+    row = {"own id": own_id(), "own text": F.xxhash64("text")}
+    if docs.select(*(value.alias(name) for name, value in row.items())).groupBy(*row).count().where("count > 1").isEmpty():
+        return kept  # nearly always; telling rows apart would move all texts
+    return kept.withColumns(row).dropDuplicates(list(row)).select(docs.columns)

@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tessera.session import fresh_dir
 
 
+def own_id() -> Column:
+    """``doc_id``, or for a row without one a number made of its text, beyond all usual ids."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")).bitwiseAND(2**62 - 1) + F.lit(2**62))
+
+
 def materialise(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared one and return the read of it.
 
