@@ -1,15 +1,12 @@
 """Subword ids of whole texts by byte-pair merges, and texts back from ids, many words at a time.
 
-The vocabulary is a sentencepiece BPE model.  All distinct words of a slice of
-text lie in one flat array of symbols.  In each round every word merges the pair
-of its lowest rank wherever it stands, from the left and without overlaps, and
-the array closes up; words in which no pair is left drop out.
+The vocabulary is a sentencepiece BPE model.  The distinct words of a slice of
+text are merged together, in rounds (see ``tessera.llm.merges``).
 """
 
 from __future__ import annotations
 
 import codecs
-import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -20,18 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.merges import Merges, gather
 from tessera.llm.words import Words, hash_words, text_slices
 
-#: Rounds for all words together; the few stretches still unfinished are merged one by one.
-ROUNDS = 200
-_NO_PAIR = np.iinfo(np.int32).max
 _POINTS = 0x110000
 
 codecs.register_error("one_mark_per_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
 class Vocabulary:
-    """Pieces of a model, the rank of each, and the pairs of pieces that make another one.
+    """Pieces of a model and the pairs of pieces that make another one.
 
     A symbol is the id of a piece, or, for a character that is no piece, the
     number of pieces plus its code point.
@@ -65,29 +60,10 @@ class Vocabulary:
             if len(name) == 1:
                 self.symbols[ord(name)] = i
         scores = np.array([-model.get_score(i) for i in range(self.size)])
-        self.rank = np.unique(scores, return_inverse=True)[1].astype(np.int32)
-        self.piece_of = {self.key(ids[name[:k]], ids[name[k:]]): i for name, i in ids.items()
-                         for k in range(1, len(name)) if name[:k] in ids and name[k:] in ids}
-        self.pairs = np.array(sorted(self.piece_of), np.int64)
-        self.made = np.array([self.piece_of[k] for k in self.pairs.tolist()], np.int32)
-        points = self.symbols
-        self.touching = np.unique(np.array([self.key(points[ord(a)], points[ord(b)]) for name in ids for a, b in zip(name, name[1:])], np.int64))
-
-    def key(self, left, right):
-        return left * (self.size + _POINTS) + right
-
-    def merged(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The piece that each pair makes and its rank; the rank is _NO_PAIR if it makes none."""
-        keys = self.key(left, right)
-        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        made = self.made[at]
-        return made, np.where(self.pairs[at] == keys, self.rank[made], _NO_PAIR)
-
-    def split(self, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Number the stretches within words that merges never cross: no piece holds the characters on both sides."""
-        keys = self.key(symbols[:-1], symbols[1:])
-        at = np.minimum(np.searchsorted(self.touching, keys), len(self.touching) - 1)
-        return np.concatenate([[0], np.cumsum((words[1:] != words[:-1]) | (self.touching[at] != keys))])
+        rank = np.unique(scores, return_inverse=True)[1].tolist()
+        pairs = {(ids[name[:k]], ids[name[k:]]): (rank[i], i) for name, i in ids.items() for k in range(1, len(name)) if name[:k] in ids and name[k:] in ids}
+        touching = {(int(self.symbols[ord(a)]), int(self.symbols[ord(b)])) for name in ids for a, b in zip(name, name[1:])}
+        self.merges = Merges(pairs, touching, self.size + _POINTS)
 
 
 @lru_cache(maxsize=2)
@@ -96,97 +72,6 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def _merge_one(vocab: Vocabulary, symbols: list[int]) -> list[tuple[int, int]]:
-    """Merges of one stretch in order of rank, then place: the symbols left, with their places."""
-    after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-    queue: list[tuple[int, int, int, int, int]] = []
-
-    def offer(i: int, j: int) -> None:
-        if 0 <= i and j < len(symbols):
-            made = vocab.piece_of.get(vocab.key(symbols[i], symbols[j]))
-            if made is not None:
-                heapq.heappush(queue, (int(vocab.rank[made]), i, symbols[i], symbols[j], made))
-
-    for i in range(len(symbols) - 1):
-        offer(i, i + 1)
-    while queue:
-        _, i, left, right, made = heapq.heappop(queue)
-        j = after[i]
-        if symbols[i] != left or j == len(symbols) or symbols[j] != right:
-            continue
-        symbols[i], symbols[j], after[i] = made, -1, after[j]
-        if after[j] < len(symbols):
-            before[after[j]] = i
-        offer(before[i], i)
-        offer(i, after[i])
-    return [(i, s) for i, s in enumerate(symbols) if s >= 0]
-
-
-def merge_rounds(vocab: Vocabulary, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Merge pairs within words until none is left.
-
-    ``words`` rises with the word of each symbol.  Returns, in place of the
-    first character of each remaining symbol, that symbol, and -1 elsewhere.
-    """
-    out = np.full(len(symbols), -1, np.int64)
-    if not len(symbols):
-        return out
-    place, stretch = np.arange(len(symbols)), vocab.split(symbols, words)
-    made, rank = vocab.merged(symbols, np.append(symbols[1:], -1))
-    rank[np.flatnonzero(np.diff(stretch))] = _NO_PAIR
-    for _ in range(ROUNDS):
-        first = np.flatnonzero(np.diff(stretch, prepend=-1))
-        least = np.minimum.reduceat(rank, first)
-        sizes = np.diff(first, append=len(stretch))
-        if (least == _NO_PAIR).any():  # nothing left to merge there
-            open_ = np.repeat(least != _NO_PAIR, sizes)
-            out[place[~open_]] = symbols[~open_]
-            symbols, place, stretch, made, rank = (x[open_] for x in (symbols, place, stretch, made, rank))
-            sizes, least = sizes[least != _NO_PAIR], least[least != _NO_PAIR]
-            if not len(symbols):
-                return out
-        at = np.flatnonzero(rank == np.repeat(least, sizes))
-        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, at, 0))
-        at = at[(at - run) % 2 == 0]
-        now, group, piece = rank[at], stretch[at], made[at].astype(np.int64)
-        # What stands next to each new piece when it's made: pieces to the left are merged already, those to the right aren't.
-        left = np.where(at > 0, symbols[at - 1], -1)
-        beside = np.flatnonzero(np.diff(at, prepend=-9) == 2)
-        left[beside] = piece[beside - 1]
-        made_left, rank_left = vocab.merged(left, piece)
-        rank_left[(at == 0) | (stretch[at - 1] != group)] = _NO_PAIR
-        after = np.minimum(at + 2, len(symbols) - 1)
-        made_right, rank_right = vocab.merged(piece, symbols[after])
-        rank_right[(at + 2 >= len(symbols)) | (stretch[after] != group)] = _NO_PAIR
-        # A new pair that comes before the next place has to wait for nothing: put off the places after it.
-        sooner = np.cumsum(np.minimum(rank_left, rank_right) <= now)
-        if sooner[-1]:
-            before = np.concatenate([[0], sooner[:-1]])
-            opening = np.flatnonzero(np.diff(group, prepend=-1))
-            kept = before == np.repeat(before[opening], np.diff(opening, append=len(at)))
-            at, piece, made_left, rank_left, made_right, rank_right = (x[kept] for x in (at, piece, made_left, rank_left, made_right, rank_right))
-        symbols[at], made[at], rank[at] = piece, made_right, rank_right
-        linked = at > 0
-        # The symbol before a new piece may be the second half of another one, which goes: then the pair belongs to its first half.
-        before = at[linked] - 1
-        gone = np.zeros(len(symbols), bool)
-        gone[at + 1] = True
-        before -= gone[before]
-        made[before], rank[before] = made_left[linked], rank_left[linked]
-        symbols, place, stretch, made, rank = (x[~gone] for x in (symbols, place, stretch, made, rank))
-    for part in np.split(np.arange(len(symbols)), np.flatnonzero(np.diff(stretch)) + 1):
-        for i, symbol in _merge_one(vocab, symbols[part].tolist()):
-            out[place[part[i]]] = symbol
-    return out
-
-
-def _gather(values: np.ndarray, splits: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists ``rows`` of a flat array of lists, one after another, and where each ends."""
-    sizes = np.diff(splits)[rows]
-    ends = np.cumsum(sizes)
-    return values[np.repeat(splits[rows] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], ends
-
-
 def word_ids(vocab: Vocabulary, text: bytes, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of words that lie end to end in ``text``, in one flat array, and where each word's begin.
 
@@ -194,7 +79,7 @@ def word_ids(vocab: Vocabulary, text: bytes, words: np.ndarray) -> tuple[np.ndar
     """
     points = np.frombuffer(text.decode().encode("utf-32-le"), np.uint32)
     owner = np.repeat(np.arange(len(words)), np.diff(words, append=len(points)))
-    symbols = merge_rounds(vocab, vocab.symbols[points], owner)
+    symbols = vocab.merges.merge(vocab.symbols[points], owner)
     left = symbols >= 0
     symbols, owner = symbols[left], owner[left]
     sizes = np.ones(len(symbols), np.int64)
@@ -229,10 +114,10 @@ def text_ids(vocab: Vocabulary, texts: pa.Array) -> pa.ListArray:
     splits = np.searchsorted(starts, offsets)
     hashes = hash_words(Words(data, offsets, starts, ends, splits), fold_case=False)
     _, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
-    distinct, sizes = _gather(data, np.append(starts, len(data)), sample)
+    distinct, sizes = gather(data, starts[sample], (ends - starts)[sample])
     characters = np.concatenate([[0], np.cumsum((distinct & 0xC0) != 0x80)])
     ids, cuts = word_ids(vocab, distinct.tobytes(), characters[np.concatenate([[0], sizes[:-1]])])
-    ids, ends = _gather(ids, cuts, which)
+    ids, ends = gather(ids, cuts[which], np.diff(cuts)[which])
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends])[splits], pa.int32()), pa.array(ids, pa.int32()))
 
 

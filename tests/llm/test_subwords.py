@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tessera.llm import subwords
+from tessera.llm import merges, subwords
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ODD = [None, "", " ", "  ", " a", "a ", "▁a ▁▁ b▁", " " * 3000, "x" * 20_000, "\n" * 500, "ab" * 999, "𝔘ñïcode 🎉 \u0000\r\n\t", "<s> </s> <unk> <0x41>",
@@ -42,7 +42,7 @@ def test_documents_are_coded_like_the_library_does(spark, library):
 
 def test_rounds_and_single_merges_agree(library, monkeypatch):
     texts = [t or "" for t in [*ODD, *mixtures(library, 2)]]
-    monkeypatch.setattr(subwords, "ROUNDS", 2)  # leaves nearly all to merging one by one
+    monkeypatch.setattr(merges, "ROUNDS", 2)  # leaves nearly all to merging one by one
     assert subwords.text_ids(subwords.vocabulary(PATH), pa.array(texts, pa.large_string())).to_pylist() == library.encode(texts)
 
 
