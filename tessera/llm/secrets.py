@@ -13,6 +13,8 @@ because the corpus is large.  The rest are reported.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,29 +24,63 @@ ASSIGN = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 #: Runs of 20 or more characters of the usual encodings that hold both a letter and a digit.
-MIXED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[0-9+/_-]{0,64}[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+MIXED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 #: Alphabets by encoding, the first that holds a string is taken as its own.
 ALPHABETS = [("^[0-9a-f]+$", "0123456789abcdef"), ("^[0-9A-F]+$", "0123456789ABCDEF"), ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
              ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")]
 KINDS = ["assign", "access", "hex", "random"]
 #: p-values are counted in steps of a quarter of a power of ten, down to 1e-20.
 STEPS, LAST = 4, 80
+#: Elements of an array that are folded at a time: appending to an array copies it.
+FOLDED = 256
+MATCHES = "array<struct<start:int,end:int,value:string>>"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, also where ``use`` needs it for each element of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column], start: int) -> Column:
+    """The result of an associative ``combine`` over all elements up to each one, in time linear in their number."""
+    kind = "struct<last:int,all:array<int>>"
+
+    def fold(part: Column) -> Column:
+        step = lambda state, x: _let(combine(state["last"], x), lambda y: F.struct(y.alias("last"), F.array_append(state["all"], y).alias("all"))).cast(kind)
+        return F.aggregate(part, F.struct(F.lit(start).alias("last"), F.array().alias("all")).cast(kind), step)["all"]
+
+    def joined(parts: Column) -> Column:
+        """Parts that were folded by themselves go on from what those before them came to."""
+        return _let(fold(F.transform(parts, lambda p: F.element_at(p, -1))), lambda ends: F.flatten(F.transform(parts, lambda p, i: F.when(i == 0, p).otherwise(
+            _let(F.get(ends, i - 1), lambda before: F.transform(p, lambda x: combine(before, x)))))))
+
+    return _let(numbers, lambda all_: F.when(F.size(all_) <= FOLDED, fold(all_)).otherwise(
+        _let(F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / FOLDED).cast("int")), lambda i: fold(F.slice(all_, i * FOLDED + 1, F.lit(FOLDED)))), joined)))
 
 
 def _matches(text: Column, pattern: str, value: int = 0) -> Column:
     """Leftmost non-overlapping matches: start and end in code points, and the text of group ``value``."""
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = found if value == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(value))
-    kind = "struct<at:int,all:array<struct<start:int,end:int,value:string>>>"
-    rows = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("match"), values.alias("value"))
-    step = lambda state, x: F.struct(
-        (state["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("at"),
-        F.array_append(state["all"], F.struct(
-            (state["at"] + F.length(x["gap"])).alias("start"), (state["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("end"),
-            x["value"].alias("value"))).alias("all")).cast(kind)
-    empty = F.struct(F.lit(0).alias("at"), F.array().alias("all")).cast(kind)
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    return F.when(text.rlike(pattern), F.aggregate(rows, empty, step)["all"]).otherwise(none)
+    sizes = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, match: F.length(gap) + F.length(match))
+    rows = F.arrays_zip(_running(sizes, lambda a, b: a + b, 0).alias("end"), found.alias("match"), values.alias("value"))
+    spans = F.transform(rows, lambda x: F.struct((x["end"] - F.length(x["match"])).alias("start"), x["end"].alias("end"), x["value"].alias("value")))
+    return F.when(text.rlike(pattern), spans.cast(MATCHES)).otherwise(F.array().cast(MATCHES))
+
+
+def _apart(candidates: Column, others: Column) -> Column:
+    """The ``candidates`` that overlap none of the ``others``, found by passing over all of them in order."""
+    marked = lambda spans, rank: F.transform(spans, lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), m["value"].alias("value")))
+
+    def passed(spans: Column) -> Column:
+        reached = _running(F.transform(spans, lambda m: F.when(m["rank"] == 0, m["end"]).otherwise(0)), F.greatest, 0)
+        ahead = F.reverse(_running(F.reverse(F.transform(spans, lambda m: F.when(m["rank"] == 0, m["start"]).otherwise(2**31 - 1))), F.least, 2**31 - 1))
+        rows = F.arrays_zip(spans.alias("m"), reached.alias("reached"), ahead.alias("ahead"))
+        free = F.filter(rows, lambda x: (x["m"]["rank"] == 1) & (x["reached"] <= x["m"]["start"]) & (x["ahead"] >= x["m"]["end"]))
+        return F.transform(free, lambda x: F.struct(x["m"]["start"].alias("start"), x["m"]["end"].alias("end"), x["m"]["value"].alias("value"))).cast(MATCHES)
+
+    both = F.array_sort(F.concat(marked(others, 0), marked(candidates, 1)))
+    return F.when((F.size(candidates) == 0) | (F.size(others) == 0), candidates).otherwise(_let(both, passed))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -98,8 +134,7 @@ def find_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     found = docs.select("doc_id", text.alias("text")).select(
         "doc_id", assign.alias("assign"), _matches(F.col("text"), ACCESS).alias("access"),
         _matches(F.col("text"), HEX).alias("hex"), _matches(F.col("text"), MIXED).alias("mixed"))
-    base = F.concat("assign", "access", "hex")
-    apart = F.filter("mixed", lambda m: ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    apart = _apart(F.col("mixed"), F.concat("assign", "access", "hex"))
     tested = F.transform(apart, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), randomness(m["value"]).alias("p")))
     spans = materialise(found.select("doc_id", *[
         F.transform(k, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))).alias(k) for k in KINDS[:3]], tested.alias("tested")), "spans")
