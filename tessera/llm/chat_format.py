@@ -33,13 +33,13 @@ def _write(role: Column, text: Column) -> Column:
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The turns of a formatted conversation: an array of ``role`` and ``text``."""
+    """The turns of a formatted conversation: an array of ``role`` and ``text``; a role that was not written here is null."""
     parts = F.split(formatted, END, -1)
 
     def turn(part: Column) -> Column:
         head = F.substring_index(part, ">\n", 1)
         return F.struct(
-            F.url_decode(F.substr(head, F.lit(7))).alias("role"),
+            F.try_url_decode(F.substr(head, F.lit(7))).alias("role"),
             _unescape(F.substr(part, F.length(head) + 3)).alias("text"))
 
     return F.transform(F.slice(parts, 1, F.size(parts) - 1), turn)
