@@ -94,13 +94,14 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int) -> tuple[DataFrame,
     ``shard``).  Only shards that win or lose documents are written again, below
     the session's shared folder; the others are read where they are.  ``docs``
     needs ``doc_id`` and ``text``, both may be null; columns named ``shard``,
-    ``old_shard`` or ``block`` are replaced.  Sizes differ by about the size of
+    ``old_shard`` or ``block`` are replaced.  Documents without an old shard
+    count as stored in shard -1, which none stays in.  Sizes differ by about the size of
     the largest block, which a single very long document can be.
     """
     spark = docs.sparkSession
     # Rows without an id, or sharing one, are told apart by their text.
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(BLOCKS)).cast("int")
-    placed = docs.drop("shard").withColumns({"old_shard": old_shard.cast("int"), "block": block})
+    placed = docs.drop("shard").withColumns({"old_shard": F.coalesce(old_shard.cast("int"), F.lit(-1)), "block": block})
     sizes = placed.groupBy("old_shard", "block").agg(F.sum(text_bytes()).alias("bytes"))
     moves = plan_moves([tuple(r) for r in sizes.collect()], shards)  # as many rows as there are blocks
     plan = spark.createDataFrame([(*k, v) for k, v in moves.items()], "old_shard int, block int, shard int")
@@ -111,7 +112,7 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int) -> tuple[DataFrame,
     rewritten = moved.where(changed)
     rewritten.write.partitionBy("shard").parquet(folder)
     written = spark.read.schema(rewritten.schema).parquet(folder).select(rewritten.columns)
-    return (written if len(touched) >= shards else written.union(moved.where(~changed))), plan
+    return (written if touched.issuperset(range(shards)) else written.union(moved.where(~changed))), plan
 
 
 def balanced_shards(spark: SparkSession, folder: str, shards: int = 8, old_shards: int = 6) -> DataFrame:
