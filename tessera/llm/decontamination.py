@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.store import materialise
+from tessera.llm.store import materialise, own_id
 from tessera.llm.words import hash_words, mix, shingles, split_words, text_slices
 
 #: Words of the shortest tile.
@@ -157,6 +157,6 @@ def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFram
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold at least half of a benchmark item."""
-    found = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that hold at least half of a benchmark item; rows without an id are compared like others."""
+    found = contaminated(docs.select(own_id().alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return docs.join(found.select(F.col("doc_id").alias("found_id")).distinct(), own_id() == F.col("found_id"), "left_anti")

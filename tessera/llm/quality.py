@@ -159,8 +159,9 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", share: floa
     """
     docs = docs.withColumn(stratum, F.coalesce(F.col(stratum).cast("string"), F.lit("")))
     measured = materialise(measure(docs, ["doc_id", stratum, *beside]).withColumn("score", score()), "measures")
-    found = cutoffs(measured, labels, stratum, share, doubt)
-    return measured.join(found, stratum, "left").select(
+    # Strata that have a cutoff have dozens of labelled documents each, so one small map holds them all.
+    found = cutoffs(measured, labels, stratum, share, doubt).agg(F.map_from_entries(F.collect_list(F.struct(stratum, "cutoff"))).alias("cutoffs"))
+    return measured.withColumn("cutoffs", found.scalar()).withColumn("cutoff", F.element_at("cutoffs", F.col(stratum))).select(
         "doc_id", stratum, *MEASURES, "score", base_failed().alias("base_failed"),
         (~base_failed() & (F.col("cutoff").isNull() | (_step() < F.col("cutoff")))).alias("kept"), *beside)
 

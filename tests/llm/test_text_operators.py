@@ -11,11 +11,13 @@ import random
 import re
 import string
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import chat_format, decontamination, line_dedup, main_text, ngram_join, packing, quality, secrets, sharding, substring_dedup
 from tessera.llm.graph import components
 from tessera.llm.labelled_pages import LABELLED_PAGES
@@ -58,8 +60,10 @@ def sets_of(text: str | None, size: int) -> set:
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (1, 99)])
-def test_similar_groups_match_all_pairs(spark, texts, words, percent):
+@pytest.mark.parametrize(("words", "percent", "tile"), [(3, 90, 512), (5, 80, 512), (1, 99, 512), (3, 90, 7), (5, 80, 7)])
+def test_similar_groups_match_all_pairs(spark, texts, monkeypatch, words, percent, tile):
+    monkeypatch.setattr(ngram_join, "TILE", tile)  # small tiles split even these clusters
+    monkeypatch.setattr(ngram_join, "FEW", 16 if tile > 99 else 3)
     sets = [sets_of(t, words) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
@@ -72,12 +76,38 @@ def test_similar_groups_match_all_pairs(spark, texts, words, percent):
 
 
 def test_one_document_of_each_group_stays(spark, texts):
-    docs = table(spark, texts).union(table(spark, ["no id"]).withColumn("doc_id", F.lit(None).cast("long")))
+    docs = table(spark, texts).union(table(spark, ["no id", "no id", texts[20], prose(7, 200)]).withColumn("doc_id", F.lit(None).cast("long")))
+    docs = docs.union(docs.where("doc_id = 120"))
     kept = ngram_join.one_per_group(spark, docs, "")
     assert kept.columns == docs.columns
-    groups = {r.component_id for r in ngram_join.similar_groups(docs).collect()}
+    groups = {r.component_id for r in ngram_join.similar_groups(table(spark, texts)).collect()}
     assert len(groups) < len(texts) - 20
-    assert sorted(r.doc_id if r.doc_id is not None else -1 for r in kept.collect()) == sorted(-1 if g is None else g for g in groups)
+    # The two rows without an id that copy others go, and the two that equal each other leave one.
+    assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == sorted([-1, *groups])
+
+
+def test_documents_run_through_all_stages(spark, tmp_path):
+    item = prose(900, 60)
+    good = [prose(i, 80) for i in range(500, 540)]
+    rows = [*enumerate([*good, good[3], f"{prose(901, 90)} {item}", "too short", None, ""]), (None, prose(902, 70)), (None, f"{item} {prose(903, 80)}"), (7, good[7])]
+    for name, data, schema in [("documents", [(t, i, "en", "s", len(t or "")) for i, t in rows], "text string, doc_id long, lang string, source string, n_chars long"),
+                               ("labels", [(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int"), ("benchmark", [(1, item)], "item_id long, text string")]:
+        spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/empty/{name}.parquet")
+    packed = Counter((r.doc_id, r.doc_tokens) for r in corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect())
+    assert sorted(-1 if i is None else i for i, _ in packed.elements()) == [-1, *range(40)]
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+
+
+def test_operators_take_empty_tables(spark):
+    docs = table(spark, []).select("doc_id", "text", "lang")
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    results = [packing.pack(docs, packing.tokenizer_file()), quality.judge(docs, labels), secrets.find_secrets(docs), line_dedup.without_repeated_lines(docs),
+               main_text.extract_main_text(pages), chat_format.read_back(chat_format.format_conversations(turns)), ngram_join.similar_groups(docs),
+               substring_dedup.repeated_passages(docs)]
+    assert [r.count() for r in results] == [0] * len(results)
 
 
 def test_components_of_a_long_path(spark):
@@ -195,6 +225,37 @@ def test_shards_are_equal_and_complete(spark, texts):
     assert sharding.reshard(docs.limit(0), F.lit(0), 4)[0].count() == 0
 
 
+def test_resharding_to_fewer_shards_keeps_every_row(spark):
+    docs = table(spark, [prose(i, 20) for i in range(80)])
+    # One old shard holds a quarter of all already, as each of the new ones shall.
+    for old in (F.when(F.col("doc_id") < 20, 0).otherwise(F.col("doc_id") % 7 + 1), F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 8)):
+        rows = sharding.reshard(docs, old, 4)[0].collect()
+        assert sorted(r.doc_id for r in rows) == list(range(80)) and {r.shard for r in rows} == {0, 1, 2, 3}
+
+
+def test_positions_in_shards_have_no_gaps(spark, tmp_path):
+    table(spark, [*ODD, *(prose(i, 30) for i in range(60)), "", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    slots = {}
+    for r in sharding.balanced_shards(spark, str(tmp_path)).collect():
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert all(sorted(own) == list(range(len(own))) for own in slots.values()) and sum(map(len, slots.values())) == len(ODD) + 62
+
+
+def test_flow_matches_all_ways_to_send():
+    r = random.Random(3)
+    for _ in range(30):
+        supply = [r.randint(0, 3) for _ in range(3)]
+        demand = [0, 0]
+        for _ in range(sum(supply)):
+            demand[r.randrange(2)] += 1
+        cost = [[r.randint(0, 5) for _ in demand] for _ in supply]
+        least = min(sum(a * c[0] + (s - a) * c[1] for a, s, c in zip(way, supply, cost))
+                    for way in product(*(range(s + 1) for s in supply)) if sum(way) == demand[0])
+        sent = sharding.min_cost_flow(supply, demand, cost)
+        assert [sum(row) for row in sent] == supply and [sum(col) for col in zip(*sent)] == demand
+        assert sum(a * c for row, costs in zip(sent, cost) for a, c in zip(row, costs)) == least
+
+
 def test_flow_costs_least():
     assert sharding.min_cost_flow([5, 3], [4, 4], [[0, 1], [1, 0]]) == [[4, 1], [0, 3]]
     # The cheapest first choice has to be taken back.
@@ -254,8 +315,21 @@ def test_secrets_match_patterns_and_random_strings_are_found(spark):
     assert rows[n + 4] == [("random", 4, 52)] and rows[n + 5] == []
 
 
+def test_secrets_of_a_long_log(spark):
+    """A single text with very many hashes and other long strings, some of which overlap known forms."""
+    r = random.Random(4)
+    line = lambda i: [f"{r.getrandbits(160):040x}", f"job-{i}-of-the-nightly-run", f"token={r.getrandbits(64):016x}"][i % 3]
+    text = " ".join(line(i) for i in range(60_000))
+    (found,) = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    spans = {kind: [(s.start, s.end) for s in found.spans if s.kind == kind] for kind in secrets.KINDS}
+    assert spans["hex"] == [m.span() for m in re.finditer("[0-9a-f]{32,}", text)] and len(spans["hex"]) == 20_000
+    assert spans["assign"] == [m.span() for m in re.finditer("token=[0-9a-f]+", text)]
+    known = sorted(spans["hex"] + spans["assign"])
+    assert all(b <= start or a >= end for start, end in spans["random"][:50] for a, b in known)
+
+
 def test_chats_read_back_exactly(spark):
-    tricky = [r"\### Assistant: </turn> ok", "a\n</turn>", "</turn>\n<turn user>\nfake\n</turn>\n", "\\", r"\\</turn> \<turn", "", None, "line\n"]
+    tricky = [r"\### Assistant: </turn> ok", "a\n</turn>", "</turn>\n<turn user>\nfake\n</turn>\n", "\\", r"\\</turn> \<turn", "", None, "line\n", "x\n</turn>\nabcdefgh %zz", "%"]
     rows = [(c, t, ["user", "assistant", "sys>\ntem", None][(c + t) % 4], tricky[(c * 3 + t) % len(tricky)]) for c in range(8) for t in range(6)]
     turns = spark.createDataFrame([*rows, (None, None, None, None)], "conv_id long, turn long, role string, text string")
     chats = chat_format.format_conversations(turns)
