@@ -4,7 +4,8 @@
 
 The job is ``<module>.<function>`` of ``tessera.plans``; it reads the tables
 under the given folder and its result is written to the output folder (which
-must not exist).  Spark settings come from ``spark-submit`` or the
+must not exist).  With ``--current-sales`` it starts from the snapshot that a
+sales stream keeps in that folder, not from the whole sales feed.  Spark settings come from ``spark-submit`` or the
 environment as usual.
 """
 
@@ -15,6 +16,9 @@ import importlib
 
 from pyspark.sql import SparkSession
 
+from tessera.plans.common import WithCurrentSales
+from tessera.streaming import latest_sales_snapshot
+
 
 def resolve(job: str):
     module, _, function = job.rpartition(".")
@@ -28,10 +32,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="<module>.<function> in tessera.plans")
     parser.add_argument("tables", help="folder holding <table>.parquet files")
     parser.add_argument("output", help="new folder for the result")
+    parser.add_argument("--current-sales", metavar="FOLDER", help="where maintain_sales_snapshot keeps its snapshots")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = SparkSession.builder.appName(f"tessera {args.job}").getOrCreate()
-    job(spark, args.tables).write.mode("errorifexists").parquet(args.output)
+    tables = args.tables
+    if args.current_sales:
+        tables = WithCurrentSales(tables, latest_sales_snapshot(spark, args.current_sales))
+    job(spark, tables).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

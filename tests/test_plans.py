@@ -9,6 +9,8 @@ import io
 import pytest
 
 from tessera.plans import catalogue, sales, staff, stock
+from tessera.plans.common import WithCurrentSales
+from tests.compare import spark_rows
 from tests.test_jobs_vs_sql import CASES
 
 NESTED_LOOP_JOBS = {"makes_and_dealers_apart", "jobs_by_building"}
@@ -48,3 +50,15 @@ def test_current_sales_reads_only_needed_columns(spark, base):
 def test_quantifiers_use_scalar_subqueries_not_joins(spark, base):
     plan = plan_text(staff.paid_above_all_in_department(spark, base))
     assert "Subquery" in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("job", [sales.sales_by_dealer_year, sales.buyers_of_both_colours, sales.dearest_sales, sales.late_recorded_sales, stock.stock_turnover])
+def test_jobs_start_from_a_snapshot_of_current_sales(spark, base, job):
+    folder = WithCurrentSales(base, sales.current_sales_snapshot(spark, base))
+    assert spark_rows(job(spark, folder)) == spark_rows(job(spark, base))
+
+
+def test_a_snapshot_spares_the_reduction_of_the_feed(spark, base):
+    plan = plan_text(sales.sales_with_buyer(spark, WithCurrentSales(base, sales.current_sales_snapshot(spark, base))))
+    assert "ventas.parquet" not in plan and "Aggregate" not in plan
+    assert "ReadSchema: struct<venta_id:bigint,dni:string" in plan
