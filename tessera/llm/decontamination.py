@@ -4,7 +4,8 @@ A passage shared by a document and an item is a tile: a run of equal words.
 Greedy string tiling covers an item with the longest tiles first, so moved
 sentences still count.  Tiles have at least ``SEED`` words, hence each holds a
 run of that many words which document and item share; only documents with such
-a seed are compared, and only their words within seeds.
+a seed are compared, and only their words within seeds.  A shorter text has one
+seed, all its words, so a short item is found in documents that say nothing else.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.store import materialise, own_id
+from tessera.llm.store import materialise, only_result_stays, own_id
 from tessera.llm.words import hash_words, mix, shingles, split_words, text_slices
 
 #: Words of the shortest tile.
@@ -32,7 +33,7 @@ def _seeds(batches):
         for rows, texts in text_slices(batch, "text"):
             words = split_words(texts)
             hashes = hash_words(words, fold_case=True)
-            seeds, splits = shingles(hashes, words.splits, SEED, whole_if_short=False)
+            seeds, splits = shingles(hashes, words.splits, SEED, whole_if_short=True)
             yield pa.RecordBatch.from_arrays([
                 rows.column("item_id"),
                 pa.ListArray.from_arrays(words.splits.astype(np.int32), pa.array(hashes.view(np.int64))),
@@ -49,7 +50,7 @@ def _hits(batches, table: np.ndarray):
         for rows, texts in text_slices(batch, "text"):
             words = split_words(texts)
             hashes = hash_words(words, fold_case=True)
-            seeds, splits = shingles(hashes, words.splits, SEED, whole_if_short=False)
+            seeds, splits = shingles(hashes, words.splits, SEED, whole_if_short=True)
             slot = seeds >> np.uint64(64 - TABLE_BITS)
             hit = np.flatnonzero((table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
             row = np.searchsorted(splits, hit, "right") - 1
@@ -57,7 +58,7 @@ def _hits(batches, table: np.ndarray):
             for i in np.unique(row):
                 here = hit[row == i]
                 starts = here - splits[i] + words.splits[i]
-                inside = np.unique((starts[:, None] + np.arange(SEED)).ravel())
+                inside = np.unique(np.minimum(starts[:, None] + np.arange(SEED), words.splits[i + 1] - 1))
                 gaps = np.flatnonzero(np.diff(inside) > 1) + 1
                 found.append((int(i), np.insert(hashes[inside], gaps, 0).view(np.int64), np.unique(seeds[here]).view(np.int64)))
             if found:
@@ -112,20 +113,22 @@ def greedy_tiles(item: np.ndarray, text: np.ndarray, least: int = SEED) -> list[
 
 def _coverage(batches):
     for pairs in batches:
-        tiles = [greedy_tiles(i.view(np.uint64), d.view(np.uint64)) for i, d in zip(pairs.item_words, pairs.doc_words, strict=True)]
+        tiles = [greedy_tiles(i.view(np.uint64), d.view(np.uint64), min(SEED, len(i))) for i, d in zip(pairs.item_words, pairs.doc_words, strict=True)]
         yield pd.DataFrame({
             "doc_id": pairs.doc_id, "item_id": pairs.item_id, "n_tiles": [len(t) for t in tiles],
             "covered_words": [sum(n for _, _, n in t) for t in tiles], "item_words": [len(i) for i in pairs.item_words]})
 
 
+@only_result_stays
 def contaminated(docs: DataFrame, benchmark: DataFrame, percent: int = 50) -> DataFrame:
     """Pairs of a document and a benchmark item whose tiles cover ``percent`` of the item's words or more.
 
     ``docs`` needs ``doc_id`` (long) and ``text``, ``benchmark`` ``item_id``
     (long) and ``text``; other columns are ignored.  Words are compared with
     A-Z taken as a-z.  Returns ``doc_id``, ``item_id``, ``n_tiles``,
-    ``covered_words`` and ``item_words``.  Null and empty texts, rows without
-    an id, and items of fewer than ``SEED`` words are in no pair.  Items that
+    ``covered_words`` and ``item_words``.  Null and empty texts and rows without
+    an id are in no pair.  An item of fewer than ``SEED`` words is in a pair with
+    documents of exactly these words, as it stands in many others by chance.  Items that
     repeat an id, and documents that do, are compared row by row, and a pair
     then has the row with the largest coverage.
     """

@@ -35,7 +35,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import components
-from tessera.llm.store import materialise, own_id, short_lived
+from tessera.llm.shared_keys import held_by_several
+from tessera.llm.store import materialise, only_result_stays, own_id, short_lived
 from tessera.llm.words import hash_words, mix, shingles, split_words, text_slices
 
 #: Documents on each side of a tile pair, and n-grams multiplied at a time.
@@ -277,6 +278,7 @@ def _leader_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
         behind.select("doc_id", *SAME_SET, *pair, F.lit(1).alias("side"), F.lit(True).alias("large")))
 
 
+@only_result_stays
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents joined by chains of similar n-gram sets.
 
@@ -299,9 +301,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         partial(_sets, size=words, percent=percent, with_sets=False, common=common_ngrams(docs, words)), f"{SET_SCHEMA}, parities array<long>")
     with short_lived(signed, "signatures") as signed:
         sets = materialise(signed.drop("items"), "sets")
-        blocks = signed.where("n_shingles > 0 and doc_id is not null").select("doc_id", F.explode("items").alias("block")).repartition("block")
-        uses = blocks.groupBy("block").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.count("*").alias("uses"))
-        shared = materialise(blocks.join(uses.where("leader < last").drop("last").hint("shuffle_hash"), "block"), "shared")
+        blocks = held_by_several(signed.where("n_shingles > 0 and doc_id is not null").select("doc_id", "items"), "items")
+        shared = materialise(blocks.withColumnsRenamed({"key": "block", "first_id": "leader"}), "shared")
     linked = sets.where("n_shingles > 0 and doc_id is not null")
     distinct = linked.groupBy(*SAME_SET).agg(F.min("doc_id").alias("first_id"))
     sketched = materialise(linked.join(distinct, SAME_SET).where("doc_id = first_id").select("doc_id", *SAME_SET, "parities").distinct(), "firsts")

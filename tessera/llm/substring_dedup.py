@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.shared_keys import held_by_several
 from tessera.llm.store import materialise
 from tessera.llm.words import Words, hash_words, mix, split_words, text_slices
 
@@ -135,9 +136,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     cut = materialise(docs.mapInArrow(_digests, "doc_id long, digests array<long>"), "chunks")
-    held = cut.select("doc_id", F.explode("digests").alias("digest")).repartition("digest")
-    first = held.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id").drop("last_id")
-    known = held.join(first.hint("shuffle_hash"), "digest").where("first_id < doc_id")
+    known = held_by_several(cut, "digests").where("first_id < doc_id").withColumnRenamed("key", "digest")
     known = known.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "first_id")).alias("known"))
     return docs.join(known, "doc_id").mapInArrow(
         partial(_cut, least_words=least_words), f"doc_id long, kept_text string, removed {SPANS}").where("size(removed) > 0")
