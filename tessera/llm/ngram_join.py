@@ -31,12 +31,13 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import components
-from tessera.llm.shared_keys import held_by_several
-from tessera.llm.store import materialise, only_result_stays, own_id, short_lived
+from tessera.llm.shared_keys import LOOKED_AT, OFTEN, TOGETHER, pack_keys, shared_of_packed
+from tessera.llm.store import materialise, only_result_stays, own_id
 from tessera.llm.words import hash_words, mix, shingles, split_words, text_slices
 
 #: Documents on each side of a tile pair, and n-grams multiplied at a time.
@@ -148,30 +149,102 @@ def common_ngrams(docs: DataFrame, size: int) -> np.ndarray:
     return np.sort(found.ngram.to_numpy(np.int64).view(np.uint64))
 
 
-def _sets(batches, size: int, percent: int, with_sets: bool, common: np.ndarray | None = None):
-    """A row per document: id, set size, two digests of the set, and its n-grams (``with_sets``)
-    or its block signatures and parities."""
-    bounds = size_classes(1 << 32, percent)
+def _rows_of(rows, sets: list[np.ndarray], **lists: list[np.ndarray]) -> pa.RecordBatch:
+    """A row per document: id, set size, two digests of the set, and the given lists of 64-bit numbers."""
+    columns = {
+        "doc_id": rows.column("doc_id"),
+        "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+        "digest": pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
+        "digest2": pa.array(np.array([mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
+    }
+    for name, kept in lists.items():
+        columns[name] = pa.ListArray.from_arrays(np.cumsum([0, *map(len, kept)]).astype(np.int32), pa.array(np.concatenate(kept).view(np.int64)))
+    return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+
+def _texts_sets(batches, size: int):
+    """Slices of rows, and the set of n-grams of each text in them, sorted."""
     for batch in batches:
         for rows, texts in text_slices(batch, "text"):
             words = split_words(texts)
             values, splits = shingles(hash_words(words, fold_case=True), words.splits, size, whole_if_short=True)
-            sets = [np.unique(values[i:j]) for i, j in zip(splits[:-1], splits[1:], strict=True)]
-            kept = sets if with_sets else [block_signatures(s, percent, bounds, common) for s in sets]
-            flat = np.concatenate(kept).view(np.int64)
-            columns = [
-                rows.column("doc_id"),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                pa.array(np.array([mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(np.cumsum([0, *map(len, kept)]).astype(np.int32), pa.array(flat)),
-            ]
-            names = ["doc_id", "n_shingles", "digest", "digest2", "items"]
-            if not with_sets:
-                bits = [parities(s) for s in sets]
-                columns.append(pa.ListArray.from_arrays(np.cumsum([0, *map(len, bits)]).astype(np.int32), pa.array(np.concatenate(bits))))
-                names.append("parities")
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            yield rows, [np.unique(values[i:j]) for i, j in zip(splits[:-1], splits[1:], strict=True)]
+
+
+def _sets(batches, size: int):
+    """A row per document with its n-grams."""
+    for rows, sets in _texts_sets(batches, size):
+        yield _rows_of(rows, sets, items=sets)
+
+
+def _signatures(batches, size: int, percent: int, common: np.ndarray):
+    """The block signatures of each document, one a row."""
+    bounds = size_classes(1 << 32, percent)
+    for _, sets in _texts_sets(batches, size):
+        found = [block_signatures(s, percent, bounds, common) for s in sets]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["key"])
+
+
+def _signed(batches, size: int, percent: int, common: np.ndarray, frequent: np.ndarray, groups: int):
+    """A row per document with its parities and ``frequent`` block signatures; the other signatures follow in packed rows."""
+    bounds = size_classes(1 << 32, percent)
+    kinds = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.int64(), "digest2": pa.int64(), "parities": pa.list_(pa.int64()),
+             "often": pa.list_(pa.int64()), "group": pa.int64(), "n_keys": pa.int64(), "packed": pa.binary()}
+
+    def filled(batch: pa.RecordBatch) -> pa.RecordBatch:
+        have = dict(zip(batch.schema.names, batch.columns, strict=True))
+        return pa.RecordBatch.from_arrays([have[c].cast(kind) if c in have else pa.nulls(len(batch), kind) for c, kind in kinds.items()], names=list(kinds))
+
+    for rows, sets in _texts_sets(batches, size):
+        known = rows.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+        found = [block_signatures(s, percent, bounds, common) if k else s[:0] for s, k in zip(sets, known, strict=True)]
+        flat = np.concatenate(found)
+        often = np.isin(flat, frequent)
+        ends = np.cumsum([len(f) for f in found])
+        documents = _rows_of(rows, sets, parities=[parities(s) for s in sets], often=[flat[e - len(f) : e][often[e - len(f) : e]] for e, f in zip(ends, found, strict=True)])
+        yield filled(documents.append_column("group", pa.array(np.arange(len(sets)) % groups, pa.int64())))
+        ids = np.repeat(rows.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False), [len(f) for f in found])
+        if not often.all():
+            yield filled(pack_keys(ids[~often], flat[~often], groups))
+
+
+def _with_shared(group: pa.Table) -> pa.Table:
+    """The documents of a group, and after them a row for each document and signature that another one has too."""
+    packed = group.column("packed").is_valid()
+    keys = group.filter(packed)
+    documents = group.filter(pc.invert(packed)).select(["doc_id", *SAME_SET, "parities", "often"])
+    shared = shared_of_packed(keys.column("n_keys").to_pylist(), keys.column("packed").to_pylist())
+    return pa.concat_tables([documents, shared], promote_options="default")
+
+
+def _signed_sets(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """A row per document (id, SAME_SET, parities), and one for each document and block that another one has too
+    (doc_id, block, leader: the least document that has it, uses: how many have).
+
+    Blocks that very many documents have are counted where these lie, and the
+    others travel packed, as they are most of what is moved.
+    """
+    common = common_ngrams(docs, size)
+    part = min(1.0, LOOKED_AT / max(1, docs.count()))
+    seen = Observation()
+    looked_at = docs.where("doc_id is not null").sample(part, seed=1).mapInArrow(partial(_signatures, size=size, percent=percent, common=common), "key long")
+    counts = looked_at.groupBy("key").agg(F.count("*").alias("n")).observe(seen, F.sum("n").alias("keys"))
+    frequent = np.sort(counts.where(F.col("n") >= OFTEN).select("key").toPandas().key.to_numpy(np.int64).view(np.uint64))
+    groups = max(1, round((seen.get["keys"] or 0) / part / TOGETHER))
+
+    signed = docs.mapInArrow(
+        partial(_signed, size=size, percent=percent, common=common, frequent=frequent, groups=groups),
+        "doc_id long, n_shingles long, digest long, digest2 long, parities array<long>, often array<long>, group long, n_keys long, packed binary")
+    both = materialise(signed.groupBy("group").applyInArrow(
+        _with_shared, "doc_id long, n_shingles long, digest long, digest2 long, parities array<long>, often array<long>, key long, first_id long, uses long"), "sets")
+    sets = both.where("key is null")
+    held = sets.select("doc_id", F.explode("often").alias("key"))
+    uses = held.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("uses"))
+    uses = materialise(uses.where("first_id < last_id").drop("last_id"), "frequent-blocks")
+    columns = ["doc_id", "key", "first_id", "uses"]
+    often = materialise(held.join(F.broadcast(uses), "key").select(columns), "frequent-shared")
+    shared = both.where("key is not null").select(columns).union(often).withColumnsRenamed({"key": "block", "first_id": "leader"})
+    return sets.select("doc_id", *SAME_SET, "parities"), shared
 
 
 SET_SCHEMA = "doc_id long, n_shingles long, digest long, digest2 long, items array<long>"
@@ -297,12 +370,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     if not 50 <= percent <= 99:
         raise ValueError("percent must lie between 50 and 99")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = docs.mapInArrow(
-        partial(_sets, size=words, percent=percent, with_sets=False, common=common_ngrams(docs, words)), f"{SET_SCHEMA}, parities array<long>")
-    with short_lived(signed, "signatures") as signed:
-        sets = materialise(signed.drop("items"), "sets")
-        blocks = held_by_several(signed.where("n_shingles > 0 and doc_id is not null").select("doc_id", "items"), "items")
-        shared = materialise(blocks.withColumnsRenamed({"key": "block", "first_id": "leader"}), "shared")
+    sets, shared = _signed_sets(docs, words, percent)
     linked = sets.where("n_shingles > 0 and doc_id is not null")
     distinct = linked.groupBy(*SAME_SET).agg(F.min("doc_id").alias("first_id"))
     sketched = materialise(linked.join(distinct, SAME_SET).where("doc_id = first_id").select("doc_id", *SAME_SET, "parities").distinct(), "firsts")
@@ -316,7 +384,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     def multiply(pairs: DataFrame) -> DataFrame:
         """Links between the documents of tile pairs."""
         texts = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
-        rows = texts.mapInArrow(partial(_sets, size=words, percent=percent, with_sets=True), SET_SCHEMA)
+        rows = texts.mapInArrow(partial(_sets, size=words), SET_SCHEMA)
         # Small clusters are multiplied one after another within a task's group, large ones have a group for each tile pair.
         bundles = max(1, -(-pairs.count() // TILE))
         pairs = pairs.withColumn("bundle", F.when(F.col("large"), F.concat_ws("/", "cluster", "tiles")).otherwise(
@@ -343,7 +411,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
     rare = shared.where(F.col("uses") <= FEW).select("doc_id", "block").join(firsts.select("doc_id", "n_shingles"), "doc_id")
     renamed = lambda df: df.select([F.col(c).alias(c if c == "block" else f"other_{c}") for c in df.columns])
-    met = rare.join(renamed(rare), "block").where("doc_id < other_doc_id").where(
+    holders = rare.groupBy("block").agg(F.collect_list(F.struct("doc_id", "n_shingles")).alias("holders")).where(F.size("holders") > 1)
+    met = holders.select("holders", F.inline("holders")).select("doc_id", "n_shingles", F.inline("holders").alias("other_doc_id", "other_n_shingles"))
+    met = met.where("doc_id < other_doc_id").where(
         F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent)
     partners = met.select("doc_id", "other_doc_id").distinct().join(sketched, "doc_id").join(renamed(sketched), "other_doc_id").where(
         _can_be_similar(percent)).drop("parities", "other_parities")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,28 @@ def test_shared_keys_match_plain_version(spark, monkeypatch, looked_at, often):
     assert shared_keys.held_by_several(rows.limit(0), "keys").count() == 0
 
 
+@pytest.mark.parametrize("groups", [1, 7])
+def test_packed_keys_are_small_and_find_the_same(groups):
+    random = np.random.default_rng(1)
+    keys = random.integers(0, 2**64, 60_000, np.uint64, endpoint=False)
+    keys[50_000:] = keys[:10_000]
+    keys[[0, -1, 1, -2]] = 0, 0, 2**64 - 1, 2**64 - 1
+    ids = np.repeat(np.arange(600), 100) + 2**62
+    batches = [shared_keys.pack_keys(ids[at : at + 30_000], keys[at : at + 30_000], groups).to_pylist() for at in (0, 30_000)]
+    assert sum(len(row["packed"]) for batch in batches for row in batch) < 7 * len(keys)
+
+    found = []
+    for group in range(groups):
+        rows = [row for batch in batches for row in batch if row["group"] == group]
+        found += shared_keys.shared_of_packed([row["n_keys"] for row in rows], [row["packed"] for row in rows]).to_pylist()
+    holders: dict[int, list[int]] = {}
+    for i, key in zip(ids.tolist(), (keys >> np.uint64(64 - shared_keys.KEY_BITS)).tolist(), strict=True):
+        holders.setdefault(key, []).append(i)
+    expected = [(i, key, min(held), len(held)) for key, held in holders.items() if min(held) < max(held) for i in held]
+    assert sorted(tuple(row.values()) for row in found) == sorted(expected)
+    assert shared_keys.shared_of_packed([], []).num_rows == 0
+
+
 def test_an_item_of_few_words_is_found_as_a_whole_document(spark):
     docs = spark.createDataFrame([(1, "Paris, of course"), (2, "it is paris, of course not"), (3, "paris,"), (4, None)], "doc_id long, text string")
     items = spark.createDataFrame([(1, "paris, OF course"), (2, "of course not so much")], "item_id long, text string")
