@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+from tessera.operators import division
 from tessera.operators.division import best_covers
 from tessera.operators.intervals import as_of, count_containing, validity_periods
 
@@ -70,3 +71,16 @@ def test_best_covers_match_sets(spark):
     got = best_covers(spark.createDataFrame(holdings, "buyer string, item long"), "buyer", spark.createDataFrame(demands, "dealer string, item long"), "dealer", "item")
     assert sorted(map(tuple, got.collect())) == sorted(expected)
     assert {x[1] for x in expected if x[0] == "one"} == {"c1", "c2"}
+
+
+def test_best_covers_deals_out_more_tasks_for_more_meetings(spark, monkeypatch):
+    holdings = spark.createDataFrame([(f"b{i}", j) for i in range(60) for j in {i % 7, i % 11, i % 13}] + [("all", j) for j in range(13)], "buyer string, item long")
+    demands = spark.createDataFrame([(f"d{i}", (i + j) % 14) for i in range(20) for j in range(5)], "dealer string, item long")
+    written = []
+    plain = type(holdings).repartition
+    monkeypatch.setattr(type(holdings), "repartition", lambda df, n, *columns: written.append(n) or plain(df, n, *columns))
+    for meetings in (1_000_000, 100):
+        monkeypatch.setattr(division, "MEETINGS", meetings)
+        rows = best_covers(holdings, "buyer", demands, "dealer", "item").collect()
+        assert sorted((r.dealer, r.held) for r in rows if r.buyer == "all") == sorted((f"d{i}", 5 - (i >= 9 and i <= 13)) for i in range(20))
+    assert set(written[:4]) == {1} and min(written[4:]) > 5
