@@ -46,6 +46,8 @@ TILE, COLUMNS = 512, 4096
 FEW = 16
 #: An n-gram is common if one document in so many holds it.
 COMMON = 300
+#: Ids of near copies that are sent to every task, at most.
+SENT = 1_000_000
 #: Column groups whose parities are kept for a document, at least; a power of two from 64 on.
 GROUPS = 512
 
@@ -445,7 +447,10 @@ def one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     near copies of nothing.
     """
     groups = similar_groups(docs.select(own_id().alias("doc_id"), "text"))
-    kept = docs.join(groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct(), own_id() == F.col("kept_id"), "left_semi")
+    copies = materialise(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct(), "near-copies")
+    if copies.count() <= SENT:  # else all texts would move to meet these few ids
+        copies = F.broadcast(copies)
+    kept = docs.join(copies, own_id() == F.col("copy_id"), "left_anti")
     row = {"own id": own_id(), "own text": F.xxhash64("text")}
     if docs.select(*(value.alias(name) for name, value in row.items())).groupBy(*row).count().where("count > 1").isEmpty():
         return kept  # nearly always; telling rows apart would move all texts

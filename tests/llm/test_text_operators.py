@@ -86,6 +86,20 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == sorted([-1, *groups])
 
 
+@pytest.mark.parametrize(("sent", "moved"), [(10, False), (0, True)])
+def test_texts_stay_where_they_are_while_few_are_copies(spark, monkeypatch, sent, moved):
+    monkeypatch.setattr(ngram_join, "SENT", sent)
+    docs = spark.createDataFrame([(i, f"a text of its own {max(i, 3)} and no more") for i in range(8)], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = ngram_join.one_per_group(spark, docs, "")
+        assert sorted(r.doc_id for r in kept.collect()) == [0, 4, 5, 6, 7]
+        assert ("SortMergeJoin" in kept._jdf.queryExecution().executedPlan().toString()) == moved
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_documents_run_through_all_stages(spark, tmp_path):
     item = prose(900, 60)
     good = [prose(i, 80) for i in range(500, 540)]
