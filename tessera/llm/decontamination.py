@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.store import materialise, only_result_stays, own_id
-from tessera.llm.words import hash_words, mix, shingles, split_words, text_slices
+from tessera.llm.words import SMALL_SLICE, hash_words, mix, shingles, split_words, text_slices
 
 #: Words of the shortest tile.
 SEED = 5
@@ -47,7 +47,7 @@ def _hits(batches, table: np.ndarray):
     Words of seeds that don't touch are parted by a zero, which equals no word.
     """
     for batch in batches:
-        for rows, texts in text_slices(batch, "text"):
+        for rows, texts in text_slices(batch, "text", SMALL_SLICE):
             words = split_words(texts)
             hashes = hash_words(words, fold_case=True)
             seeds, splits = shingles(hashes, words.splits, SEED, whole_if_short=True)

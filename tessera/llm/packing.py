@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.word_ids import coder
-from tessera.llm.words import split_words, text_slices
+from tessera.llm.words import SMALL_SLICE, split_words, text_slices
 
 LENGTH = 2048
 #: Id after each document.
@@ -100,7 +100,6 @@ class _Packer:
         if not cuts:
             return None
         stream = np.concatenate(self.tokens)
-        raw = stream.tobytes()
         done = cuts[-1]
         starts = np.array([s for _, s, _ in self.documents])
         edges = np.unique(np.concatenate([[0], cuts, starts[(starts > 0) & (starts < done)]]))
@@ -110,7 +109,7 @@ class _Packer:
         from_ = np.concatenate([[0], cuts])[sequence]
         batch = pa.RecordBatch.from_arrays([
             pa.array([self.documents[i][0] for i in doc], pa.int64()), pa.array(begin - starts[doc]), pa.array(end - begin),
-            pa.array([raw[4 * a : 4 * b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.binary()),
+            pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(stream)]),
             pa.array([self.documents[i][2] for i in doc], pa.int64()), pa.array(sequence + self.sequence), pa.array(begin - from_),
         ], names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
         self.sequence += len(cuts)
@@ -125,7 +124,7 @@ class _Packer:
 def _pack(batches, tokenizer: str, length: int):
     packer = _Packer(length)
     for batch in batches:
-        for rows, texts in text_slices(batch, "text"):
+        for rows, texts in text_slices(batch, "text", SMALL_SLICE):
             words = split_words(texts)
             stops = _STOP[words.data[words.ends - 1]] if len(words.ends) else np.zeros(0, bool)
             ids, ends = coder(tokenizer).code(words)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.store import materialise
-from tessera.llm.words import hash_words, shingles, split_words, text_slices
+from tessera.llm.words import SMALL_SLICE, hash_words, shingles, split_words, text_slices
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
 #: Words of the windows whose repetition within a text counts.
@@ -63,7 +63,7 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
 
 def _measured(batches, columns: list[str]):
     for batch in batches:
-        for rows, texts in text_slices(batch, "text"):
+        for rows, texts in text_slices(batch, "text", SMALL_SLICE):
             values = [pa.array(x.astype(np.int64)) for x in _measure(texts)]
             yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in columns), *values], names=[*columns, *MEASURES])
 

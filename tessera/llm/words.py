@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 #: Text handled at a time within a task, so that memory follows this and the longest text.
 SLICE_BYTES = 4 << 20
+#: The same for steps that look at each text by itself and gain nothing from more.
+SMALL_SLICE = 1 << 20
 #: Bytes of consecutive words whose hashes are computed in one numpy pass.
 _PASS = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
@@ -62,13 +64,13 @@ class Words(NamedTuple):
     splits: np.ndarray
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Consecutive slices of a batch with about SLICE_BYTES of text each, with their texts (null: empty)."""
+def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Consecutive slices of a batch with about ``size`` bytes of text each, with their texts (null: empty)."""
     texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     at = 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield batch.slice(at, to - at), texts.slice(at, to - at)
         at = to
 
